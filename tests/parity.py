@@ -1,0 +1,44 @@
+"""Multiset comparison of a Spark result with a DuckDB reference result."""
+
+from __future__ import annotations
+
+import datetime as dt
+import math
+from collections import Counter
+
+
+def _norm(v):
+    if v is None:
+        return None
+    if isinstance(v, float):
+        if math.isnan(v):
+            return None
+        return round(v, 6) + 0.0
+    if hasattr(v, "to_pydatetime"):
+        v = v.to_pydatetime()
+    if isinstance(v, dt.datetime):
+        if v.tzinfo is not None:
+            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+        return v
+    if hasattr(v, "item"):
+        return _norm(v.item())
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
+    return v
+
+
+def spark_rows(df):
+    return [tuple(_norm(x) for x in r) for r in df.collect()]
+
+
+def duck_rows(con, sql):
+    return [tuple(_norm(x) for x in r) for r in con.execute(sql).fetchall()]
+
+
+def diff(left, right, limit=5):
+    """Rows only in ``left`` and only in ``right`` (multiset difference), a few of each."""
+    a, b = Counter(left), Counter(right)
+    only_left = list((a - b).elements())
+    only_right = list((b - a).elements())
+    key = lambda r: tuple((x is None, str(x)) for x in r)
+    return sorted(only_left, key=key)[:limit], sorted(only_right, key=key)[:limit], len(only_left), len(only_right)
