@@ -15,15 +15,30 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow.operators import alerts as al
 from ledgerflow.operators import balances as bal
+from ledgerflow.operators import incremental as inc
+from ledgerflow.operators import lineage
+from ledgerflow.operators import monitoring as mon
 from ledgerflow.operators import organizations as org
+from ledgerflow.operators import quality as q
+from ledgerflow.plans import build, incremental
 from ledgerflow.operators.staging import (
     convert_to_usd,
     flag_has_payment,
     stage_invoices,
     stage_organizations,
 )
-from ledgerflow.session import ensure_utc
+from ledgerflow.session import ensure_utc, new_run_dir
 from ledgerflow.sources import scan_source
+from ledgerflow.sources.storage import (
+    export_csv,
+    publish_view,
+    read_csv_export,
+    read_stored,
+    table_exists,
+    write_by_day,
+    write_clustered,
+    write_table,
+)
 
 # Run time of the nightly build that follows the last regular load.
 NIGHTLY_AS_OF = "2024-07-01 00:00:00"
@@ -47,6 +62,21 @@ def staged_organizations(spark: SparkSession, source_dir: str) -> DataFrame:
     return stage_organizations(scan_source(spark, "raw_organizations", source_dir))
 
 
+def _raw(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
+    ensure_utc(spark)
+    return scan_source(spark, table, source_dir)
+
+
+def stage_invoices_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staged invoices, published as the view ``staged_invoices``."""
+    return publish_view(staged_invoices(spark, source_dir), build.STAGED_INVOICES)
+
+
+def stage_organizations_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staged organizations, published as the view ``staged_organizations``."""
+    return publish_view(staged_organizations(spark, source_dir), build.STAGED_ORGANIZATIONS)
+
+
 def convert_to_usd_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return convert_to_usd(staged_invoices(spark, source_dir))
 
@@ -67,6 +97,11 @@ def daily_balances_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return bal.daily_balances(staged_invoices(spark, source_dir))
 
 
+def stored_daily_balances_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The daily fact written partitioned by day in a fresh folder, read back."""
+    return build.store_balances(daily_balances_job(spark, source_dir), new_run_dir(spark, "daily_balances"))
+
+
 def balance_changes_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return bal.balance_changes(daily_balances_job(spark, source_dir))
 
@@ -75,6 +110,11 @@ def balance_alerts_job(spark: SparkSession, source_dir: str, threshold: float =
     return al.balance_alerts(balance_changes_job(spark, source_dir), threshold)
 
 
+def stored_balance_alerts_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The alerts table written in a fresh folder, read back."""
+    return build.store_alerts(balance_alerts_job(spark, source_dir), new_run_dir(spark, "balance_alerts"))
+
+
 def current_balance_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return bal.current_balance(daily_balances_job(spark, source_dir))
 
@@ -162,3 +202,327 @@ def orphan_invoice_balances_job(spark: SparkSession, source_dir: str) -> DataFra
     return org.orphan_invoice_balances(
         staged, staged_organizations(spark, source_dir), bal.current_balance(bal.daily_balances(staged))
     )
+
+
+def stored_dim_organizations_job(spark: SparkSession, source_dir: str, as_of: str = NIGHTLY_AS_OF) -> DataFrame:
+    """The organization table written clustered by organization in a fresh folder, read back."""
+    return build.store_dimension(dim_organizations_frame(spark, source_dir, as_of), new_run_dir(spark, "dim"))
+
+
+def latest_organization_versions_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Newest loaded version of each organization, written as a table and read back."""
+    latest = org.latest_organization_versions(stage_organizations(_raw(spark, source_dir, "raw_organizations"), keep=("loaded_at",)))
+    path = new_run_dir(spark, "organizations_latest")
+    write_clustered(latest, path, org.ORG)
+    return read_stored(spark, path, latest.schema)
+
+
+# ------------------------------------------------------------------ builds
+
+
+def full_build_job(spark: SparkSession, source_dir: str, as_of: str = NIGHTLY_AS_OF) -> DataFrame:
+    models = build.full_build(
+        _raw(spark, source_dir, "raw_invoices"),
+        _raw(spark, source_dir, "raw_organizations"),
+        new_run_dir(spark, "warehouse"),
+        as_of,
+    )
+    return models[build.ALERTS]
+
+
+def full_build_with_checks_job(spark: SparkSession, source_dir: str, as_of: str = NIGHTLY_AS_OF) -> DataFrame:
+    return build.full_build_with_checks(
+        _raw(spark, source_dir, "raw_invoices"),
+        _raw(spark, source_dir, "raw_organizations"),
+        new_run_dir(spark, "warehouse"),
+        as_of,
+    )
+
+
+def publish_models_job(spark: SparkSession, source_dir: str, as_of: str = NIGHTLY_AS_OF) -> DataFrame:
+    return build.publish_models(
+        _raw(spark, source_dir, "raw_invoices"),
+        _raw(spark, source_dir, "raw_organizations"),
+        new_run_dir(spark, "warehouse"),
+        as_of,
+    )
+
+
+# ------------------------------------------------------------- incremental
+
+
+def upsert_raw_invoices_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return incremental.merge_raw_invoices(
+        _raw(spark, source_dir, "raw_invoices"),
+        _raw(spark, source_dir, "invoice_arrivals"),
+        new_run_dir(spark, "warehouse"),
+    )
+
+
+def _merged_staged(spark: SparkSession, source_dir: str, root: str) -> DataFrame:
+    merged = incremental.merge_raw_invoices(
+        _raw(spark, source_dir, "raw_invoices"), _raw(spark, source_dir, "invoice_arrivals"), root
+    )
+    return stage_invoices(merged)
+
+
+def full_refresh_balances_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    root = new_run_dir(spark, "warehouse")
+    return build.store_balances(bal.daily_balances(_merged_staged(spark, source_dir, root)), root)
+
+
+def _seeded_warehouse(spark: SparkSession, source_dir: str) -> str:
+    """A warehouse folder holding the daily fact of the regular loads, before any arrival."""
+    root = new_run_dir(spark, "warehouse")
+    incremental.seed_balances(staged_invoices(spark, source_dir), root)
+    return root
+
+
+def incremental_build_job(spark: SparkSession, source_dir: str, as_of: str = INCREMENTAL_AS_OF) -> DataFrame:
+    root = _seeded_warehouse(spark, source_dir)
+    models = incremental.incremental_build(
+        _raw(spark, source_dir, "raw_invoices"),
+        _raw(spark, source_dir, "invoice_arrivals"),
+        _raw(spark, source_dir, "raw_organizations"),
+        root,
+        as_of,
+    )
+    return models[build.BALANCES]
+
+
+def _appended_staged(spark: SparkSession, source_dir: str) -> DataFrame:
+    both = _raw(spark, source_dir, "raw_invoices").unionByName(_raw(spark, source_dir, "invoice_arrivals"))
+    return stage_invoices(both)
+
+
+def late_arrival_window_job(spark: SparkSession, source_dir: str, as_of: str = INCREMENTAL_AS_OF) -> DataFrame:
+    target = daily_balances_job(spark, source_dir)
+    return inc.late_arrival_window(_appended_staged(spark, source_dir), inc.cutoff_day(target, as_of))
+
+
+def refresh_daily_balances_job(spark: SparkSession, source_dir: str, as_of: str = INCREMENTAL_AS_OF) -> DataFrame:
+    root = _seeded_warehouse(spark, source_dir)
+    return incremental.refresh_balances(_appended_staged(spark, source_dir), root, as_of)
+
+
+def merge_daily_balances_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Upsert the balances computed from the arrivals alone into the stored daily fact."""
+    root = _seeded_warehouse(spark, source_dir)
+    target = incremental.stored_balances(spark, root)
+    updates = bal.daily_balances(stage_invoices(_raw(spark, source_dir, "invoice_arrivals")))
+    write_by_day(inc.touched_partition_rows(target, updates), build.table_path(root, build.BALANCES), within=bal.ORG, touched_only=True)
+    return incremental.stored_balances(spark, root)
+
+
+def refresh_drift_job(spark: SparkSession, source_dir: str, as_of: str = INCREMENTAL_AS_OF) -> DataFrame:
+    incremental_balances = incremental_build_job(spark, source_dir, as_of)
+    return inc.compare_balances(incremental_balances, full_refresh_balances_job(spark, source_dir))
+
+
+# ----------------------------------------------------------------- checks
+
+
+def check_invoice_primary_key_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return q.check_primary_key(staged_invoices(spark, source_dir), "invoice_id")
+
+
+def check_organization_primary_key_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return q.check_primary_key(staged_organizations(spark, source_dir), "organization_id")
+
+
+def _built_models(spark: SparkSession, source_dir: str, as_of: str):
+    staged = staged_invoices(spark, source_dir)
+    balances = bal.daily_balances(staged)
+    stats = org.organization_invoice_stats(staged, as_of)
+    dim = org.dim_organizations(staged_organizations(spark, source_dir), stats, bal.current_balance(balances))
+    return staged, stats, dim, balances
+
+
+def check_model_primary_keys_job(spark: SparkSession, source_dir: str, as_of: str = NIGHTLY_AS_OF) -> DataFrame:
+    _, stats, dim, balances = _built_models(spark, source_dir, as_of)
+    return q.check_model_primary_keys(stats, dim, balances)
+
+
+def check_not_null_invoices_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return q.check_not_null(staged_invoices(spark, source_dir), q.INVOICE_REQUIRED, "invoice_id")
+
+
+def check_not_null_organizations_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return q.check_not_null(staged_organizations(spark, source_dir), q.ORGANIZATION_REQUIRED, "organization_id")
+
+
+def check_model_not_null_job(spark: SparkSession, source_dir: str, as_of: str = NIGHTLY_AS_OF) -> DataFrame:
+    staged = staged_invoices(spark, source_dir)
+    return q.check_model_not_null(org.organization_invoice_stats(staged, as_of), bal.daily_balances(staged))
+
+
+def check_status_values_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return q.check_accepted_values(staged_invoices(spark, source_dir), "status", q.ACCEPTED_STATUSES)
+
+
+def check_positive_values_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    orgs = q.check_positive(staged_organizations(spark, source_dir), q.STG_ORGANIZATIONS, q.ORGANIZATION_POSITIVE, "organization_id")
+    invoices = q.check_positive(staged_invoices(spark, source_dir), q.STG_INVOICES, q.INVOICE_POSITIVE, "invoice_id")
+    return orgs.unionByName(invoices)
+
+
+def check_invoice_organization_exists_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    failing = q.check_relationships(
+        staged_invoices(spark, source_dir), "organization_id", staged_organizations(spark, source_dir), "organization_id"
+    )
+    return failing.select("invoice_id", "organization_id")
+
+
+def check_parent_invoice_exists_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    staged = staged_invoices(spark, source_dir)
+    return q.check_relationships(staged, "parent_invoice_id", staged, "invoice_id").select("invoice_id", "parent_invoice_id")
+
+
+def check_payment_fields_present_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return q.check_payment_fields_present(staged_invoices(spark, source_dir))
+
+
+def check_paid_has_payment_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return q.check_paid_has_payment(staged_invoices(spark, source_dir))
+
+
+def check_payment_method_rate_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return q.check_payment_method_rate(staged_invoices(spark, source_dir))
+
+
+def check_usd_fx_rate_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return q.check_usd_fx_rate(staged_invoices(spark, source_dir))
+
+
+def check_usd_payment_fx_rate_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return q.check_usd_payment_fx_rate(staged_invoices(spark, source_dir))
+
+
+def check_payment_date_order_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return q.check_payment_date_order(staged_organizations(spark, source_dir))
+
+
+def check_source_freshness_job(spark: SparkSession, source_dir: str, as_of: str = NIGHTLY_AS_OF) -> DataFrame:
+    raws = {name: _raw(spark, source_dir, name) for name in ("raw_invoices", "raw_organizations")}
+    return q.check_source_freshness(raws, as_of)
+
+
+# Loader-time freshness limits per raw table, in hours.
+LOAD_FRESHNESS_HOURS = {"raw_invoices": 6, "invoice_arrivals": 6, "raw_organizations": 12}
+
+
+def check_load_freshness_job(spark: SparkSession, source_dir: str, as_of: str = INCREMENTAL_AS_OF) -> DataFrame:
+    out = None
+    for name, hours in LOAD_FRESHNESS_HOURS.items():
+        row = q.load_freshness_row(_raw(spark, source_dir, name), name, hours, as_of)
+        out = row if out is None else out.unionByName(row)
+    return out
+
+
+def quality_report_job(spark: SparkSession, source_dir: str, as_of: str = NIGHTLY_AS_OF) -> DataFrame:
+    staged, stats, dim, balances = _built_models(spark, source_dir, as_of)
+    return q.quality_report(staged, staged_organizations(spark, source_dir), stats, dim, balances)
+
+
+def store_check_failures_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store each business rule's failing rows in its own table; one row per rule with the stored count."""
+    root = new_run_dir(spark, "check_failures")
+    inputs = {q.STG_INVOICES: staged_invoices(spark, source_dir), q.STG_ORGANIZATIONS: staged_organizations(spark, source_dir)}
+    counts = []
+    for name, (model, check, _) in q.BUSINESS_RULES.items():
+        failures = check(inputs[model])
+        path = f"{root}/{name}"
+        write_table(failures, path)
+        counts.append((name, read_stored(spark, path, failures.schema).count()))
+    return spark.createDataFrame(counts, "check_name string, stored_rows bigint")
+
+
+def quarantine_invalid_invoices_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write clean invoices and the quarantine (with reasons); return the quarantine read back."""
+    root = new_run_dir(spark, "quarantine")
+    clean, bad = q.split_quarantine(staged_invoices(spark, source_dir))
+    write_table(clean, f"{root}/clean_invoices")
+    quarantine = bad.select(*q.QUARANTINE_COLUMNS, "reasons")
+    write_table(quarantine, f"{root}/quarantined_invoices")
+    return read_stored(spark, f"{root}/quarantined_invoices", quarantine.schema)
+
+
+# ------------------------------------------------------------------ exports
+
+EXPORT_START = "2024-06-01"
+EXPORT_END = "2024-06-30"
+
+
+def export_alerts_csv_job(
+    spark: SparkSession, source_dir: str, start=EXPORT_START, end=EXPORT_END, as_of: str = EXPORT_AS_OF
+) -> DataFrame:
+    """Write the alerts of the range as one ordered CSV file; return the file read back."""
+    alerts = al.alerts_for_period(balance_alerts_job(spark, source_dir), start, end, as_of=as_of)
+    path = new_run_dir(spark, "alert_export")
+    export_csv(al.alerts_newest_first(alerts), path)
+    return read_csv_export(spark, path, alerts.schema)
+
+
+def export_new_alerts_job(
+    spark: SparkSession, source_dir: str, start=EXPORT_START, end=EXPORT_END, as_of: str = EXPORT_AS_OF
+) -> DataFrame:
+    """Export only alerts absent from the ledger, then append them to the ledger."""
+    root = new_run_dir(spark, "alert_export")
+    ledger_path = f"{root}/alert_ledger"
+    write_table(_ledger(spark, source_dir), ledger_path)
+    return al.export_new_alerts(
+        al.alerts_for_period(balance_alerts_job(spark, source_dir), start, end, as_of=as_of),
+        ledger_path,
+        f"{root}/csv",
+        as_of,
+    )
+
+
+# ----------------------------------------------------------- monitoring
+
+
+def _all_raw_invoices(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _raw(spark, source_dir, "raw_invoices").unionByName(_raw(spark, source_dir, "invoice_arrivals"))
+
+
+def invoice_load_lag_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return mon.invoice_load_lag(_all_raw_invoices(spark, source_dir))
+
+
+def fx_rates_by_currency_day_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return mon.fx_rates_by_currency_day(staged_invoices(spark, source_dir))
+
+
+def daily_invoice_volume_by_currency_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return mon.daily_invoice_volume_by_currency(staged_invoices(spark, source_dir))
+
+
+def approx_active_organizations_by_day_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return mon.approx_active_organizations_by_day(staged_invoices(spark, source_dir))
+
+
+def approx_balance_quantiles_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return mon.approx_balance_quantiles(daily_balances_job(spark, source_dir))
+
+
+def late_beyond_lookback_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    arrivals = stage_invoices(_raw(spark, source_dir, "invoice_arrivals"), keep=("loaded_at",))
+    return mon.late_beyond_lookback(arrivals)
+
+
+def restated_invoices_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    old = stage_invoices(_raw(spark, source_dir, "raw_invoices"), keep=("loaded_at",))
+    new = stage_invoices(_raw(spark, source_dir, "invoice_arrivals"), keep=("loaded_at",))
+    return mon.restated_invoices(old, new)
+
+
+# ----------------------------------------------------------------- lineage
+
+
+def invoice_root_parent_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return lineage.invoice_root_parent(staged_invoices(spark, source_dir))
+
+
+def invoice_family_totals_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    staged = staged_invoices(spark, source_dir)
+    return lineage.invoice_family_totals(lineage.invoice_root_parent(staged), staged)

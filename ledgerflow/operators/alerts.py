@@ -41,6 +41,49 @@ def alerts_newest_first(alerts: DataFrame) -> DataFrame:
     return alerts.orderBy(F.col(DAY).desc_nulls_first(), F.col(ORG).asc_nulls_first())
 
 
+def unsent_alerts(alerts: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Alerts whose (organization, day) has no ledger row; an alert without organization is never sent before."""
+    sent = ledger.select(ORG, DAY).distinct()
+    return alerts.join(sent, [ORG, DAY], "left_anti")
+
+
+def ledger_entries(alerts: DataFrame, run_id: str, exported_at) -> DataFrame:
+    """Ledger rows recording ``alerts`` as sent by one export run (alerts without organization are not recorded)."""
+    return alerts.where(F.col(ORG).isNotNull()).select(
+        ORG,
+        DAY,
+        F.lit(run_id).alias("run_id"),
+        F.lit(exported_at).cast("timestamp").alias("exported_at"),
+    )
+
+
+def export_run_id(as_of) -> str:
+    """Name of the export run at ``as_of``: ``exp-YYYYMMDD``."""
+    t = as_of if isinstance(as_of, dt.datetime) else dt.datetime.fromisoformat(str(as_of))
+    return f"exp-{t:%Y%m%d}"
+
+
+def export_new_alerts(alerts: DataFrame, ledger_path: str, csv_path: str, as_of) -> DataFrame:
+    """Export the alerts absent from the ledger at ``ledger_path`` and record them there.
+
+    The new alerts are checkpointed first, so the ledger append cannot change
+    them.  When nothing is new, no file is written and the ledger is left
+    alone; otherwise the CSV (newest day first) is written before the ledger
+    rows are appended, so a run that stops in between re-sends the same file
+    on its rerun instead of losing it.
+    """
+    from ledgerflow.sources.storage import export_csv
+
+    spark = alerts.sparkSession
+    ledger = spark.read.parquet(ledger_path)
+    new = unsent_alerts(alerts, ledger).checkpoint(eager=True)
+    if new.isEmpty():
+        return new
+    export_csv(alerts_newest_first(new), csv_path)
+    ledger_entries(new, export_run_id(as_of), as_of).select(*ledger.columns).write.mode("append").parquet(ledger_path)
+    return new
+
+
 def alert_history_by_organization(alerts: DataFrame) -> DataFrame:
     """Per organization: number of alerts, ups and downs, first and last alert day, largest move."""
     return alerts.groupBy(ORG).agg(
