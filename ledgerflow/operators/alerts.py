@@ -197,3 +197,13 @@ left join (select organization_id, date_day, financial_balance_usd from ({BALANC
 where not exists (select 1 from alerts a where a.organization_id is not distinct from s.organization_id
                                           and a.date_day is not distinct from s.date_day)
 """
+
+# Reference SQL (DuckDB): the exported alerts of 2024-06-01 to 2024-06-30.
+EXPORT_ALERTS_CSV_SQL = ALERTS_IN_RANGE_SQL
+
+# Reference SQL (DuckDB): alerts of the range that no ledger row names.
+EXPORT_NEW_ALERTS_SQL = f"""
+select * from ({ALERTS_IN_RANGE_SQL}) a
+where not exists (select 1 from alert_ledger l
+                  where l.organization_id = a.organization_id and l.date_day = a.date_day)
+"""

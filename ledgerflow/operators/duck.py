@@ -45,3 +45,15 @@ def date(c: str) -> str:
 def round_exact(x: str, n: int) -> str:
     """Half-up rounding of a double as Spark does it: through its shortest decimal text."""
     return f"round(cast(cast({x} as varchar) as decimal(38,20)), {n})::double"
+
+
+def over_invoices(sql: str, relation: str) -> str:
+    """The same statement with the raw invoice view replaced by ``relation`` (a table name or a query)."""
+    return sql.replace("from raw_invoices\n", f"from ({relation}) src\n")
+
+
+def with_loaded_at(sql: str) -> str:
+    """A staged-invoice statement that also carries the raw ``loaded_at`` column."""
+    return sql.replace("created_at\nfrom (", "created_at, loaded_at\nfrom (").replace(
+        "as created_at\n  from raw_invoices", "as created_at, loaded_at\n  from raw_invoices"
+    )

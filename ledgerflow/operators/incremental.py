@@ -23,6 +23,9 @@ from pyspark.sql import functions as F
 from ledgerflow.functions import surrogate_key
 from ledgerflow.functions.money import MONEY_DECIMAL
 from ledgerflow.operators.balances import BALANCE, BALANCE_COLUMNS, CONTRIBUTION, DAY, ORG, _daily_sums, running_balances
+from ledgerflow.operators import duck
+from ledgerflow.operators.balances import DAILY_BALANCES_SQL, _CONTRIBUTION_SQL
+from ledgerflow.operators.staging import STAGED_INVOICES_SQL
 from ledgerflow.sources.tables import RAW_INVOICE_COLUMNS
 
 DEFAULT_LOOKBACK_HOURS = 48
@@ -164,3 +167,95 @@ def compare_balances(incremental: DataFrame, full: DataFrame) -> DataFrame:
         F.col("i_b").alias("incremental_balance_usd"),
         F.col("f_b").alias("full_balance_usd"),
     )
+
+
+# ------------------------------------------------------------ reference SQL
+# DuckDB statements over views named after the raw tables.  The incremental
+# statements use the nightly target (balances of the regular loads) and the
+# run of 2024-07-04 00:00 UTC with a 48-hour lookback (cutoff no later than
+# 2024-07-02).
+
+UPSERT_RAW_INVOICES_SQL = """
+select distinct * exclude (_newest)
+from (
+  select *, max(loaded_at) over (partition by invoice_id) as _newest
+  from (select * from raw_invoices union all by name select * from invoice_arrivals) a
+) t
+where loaded_at is not distinct from _newest
+"""
+
+_APPENDED = "select * from raw_invoices union all by name select * from invoice_arrivals"
+
+FULL_REFRESH_BALANCES_SQL = duck.over_invoices(DAILY_BALANCES_SQL, UPSERT_RAW_INVOICES_SQL)
+
+LATE_ARRIVAL_WINDOW_SQL = f"""
+with target as ({DAILY_BALANCES_SQL}),
+cut as (select least(max(date_day), date '2024-07-02') as c from target)
+select invoice_id, organization_id, status, amount_usd, created_at, (select c from cut) as cutoff_day
+from ({duck.over_invoices(STAGED_INVOICES_SQL, _APPENDED)}) s
+where cast(created_at as date) >= (select c from cut)
+"""
+
+MERGE_DAILY_BALANCES_SQL = f"""
+with target as ({DAILY_BALANCES_SQL}),
+updates as ({duck.over_invoices(DAILY_BALANCES_SQL, "select * from invoice_arrivals")})
+select * from updates
+union all
+select * from target where surrogate_key not in (select surrogate_key from updates)
+"""
+
+
+def _refresh_sql(source: str) -> str:
+    staged = duck.over_invoices(STAGED_INVOICES_SQL, source)
+    return f"""
+with target as ({DAILY_BALANCES_SQL}),
+cut as (select least(max(date_day), date '2024-07-02') as c from target),
+daily as (
+  select organization_id, cast(created_at as date) as date_day,
+         sum(cast({_CONTRIBUTION_SQL} as decimal(28,2))) as c
+  from ({staged}) s
+  where cast(created_at as date) >= (select c from cut)
+  group by 1, 2
+),
+seeds as (
+  select organization_id, max(date_day) as date_day,
+         cast(arg_max(financial_balance_usd, date_day) as decimal(28,2)) as c
+  from target t
+  where date_day < (select c from cut)
+    and exists (select 1 from daily d where d.organization_id is not distinct from t.organization_id)
+  group by organization_id
+),
+run as (
+  select organization_id, date_day, c, is_seed,
+         sum(c) over (partition by organization_id order by date_day
+                      rows between unbounded preceding and current row) as b
+  from (select *, false as is_seed from daily union all select *, true from seeds) u
+),
+restated as (
+  select md5(coalesce(cast(organization_id as varchar), '_dbt_utils_surrogate_key_null_') || '-' ||
+             coalesce(strftime(date_day, '%Y-%m-%d'), '_dbt_utils_surrogate_key_null_')) as surrogate_key,
+         organization_id, date_day, cast(c as double) as amount_usd_daily_contribution_financial_balance,
+         cast(b as double) as financial_balance_usd
+  from run where not is_seed
+)
+select * from restated
+union all
+select * from target where surrogate_key not in (select surrogate_key from restated)
+"""
+
+
+REFRESH_DAILY_BALANCES_SQL = _refresh_sql(_APPENDED)
+INCREMENTAL_BUILD_SQL = _refresh_sql(UPSERT_RAW_INVOICES_SQL)
+
+REFRESH_DRIFT_SQL = f"""
+select coalesce(i.organization_id, f.organization_id) as organization_id,
+       coalesce(i.date_day, f.date_day) as date_day,
+       case when i.surrogate_key is not null and f.surrogate_key is not null then 'both'
+            when i.surrogate_key is not null then 'incremental_only' else 'full_only' end as side,
+       i.financial_balance_usd as incremental_balance_usd, f.financial_balance_usd as full_balance_usd
+from ({INCREMENTAL_BUILD_SQL}) i
+full outer join ({FULL_REFRESH_BALANCES_SQL}) f on i.surrogate_key = f.surrogate_key
+where i.surrogate_key is null or f.surrogate_key is null
+   or i.financial_balance_usd is distinct from f.financial_balance_usd
+   or i.amount_usd_daily_contribution_financial_balance is distinct from f.amount_usd_daily_contribution_financial_balance
+"""

@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions import balance_contribution, money_sum
 from ledgerflow.functions.parsing import parse_timestamp
-from ledgerflow.operators.balances import BALANCE, DAY, ORG
+from ledgerflow.operators import duck
+from ledgerflow.operators.balances import _CONTRIBUTION_SQL, BALANCE, DAY, ORG
+from ledgerflow.operators.staging import STAGED_INVOICES_SQL
 
 HOUR = 3600
 DAY_SECONDS = 24 * HOUR
@@ -149,3 +151,71 @@ def restated_invoices(old_staged: DataFrame, new_staged: DataFrame) -> DataFrame
         F.col("new_contribution"),
         (F.col("new_contribution") - F.col("old_contribution")).alias("contribution_delta"),
     )
+
+
+# ------------------------------------------------------------ reference SQL
+# DuckDB statements over views named after the raw tables.
+
+_ALL_RAW_INVOICES = "select * from raw_invoices union all by name select * from invoice_arrivals"
+
+INVOICE_LOAD_LAG_SQL = f"""
+with r as (
+  select cast(loaded_at as date) as load_day, loaded_at, {duck.timestamp("created_at")} as c
+  from ({_ALL_RAW_INVOICES}) a
+),
+l as (select *, epoch(loaded_at) - epoch(c) as lag from r)
+select load_day, count(*) as nb_rows,
+       count(*) filter (where c is null) as nb_unparsed,
+       count(*) filter (where c is not null and lag < 3600) as nb_within_1h,
+       count(*) filter (where c is not null and lag >= 3600 and lag < 48 * 3600) as nb_within_48h,
+       count(*) filter (where c is not null and lag >= 48 * 3600 and lag < 30 * 86400) as nb_within_30d,
+       count(*) filter (where c is not null and lag >= 30 * 86400) as nb_older,
+       cast(max(floor(lag / 3600)) as bigint) as max_lag_hours
+from l group by load_day
+"""
+
+FX_RATES_BY_CURRENCY_DAY_SQL = f"""
+select currency, cast(created_at as date) as date_day, count(*) as nb_invoices,
+       count(*) filter (where fx_rate is null) as nb_missing_rate,
+       count(*) filter (where fx_rate = 0) as nb_zero_rate,
+       min(fx_rate) as min_fx_rate, max(fx_rate) as max_fx_rate,
+       count(distinct fx_rate) as nb_distinct_rates
+from ({STAGED_INVOICES_SQL}) s group by 1, 2
+"""
+
+DAILY_INVOICE_VOLUME_BY_CURRENCY_SQL = f"""
+select cast(created_at as date) as date_day, currency, count(*) as n_invoices,
+       count(*) filter (where status = 'paid') as n_paid,
+       cast(sum(cast(amount_usd as decimal(28,2))) as double) as amount_usd_total
+from ({STAGED_INVOICES_SQL}) s group by 1, 2
+"""
+
+_STAGED_ARRIVALS_SQL = duck.over_invoices(duck.with_loaded_at(STAGED_INVOICES_SQL), "select * from invoice_arrivals")
+_STAGED_RAW_WITH_LOAD_SQL = duck.with_loaded_at(STAGED_INVOICES_SQL)
+
+LATE_BEYOND_LOOKBACK_SQL = f"""
+select invoice_id, organization_id, status, created_at, loaded_at,
+       cast(date_diff('day', cast(created_at as date), cast(loaded_at as date)) as integer) as lag_days
+from ({_STAGED_ARRIVALS_SQL}) s
+where created_at is not null and cast(created_at as date) < cast(loaded_at - interval 48 hours as date)
+"""
+
+
+def _latest_sql(staged: str, p: str) -> str:
+    return f"""
+select invoice_id, organization_id as {p}_org, status as {p}_status, created_at as {p}_created_at,
+       {_CONTRIBUTION_SQL} as {p}_contribution
+from ({staged}) s
+where invoice_id is not null
+qualify row_number() over (partition by invoice_id order by loaded_at desc nulls last, status desc nulls last) = 1
+"""
+
+
+RESTATED_INVOICES_SQL = f"""
+select o.invoice_id, n.new_org as organization_id, cast(n.new_created_at as date) as date_day,
+       o.old_status, n.new_status, o.old_contribution, n.new_contribution,
+       n.new_contribution - o.old_contribution as contribution_delta
+from ({_latest_sql(_STAGED_RAW_WITH_LOAD_SQL, "old")}) o
+join ({_latest_sql(_STAGED_ARRIVALS_SQL, "new")}) n on o.invoice_id = n.invoice_id
+where o.old_status is distinct from n.new_status
+"""

@@ -277,3 +277,25 @@ left join ({CURRENT_BALANCE_SQL}) c on c.organization_id = s.organization_id
 where s.organization_id is not null and s.organization_id not in (select organization_id from orgs)
 group by s.organization_id
 """
+
+# Reference SQL (DuckDB): newest loaded version of each organization.
+LATEST_ORGANIZATION_VERSIONS_SQL = f"""
+select * exclude (rn) from (
+  select *, row_number() over (partition by organization_id
+                               order by loaded_at desc nulls last, count_total_contracts_active desc nulls last,
+                                        last_payment_date desc nulls last, created_at desc nulls last,
+                                        legal_entity_country_code desc nulls last,
+                                        first_payment_date desc nulls last) as rn
+  from (
+    select {duck.whole("organization_id")} as organization_id,
+           {duck.whole("legal_entity_country_code")} as legal_entity_country_code,
+           {duck.whole("count_total_contracts_active")} as count_total_contracts_active,
+           {duck.date("first_payment_date")} as first_payment_date,
+           {duck.date("last_payment_date")} as last_payment_date,
+           {duck.timestamp("created_date")} as created_at,
+           loaded_at
+    from raw_organizations
+  ) o
+  where organization_id is not null
+) t where rn = 1
+"""

@@ -20,6 +20,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.parsing import parse_timestamp
+from ledgerflow.operators import duck
+from ledgerflow.operators.balances import DAILY_BALANCES_SQL
+from ledgerflow.operators.organizations import DIM_ORGANIZATIONS_SQL, ORGANIZATION_INVOICE_STATS_SQL
+from ledgerflow.operators.staging import STAGED_INVOICES_SQL, STAGED_ORGANIZATIONS_SQL
 
 # The eleven accepted invoice statuses.
 ACCEPTED_STATUSES = (
@@ -530,3 +534,222 @@ MODEL_CHECK_LABELS = {
         ("not_null", BALANCES_MODEL, "financial_balance_usd", "error"),
     ],
 }
+
+
+# ------------------------------------------------------------ reference SQL
+# DuckDB statements over views named after the raw tables, stating what each
+# check returns; the tests compare the checks with them.
+
+_STATUS_LIST = ", ".join(f"'{s}'" for s in ACCEPTED_STATUSES)
+
+
+def _pk_sql(rel: str, col: str) -> str:
+    return f"""
+select {col}, 'null' as problem from ({rel}) r where {col} is null
+union all
+select {col}, 'not unique' from ({rel}) r where {col} is not null group by {col} having count(*) > 1
+"""
+
+
+def _nn_sql(rel: str, id_col: str, cols) -> str:
+    return "\nunion all\n".join(
+        f"select {id_col}, '{c}' as column_name from ({rel}) r where {c} is null" for c in cols
+    )
+
+
+CHECK_INVOICE_PRIMARY_KEY_SQL = _pk_sql(STAGED_INVOICES_SQL, "invoice_id")
+CHECK_ORGANIZATION_PRIMARY_KEY_SQL = _pk_sql(STAGED_ORGANIZATIONS_SQL, "organization_id")
+CHECK_NOT_NULL_INVOICES_SQL = _nn_sql(STAGED_INVOICES_SQL, "invoice_id", INVOICE_REQUIRED)
+CHECK_NOT_NULL_ORGANIZATIONS_SQL = _nn_sql(STAGED_ORGANIZATIONS_SQL, "organization_id", ORGANIZATION_REQUIRED)
+
+CHECK_STATUS_VALUES_SQL = f"""
+select status as value_field, count(*) as n_records from ({STAGED_INVOICES_SQL}) s
+where status not in ({_STATUS_LIST}) group by status
+"""
+
+CHECK_POSITIVE_VALUES_SQL = "\nunion all\n".join(
+    [
+        f"select 'stg_organizations' as model, 'count_total_contracts_active' as column_name, organization_id as row_id, "
+        f"cast(count_total_contracts_active as double) as value from ({STAGED_ORGANIZATIONS_SQL}) o "
+        f"where count_total_contracts_active <= 0"
+    ]
+    + [
+        f"select 'stg_invoices', '{c}', invoice_id, cast({c} as double) from ({STAGED_INVOICES_SQL}) s where {c} <= 0"
+        for c in INVOICE_POSITIVE
+    ]
+)
+
+CHECK_INVOICE_ORGANIZATION_EXISTS_SQL = f"""
+select invoice_id, organization_id from ({STAGED_INVOICES_SQL}) s
+where organization_id is not null
+  and organization_id not in (select organization_id from ({STAGED_ORGANIZATIONS_SQL}) o where organization_id is not null)
+"""
+
+CHECK_PARENT_INVOICE_EXISTS_SQL = f"""
+select invoice_id, parent_invoice_id from ({STAGED_INVOICES_SQL}) s
+where parent_invoice_id is not null
+  and parent_invoice_id not in (select invoice_id from ({STAGED_INVOICES_SQL}) p where invoice_id is not null)
+"""
+
+CHECK_PAYMENT_FIELDS_PRESENT_SQL = f"""
+select invoice_id, payment_amount, payment_currency, fx_rate_payment from ({STAGED_INVOICES_SQL}) s
+where payment_amount is not null and (payment_currency is null or fx_rate_payment is null)
+"""
+
+CHECK_PAID_HAS_PAYMENT_SQL = f"""
+select invoice_id, status, payment_amount from ({STAGED_INVOICES_SQL}) s
+where status = 'paid' and not has_payment and payment_method is distinct from 'internal'
+"""
+
+CHECK_PAYMENT_METHOD_RATE_SQL = f"""
+with t as (
+  select count(*) filter (where payment_method is distinct from 'internal') as nb_invoices_reference,
+         count(*) filter (where payment_method is distinct from 'internal'
+                          and has_payment <> (payment_method is not null)) as nb_invoices_payment_to_check
+  from ({STAGED_INVOICES_SQL}) s
+)
+select nb_invoices_reference, nb_invoices_payment_to_check,
+       cast(round(cast(nb_invoices_payment_to_check as decimal(38,10)) / nb_invoices_reference, 4) as double)
+         as pct_invoices_payment_to_check
+from t
+where nb_invoices_reference > 0
+  and round(cast(nb_invoices_payment_to_check as decimal(38,10)) / nb_invoices_reference, 4) > 0.001
+"""
+
+CHECK_USD_FX_RATE_SQL = f"""
+select invoice_id, payment_currency, fx_rate_payment, currency, fx_rate from ({STAGED_INVOICES_SQL}) s
+where currency in ('USD', 'USDC') and fx_rate <> 1
+"""
+
+CHECK_USD_PAYMENT_FX_RATE_SQL = f"""
+select invoice_id, payment_currency, fx_rate_payment from ({STAGED_INVOICES_SQL}) s
+where payment_currency in ('USD', 'USDC') and fx_rate_payment <> 1
+"""
+
+CHECK_PAYMENT_DATE_ORDER_SQL = f"""
+select organization_id, first_payment_date, last_payment_date from ({STAGED_ORGANIZATIONS_SQL}) o
+where last_payment_date < first_payment_date
+"""
+
+CHECK_MODEL_PRIMARY_KEYS_SQL = f"""
+select 'organization_invoice_stats' as model, cast(organization_id as varchar) as key_value, problem
+from ({_pk_sql(ORGANIZATION_INVOICE_STATS_SQL, "organization_id")}) a
+union all
+select 'dim_organizations', cast(organization_id as varchar), problem
+from ({_pk_sql(DIM_ORGANIZATIONS_SQL, "organization_id")}) b
+union all
+select 'daily_balances', surrogate_key, problem from ({_pk_sql(DAILY_BALANCES_SQL, "surrogate_key")}) c
+"""
+
+CHECK_MODEL_NOT_NULL_SQL = f"""
+select 'organization_invoice_stats' as model, 'last_invoice_id' as column_name,
+       cast(organization_id as varchar) as key_value
+from ({ORGANIZATION_INVOICE_STATS_SQL}) s where last_invoice_id is null
+union all
+select 'daily_balances', 'financial_balance_usd', surrogate_key from ({DAILY_BALANCES_SQL}) b
+where financial_balance_usd is null
+"""
+
+
+def _count_sql(name, model, column, severity, rel, where) -> str:
+    col = "null" if column is None else f"'{column}'"
+    return (
+        f"select '{name}' as check_name, '{model}' as model, cast({col} as varchar) as column_name, "
+        f"'{severity}' as severity, (select count(*) from ({rel}) r where {where}) as failures"
+    )
+
+
+def _pk_count_sql(model, rel, col) -> str:
+    return (
+        f"select 'primary_key' as check_name, '{model}' as model, '{col}' as column_name, 'error' as severity, "
+        f"(select count(*) from ({_pk_sql(rel, col)}) p) as failures"
+    )
+
+
+QUALITY_REPORT_SQL = "select *, case when failures = 0 then 'pass' else severity end as outcome from (\n" + "\nunion all\n".join(
+    [
+        _pk_count_sql(STG_INVOICES, STAGED_INVOICES_SQL, "invoice_id"),
+        _pk_count_sql(STG_ORGANIZATIONS, STAGED_ORGANIZATIONS_SQL, "organization_id"),
+        _pk_count_sql(STATS_MODEL, ORGANIZATION_INVOICE_STATS_SQL, "organization_id"),
+        _pk_count_sql(DIM_MODEL, DIM_ORGANIZATIONS_SQL, "organization_id"),
+        _pk_count_sql(BALANCES_MODEL, DAILY_BALANCES_SQL, "surrogate_key"),
+    ]
+    + [_count_sql("not_null", STG_INVOICES, c, "error", STAGED_INVOICES_SQL, f"{c} is null") for c in INVOICE_REQUIRED]
+    + [
+        _count_sql("not_null", STG_ORGANIZATIONS, c, "error", STAGED_ORGANIZATIONS_SQL, f"{c} is null")
+        for c in ORGANIZATION_REQUIRED
+    ]
+    + [
+        _count_sql("not_null", STATS_MODEL, "last_invoice_id", "error", ORGANIZATION_INVOICE_STATS_SQL, "last_invoice_id is null"),
+        _count_sql("not_null", BALANCES_MODEL, "financial_balance_usd", "error", DAILY_BALANCES_SQL, "financial_balance_usd is null"),
+        f"select 'accepted_values', 'stg_invoices', 'status', 'error', (select count(*) from ({CHECK_STATUS_VALUES_SQL}) v)",
+        "select 'accepted_values', 'stg_invoices', 'has_payment', 'error', 0",
+        _count_sql("accepted_range", STG_ORGANIZATIONS, "count_total_contracts_active", "error", STAGED_ORGANIZATIONS_SQL, "count_total_contracts_active <= 0"),
+    ]
+    + [_count_sql("accepted_range", STG_INVOICES, c, "error", STAGED_INVOICES_SQL, f"{c} <= 0") for c in INVOICE_POSITIVE]
+    + [
+        f"select 'payment_fields_present', 'stg_invoices', null, 'error', (select count(*) from ({CHECK_PAYMENT_FIELDS_PRESENT_SQL}) x)",
+        f"select 'paid_has_payment', 'stg_invoices', null, 'warn', (select count(*) from ({CHECK_PAID_HAS_PAYMENT_SQL}) x)",
+        f"select 'payment_method_rate', 'stg_invoices', null, 'error', (select count(*) from ({CHECK_PAYMENT_METHOD_RATE_SQL}) x)",
+        f"select 'usd_fx_rate', 'stg_invoices', null, 'error', (select count(*) from ({CHECK_USD_FX_RATE_SQL}) x)",
+        f"select 'usd_payment_fx_rate', 'stg_invoices', null, 'error', (select count(*) from ({CHECK_USD_PAYMENT_FX_RATE_SQL}) x)",
+        f"select 'payment_date_order', 'stg_organizations', null, 'error', (select count(*) from ({CHECK_PAYMENT_DATE_ORDER_SQL}) x)",
+    ]
+) + "\n) q"
+
+
+def _freshness_sql(source, field, hours, as_of) -> str:
+    parsed = duck.timestamp(field)
+    return f"""
+select '{source}' as source_name, newest as newest_record_at,
+       cast(floor(epoch(timestamp '{as_of}') - epoch(newest)) as bigint) as age_seconds,
+       cast({hours} as integer) as error_after_hours, unparsed as unparsed_rows,
+       case when floor(epoch(timestamp '{as_of}') - epoch(newest)) <= {hours * 3600} then 'pass' else 'error' end as outcome
+from (select max({parsed}) as newest,
+             count(*) filter (where coalesce(length({field}), 0) > 0 and {parsed} is null) as unparsed
+      from {source}) t
+"""
+
+
+CHECK_SOURCE_FRESHNESS_SQL = (
+    _freshness_sql("raw_invoices", "created_at", 6, "2024-07-01 00:00:00")
+    + "union all"
+    + _freshness_sql("raw_organizations", "created_date", 12, "2024-07-01 00:00:00")
+)
+
+
+def _load_freshness_sql(table, hours, as_of) -> str:
+    return f"""
+select '{table}' as table_name, newest as newest_loaded_at,
+       cast(floor(epoch(timestamp '{as_of}') - epoch(newest)) as bigint) as age_seconds,
+       cast({hours} as integer) as error_after_hours, n as nb_rows,
+       case when floor(epoch(timestamp '{as_of}') - epoch(newest)) <= {hours * 3600} then 'pass' else 'error' end as outcome
+from (select max(loaded_at) as newest, count(*) as n from {table}) t
+"""
+
+
+CHECK_LOAD_FRESHNESS_SQL = "union all".join(
+    _load_freshness_sql(t, h, "2024-07-04 00:00:00")
+    for t, h in (("raw_invoices", 6), ("invoice_arrivals", 6), ("raw_organizations", 12))
+)
+
+_REASONS_SQL = ", ".join(
+    [f"case when {c} is null then 'not_null:{c}' end" for c in ("invoice_id",) + INVOICE_REQUIRED]
+    + [f"case when status not in ({_STATUS_LIST}) then 'accepted_values:status' end"]
+    + [f"case when {c} <= 0 then 'accepted_range:{c}' end" for c in INVOICE_POSITIVE]
+    + [
+        "case when payment_amount is not null and (payment_currency is null or fx_rate_payment is null) "
+        "then 'payment_fields_present' end",
+        "case when currency in ('USD', 'USDC') and fx_rate <> 1 then 'usd_fx_rate' end",
+        "case when payment_currency in ('USD', 'USDC') and fx_rate_payment <> 1 then 'usd_payment_fx_rate' end",
+    ]
+)
+
+QUARANTINE_INVALID_INVOICES_SQL = f"""
+select invoice_id, organization_id, status, amount_usd, created_at, reasons
+from (
+  select *, list_sort(list_distinct(list_filter([{_REASONS_SQL}], lambda x: x is not null))) as reasons
+  from ({STAGED_INVOICES_SQL}) s
+) t
+where len(reasons) > 0
+"""

@@ -19,7 +19,12 @@ from ledgerflow.operators import alerts as al
 from ledgerflow.operators import balances as bal
 from ledgerflow.operators import organizations as org
 from ledgerflow.operators import quality as q
-from ledgerflow.operators.staging import stage_invoices, stage_organizations
+from ledgerflow.operators.staging import (
+    STAGED_INVOICES_SQL,
+    STAGED_ORGANIZATIONS_SQL,
+    stage_invoices,
+    stage_organizations,
+)
 from ledgerflow.sources.storage import (
     publish_view,
     read_stored,
@@ -158,3 +163,30 @@ def full_build_with_checks(
     dim = store_dimension(org.dim_organizations(orgs, stats, bal.current_balance(balances)), root)
     report += list(q.with_outcome(q.dim_suite(dim)).collect())
     return _report_frame(spark, report)
+
+
+# Reference SQL (DuckDB): a full build returns the balance alerts.
+FULL_BUILD_SQL = al.BALANCE_ALERTS_SQL
+
+# Reference SQL (DuckDB): every model of a build with its form and row count.
+PUBLISH_MODELS_SQL = f"""
+select 'staged_invoices' as model, 'view' as materialized, (select count(*) from ({STAGED_INVOICES_SQL}) x) as row_count
+union all select 'staged_organizations', 'view', (select count(*) from ({STAGED_ORGANIZATIONS_SQL}) x)
+union all select 'organization_invoice_stats', 'view', (select count(*) from ({org.ORGANIZATION_INVOICE_STATS_SQL}) x)
+union all select 'daily_balances', 'table', (select count(*) from ({bal.DAILY_BALANCES_SQL}) x)
+union all select 'dim_organizations', 'table', (select count(*) from ({org.DIM_ORGANIZATIONS_SQL}) x)
+union all select 'balance_alerts', 'table', (select count(*) from ({al.BALANCE_ALERTS_SQL}) x)
+"""
+
+# Reference SQL (DuckDB): rows stored per business-rule check.
+STORE_CHECK_FAILURES_SQL = "\nunion all\n".join(
+    f"select '{name}' as check_name, (select count(*) from ({sql}) x) as stored_rows"
+    for name, sql in (
+        ("payment_fields_present", q.CHECK_PAYMENT_FIELDS_PRESENT_SQL),
+        ("paid_has_payment", q.CHECK_PAID_HAS_PAYMENT_SQL),
+        ("payment_method_rate", q.CHECK_PAYMENT_METHOD_RATE_SQL),
+        ("usd_fx_rate", q.CHECK_USD_FX_RATE_SQL),
+        ("usd_payment_fx_rate", q.CHECK_USD_PAYMENT_FX_RATE_SQL),
+        ("payment_date_order", q.CHECK_PAYMENT_DATE_ORDER_SQL),
+    )
+)
