@@ -21,6 +21,8 @@ from ledgerflow.operators import monitoring as mon
 from ledgerflow.operators import organizations as org
 from ledgerflow.operators import quality as q
 from ledgerflow.plans import build, incremental
+from ledgerflow.streaming import arrivals as streaming_arrivals
+from ledgerflow.streaming import balances as streaming_balances
 from ledgerflow.operators.staging import (
     convert_to_usd,
     flag_has_payment,
@@ -526,3 +528,62 @@ def invoice_root_parent_job(spark: SparkSession, source_dir: str) -> DataFrame:
 def invoice_family_totals_job(spark: SparkSession, source_dir: str) -> DataFrame:
     staged = staged_invoices(spark, source_dir)
     return lineage.invoice_family_totals(lineage.invoice_root_parent(staged), staged)
+
+
+# --------------------------------------------------------------- streaming
+
+
+def _stream_root(spark: SparkSession, name: str) -> tuple[str, str]:
+    root = new_run_dir(spark, name)
+    return root, f"{root}/_checkpoint"
+
+
+def stream_append_arrivals_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream landed arrivals into a copy of the raw invoice table; return the table afterwards."""
+    ensure_utc(spark)
+    root, checkpoint = _stream_root(spark, "stream_append")
+    table = f"{root}/raw_invoices"
+    streaming_arrivals.write_batch(_raw(spark, source_dir, "raw_invoices"), table, -1)
+    streaming_arrivals.append_arrivals(streaming_arrivals.landed_stream(spark, source_dir, "invoice_arrivals"), table, checkpoint)
+    stored = streaming_arrivals.read_batches(spark, table, _raw(spark, source_dir, "raw_invoices").schema)
+    return stored.select("invoice_id", "organization_id", "status", "amount", "created_at", "loaded_at")
+
+
+def stream_arrival_counts_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    ensure_utc(spark)
+    root, checkpoint = _stream_root(spark, "stream_counts")
+    streaming_arrivals.track_hourly_counts(
+        streaming_arrivals.landed_stream(spark, source_dir, "invoice_arrivals"), f"{root}/counts", checkpoint
+    )
+    return streaming_arrivals.hourly_arrival_counts(spark, f"{root}/counts")
+
+
+def stream_quarantine_arrivals_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    ensure_utc(spark)
+    root, checkpoint = _stream_root(spark, "stream_quarantine")
+    arrivals = streaming_arrivals.landed_stream(spark, source_dir, "invoice_arrivals")
+    streaming_arrivals.quarantine_arrivals(arrivals, f"{root}/clean", f"{root}/quarantine", checkpoint)
+    schema = q.with_reasons(stage_invoices(_raw(spark, source_dir, "invoice_arrivals"), keep=("loaded_at",))).select(
+        *q.QUARANTINE_COLUMNS, "loaded_at", "reasons"
+    ).schema
+    return streaming_arrivals.read_batches(spark, f"{root}/quarantine", schema)
+
+
+def _stream_balances(spark: SparkSession, source_dir: str) -> str:
+    ensure_utc(spark)
+    root, checkpoint = _stream_root(spark, "stream_balances")
+    streaming_balances.maintain_balances(
+        streaming_arrivals.landed_stream(spark, source_dir, "invoice_arrivals"),
+        _raw(spark, source_dir, "raw_invoices"),
+        root,
+        checkpoint,
+    )
+    return root
+
+
+def stream_daily_balances_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return streaming_balances.current_balances(spark, _stream_balances(spark, source_dir))
+
+
+def stream_balance_alerts_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return streaming_balances.latest_alerts(spark, _stream_balances(spark, source_dir))
