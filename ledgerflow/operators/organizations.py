@@ -157,16 +157,25 @@ def dormant_balances(dim: DataFrame, as_of) -> DataFrame:
 
 
 def orphan_invoice_balances(staged: DataFrame, orgs: DataFrame, current: DataFrame) -> DataFrame:
-    """Invoices billed to organizations missing from the organization table."""
-    known = orgs.where(F.col(ORG).isNotNull()).select(ORG)
-    orphans = staged.where(F.col(ORG).isNotNull()).join(known, ORG, "left_anti")
-    per_org = orphans.groupBy(ORG).agg(
-        F.count(F.lit(1)).alias("nb_invoices"),
-        money_sum("amount_usd").alias("total_amount_usd"),
-        F.min("created_at").alias("first_invoice_created_at"),
-        F.max("created_at").alias("last_invoice_created_at"),
+    """Invoices billed to organizations missing from the organization table.
+
+    Invoices are aggregated per organization first (partial aggregation), so
+    the anti join against the organization table sees one row per
+    organization however many invoices it has.
+    """
+    known = orgs.where(F.col(ORG).isNotNull()).select(ORG).distinct()
+    per_org = (
+        staged.where(F.col(ORG).isNotNull())
+        .groupBy(ORG)
+        .agg(
+            F.count(F.lit(1)).alias("nb_invoices"),
+            money_sum("amount_usd").alias("total_amount_usd"),
+            F.min("created_at").alias("first_invoice_created_at"),
+            F.max("created_at").alias("last_invoice_created_at"),
+        )
     )
-    return per_org.join(current.select(ORG, "current_financial_balance_usd"), ORG, "left")
+    orphans = per_org.join(known, ORG, "left_anti")
+    return orphans.join(current.select(ORG, "current_financial_balance_usd"), ORG, "left")
 
 
 def latest_organization_versions(staged_with_load: DataFrame) -> DataFrame:

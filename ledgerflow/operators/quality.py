@@ -135,12 +135,17 @@ def check_positive(df: DataFrame, model: str, columns: Iterable[str], id_column:
 def check_relationships(child: DataFrame, column: str, parent: DataFrame, field: str) -> DataFrame:
     """Child rows whose non-NULL key equals no non-NULL parent key.
 
-    The parent keys are deduplicated with partial aggregation first, so the
-    anti join probes at most one row per key; adaptive execution broadcasts
-    that side at run time when it is below the broadcast threshold.
+    Keys are compared first as distinct values on both sides (partial
+    aggregation before each shuffle), so an organization that carries a large
+    share of the invoices is one row in the anti join, not millions.  The
+    child rows are then matched to the small set of missing keys with a semi
+    join that adaptive execution broadcasts when it is below the broadcast
+    threshold.
     """
-    keys = parent.where(F.col(field).isNotNull()).select(F.col(field).alias("_k")).distinct()
-    return child.where(F.col(column).isNotNull()).join(keys, F.col(column) == F.col("_k"), "left_anti")
+    parent_keys = parent.where(F.col(field).isNotNull()).select(F.col(field).alias("_k")).distinct()
+    child_keys = child.where(F.col(column).isNotNull()).select(F.col(column).alias("_k")).distinct()
+    missing = child_keys.join(parent_keys, "_k", "left_anti")
+    return child.join(missing, child[column] == missing["_k"], "left_semi")
 
 
 # ------------------------------------------------------------- business rules
