@@ -46,22 +46,24 @@ def table_path(root: str, name: str) -> str:
 
 
 def store_balances(balances: DataFrame, root: str) -> DataFrame:
-    """Replace the stored daily fact (partitioned by day) and return it read back."""
+    """Replace the stored daily fact (partitioned by day); return it read back and queryable by name."""
     path = table_path(root, BALANCES)
     write_by_day(balances, path, within=bal.ORG)
-    return read_stored(balances.sparkSession, path, balances.schema)
+    return publish_view(read_stored(balances.sparkSession, path, balances.schema), BALANCES)
 
 
 def store_dimension(dim: DataFrame, root: str) -> DataFrame:
+    """Replace the stored dimension (clustered by organization); return it read back and queryable by name."""
     path = table_path(root, DIMENSION)
     write_clustered(dim, path, org.ORG)
-    return read_stored(dim.sparkSession, path, dim.schema)
+    return publish_view(read_stored(dim.sparkSession, path, dim.schema), DIMENSION)
 
 
 def store_alerts(alerts: DataFrame, root: str) -> DataFrame:
+    """Replace the stored alerts; return them read back and queryable by name."""
     path = table_path(root, ALERTS)
     write_table(alerts, path)
-    return read_stored(alerts.sparkSession, path, alerts.schema)
+    return publish_view(read_stored(alerts.sparkSession, path, alerts.schema), ALERTS)
 
 
 def stage_sources(raw_invoices: DataFrame, raw_organizations: DataFrame) -> tuple[DataFrame, DataFrame]:
