@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerflow.operators.staging import STAGED_INVOICES_SQL
+
 TOP, MISSING, CYCLE, OPEN = "top", "missing", "cycle", "open"
 
 
@@ -117,3 +119,48 @@ def invoice_family_totals(roots: DataFrame, staged: DataFrame) -> DataFrame:
             F.max("depth").cast("int").alias("max_depth"),
         )
     )
+
+
+# ------------------------------------------------------------ reference SQL
+# DuckDB statements over the view raw_invoices: a recursive walk that stops
+# before revisiting a node, then classifies how each walk ended.
+
+INVOICE_ROOT_PARENT_SQL = f"""
+with recursive nodes as (
+  select invoice_id, min(case when parent_invoice_id <> invoice_id then parent_invoice_id end) as parent
+  from ({STAGED_INVOICES_SQL}) s
+  where invoice_id is not null
+  group by invoice_id
+),
+walk(start, cur, depth, path) as (
+  select invoice_id, invoice_id, 0, [invoice_id] from nodes
+  union all
+  select w.start, n.parent, w.depth + 1, list_append(w.path, n.parent)
+  from walk w
+  join nodes n on n.invoice_id = w.cur
+  join nodes p on p.invoice_id = n.parent
+  where not list_contains(w.path, n.parent)
+),
+ends as (select start, arg_max(cur, depth) as cur, max(depth) as depth from walk group by start),
+classified as (
+  select e.start, e.cur, e.depth,
+         case when n.parent is null then 'top' when p.invoice_id is null then 'missing' else 'cycle' end as ends_in
+  from ends e join nodes n on n.invoice_id = e.cur left join nodes p on p.invoice_id = n.parent
+)
+select start as invoice_id,
+       case when ends_in <> 'cycle' then cur end as root_invoice_id,
+       cast(case when ends_in <> 'cycle' then depth end as integer) as depth,
+       ends_in
+from classified
+"""
+
+INVOICE_FAMILY_TOTALS_SQL = f"""
+with roots as ({INVOICE_ROOT_PARENT_SQL}),
+rows_ as (select invoice_id, amount_usd from ({STAGED_INVOICES_SQL}) s where invoice_id is not null)
+select r.root_invoice_id, count(distinct r.invoice_id) as n_invoices, count(*) as n_rows,
+       cast(sum(cast(x.amount_usd as decimal(28,2))) as double) as total_amount_usd,
+       max(r.depth) as max_depth
+from roots r join rows_ x on x.invoice_id = r.invoice_id
+where r.root_invoice_id is not null
+group by r.root_invoice_id
+"""
