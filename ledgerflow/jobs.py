@@ -31,6 +31,7 @@ from ledgerflow.operators.staging import (
 )
 from ledgerflow.session import ensure_utc, new_run_dir
 from ledgerflow.sources import scan_source
+from ledgerflow.sources.tables import RAW_INVOICE_COLUMNS
 from ledgerflow.sources.storage import (
     export_csv,
     publish_view,
@@ -254,11 +255,12 @@ def publish_models_job(spark: SparkSession, source_dir: str, as_of: str = NIGHTL
 
 
 def upsert_raw_invoices_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return incremental.merge_raw_invoices(
+    merged = incremental.merge_raw_invoices(
         _raw(spark, source_dir, "raw_invoices"),
         _raw(spark, source_dir, "invoice_arrivals"),
         new_run_dir(spark, "warehouse"),
     )
+    return merged.select(*RAW_INVOICE_COLUMNS)
 
 
 def _merged_staged(spark: SparkSession, source_dir: str, root: str) -> DataFrame:

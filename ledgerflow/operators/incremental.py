@@ -107,6 +107,9 @@ def restated_balances(staged: DataFrame, target: DataFrame, cutoff: dt.date) ->
     seed plus new days; drop the seeds.
     """
     selected = staged.where(F.to_date("created_at") >= F.lit(cutoff))
+    if "created_month" in staged.columns:
+        # Stored raw invoices are partitioned by creation month: skip whole months before the cutoff.
+        selected = selected.where(F.col("created_month") >= F.trunc(F.lit(cutoff), "month"))
     daily = _daily_sums(selected).withColumn("_seed", F.lit(False))
     affected = daily.select(ORG).distinct()
     before = target.where(F.col(DAY) < F.lit(cutoff))

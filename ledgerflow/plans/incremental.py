@@ -22,22 +22,25 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
 from ledgerflow.operators import balances as bal
 from ledgerflow.operators import incremental as inc
+from ledgerflow.functions.parsing import parse_timestamp
 from ledgerflow.operators.staging import stage_invoices
 from ledgerflow.plans.build import BALANCES, build_downstream, stage_sources, table_path
 from ledgerflow.sources.storage import read_stored, table_exists, write_by_day, write_table
+from ledgerflow.sources.tables import RAW_INVOICE_COLUMNS, raw_invoice_schema
 
 STATE = "_refresh_state"
 STATE_SCHEMA = "as_of timestamp, cutoff_day date, status string"
 MERGED_INVOICES = "raw_invoices"
+CREATED_MONTH = "created_month"
 
 
 def balance_schema(spark: SparkSession):
     """Schema of the daily fact, taken from its definition over an empty input."""
-    from ledgerflow.sources.tables import raw_invoice_schema
-
     empty = spark.createDataFrame([], raw_invoice_schema())
     return bal.daily_balances(stage_invoices(empty)).schema
 
@@ -105,12 +108,58 @@ def refresh_balances(
     return stored_balances(spark, root)
 
 
+def with_created_month(raw: DataFrame) -> DataFrame:
+    """Add ``created_month``: first day of the UTC month of the parsed ``created_at`` (NULL when unparsed)."""
+    return raw.withColumn(CREATED_MONTH, F.trunc(F.to_date(parse_timestamp("created_at")), "month"))
+
+
+def _write_by_month(df: DataFrame, path: str, touched_only: bool) -> None:
+    spark = df.sparkSession
+    prior = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic" if touched_only else "static")
+    try:
+        df.repartitionByRange(CREATED_MONTH, "invoice_id").write.mode("overwrite").partitionBy(CREATED_MONTH).parquet(path)
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", prior)
+
+
+def stored_raw_invoices(spark: SparkSession, root: str) -> DataFrame | None:
+    """The merged raw invoice table under ``root`` with its ``created_month`` partition column, or ``None``."""
+    path = table_path(root, MERGED_INVOICES)
+    if not table_exists(spark, path):
+        return None
+    schema = StructType(raw_invoice_schema().fields + [StructField(CREATED_MONTH, DateType())])
+    return spark.read.schema(schema).option("basePath", path).parquet(path)
+
+
 def merge_raw_invoices(raw_invoices: DataFrame, arrivals: DataFrame, root: str) -> DataFrame:
-    """Merge arrivals into the raw invoices and store the merged table under ``root``; returns it read back."""
-    merged = inc.upsert_raw_invoices(raw_invoices, arrivals)
+    """Merge arrivals into the raw invoice table stored under ``root``; returns the merged table read back.
+
+    The table is partitioned by creation month.  The first run stores the
+    merge of ``raw_invoices`` and ``arrivals``.  Later runs merge into the
+    stored table and rewrite only the touched months: those of the arriving
+    rows and those holding an earlier version of an arriving invoice id
+    (found by a semi join that reads only the id and month columns).  Every
+    version of an arriving id is therefore inside the rewritten months, and
+    rows of other ids in those months are carried over unchanged.
+    """
+    spark = raw_invoices.sparkSession
     path = table_path(root, MERGED_INVOICES)
-    write_table(merged, path)
-    return read_stored(merged.sparkSession, path, merged.schema)
+    stored = stored_raw_invoices(spark, root)
+    if stored is None:
+        _write_by_month(with_created_month(inc.upsert_raw_invoices(raw_invoices, arrivals)), path, touched_only=False)
+    else:
+        arriving = with_created_month(arrivals.select(*RAW_INVOICE_COLUMNS))
+        ids = arriving.select("invoice_id").distinct()
+        months = (
+            arriving.select(CREATED_MONTH)
+            .unionByName(stored.join(ids, "invoice_id", "left_semi").select(CREATED_MONTH))
+            .distinct()
+        )
+        kept = stored.join(months, stored[CREATED_MONTH].eqNullSafe(months[CREATED_MONTH]), "left_semi")
+        merged = inc.upsert_raw_invoices(kept.select(*RAW_INVOICE_COLUMNS), arriving.select(*RAW_INVOICE_COLUMNS))
+        _write_by_month(with_created_month(merged).checkpoint(eager=True), path, touched_only=True)
+    return stored_raw_invoices(spark, root)
 
 
 def incremental_build(
@@ -123,8 +172,8 @@ def incremental_build(
 ) -> dict[str, DataFrame]:
     """Merge arrivals, refresh the stored balances from the cutoff on, then rebuild dimension and alerts."""
     merged = merge_raw_invoices(raw_invoices, arrivals, root)
-    invoices, orgs = stage_sources(merged, raw_organizations)
-    balances = refresh_balances(invoices, root, as_of, lookback_hours)
+    invoices, orgs = stage_sources(merged.select(*RAW_INVOICE_COLUMNS), raw_organizations)
+    balances = refresh_balances(stage_invoices(merged, keep=(CREATED_MONTH,)), root, as_of, lookback_hours)
     models = {BALANCES: balances}
     models.update(build_downstream(invoices, orgs, balances, root, as_of))
     return models

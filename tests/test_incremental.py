@@ -74,3 +74,17 @@ def test_empty_target_builds_in_full(spark, scratch):
     staged = stage_invoices(raw_invoices(spark, BASE))
     got = incremental.refresh_balances(staged, scratch, "2024-07-03 00:00:00")
     assert inc.compare_balances(got, bal.daily_balances(staged)).count() == 0
+
+
+def test_stored_merge_rewrites_only_touched_months(spark, scratch):
+    from ledgerflow.plans.incremental import merge_raw_invoices
+    from ledgerflow.sources.tables import RAW_INVOICE_COLUMNS
+
+    base = raw_invoices(spark, BASE + [_inv("9", "4", "open", "3", "2024-02-10 10:00:00", OLD)])
+    first, second = raw_invoices(spark, ARRIVALS[:1]), raw_invoices(spark, ARRIVALS[1:])
+    merge_raw_invoices(base, first, scratch)
+    got = merge_raw_invoices(base, second, scratch).select(*RAW_INVOICE_COLUMNS)
+    want = inc.upsert_raw_invoices(base, first.unionByName(second))
+    assert sorted(got.collect()) == sorted(want.collect())
+    again = merge_raw_invoices(base, second, scratch).select(*RAW_INVOICE_COLUMNS)
+    assert sorted(again.collect()) == sorted(want.collect())
