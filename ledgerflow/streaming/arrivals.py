@@ -21,8 +21,8 @@ from ledgerflow.operators.staging import STAGED_INVOICES_SQL, stage_invoices
 from ledgerflow.sources.storage import table_exists
 from ledgerflow.sources.tables import RAW_INVOICE_COLUMNS, raw_invoice_schema
 
-# How long after a load hour rows of that hour may still land; bounds the
-# state kept for de-duplication and hourly counts.
+# How long after its load time a copy of a row may still land; bounds the
+# state kept to drop copies.
 LOAD_DELAY = "1 hour"
 LATE_SECONDS = 48 * 3600
 
@@ -108,44 +108,46 @@ def quarantine_arrivals(arrivals: DataFrame, clean_path: str, quarantine_path: s
 # ----------------------------------------------------------- hourly counts
 
 
-def hourly_counts_stream(arrivals: DataFrame) -> DataFrame:
-    """Per load hour and invoice id: rows, unparsed creation times and late rows (streaming aggregation)."""
+def hourly_partials(rows: DataFrame) -> DataFrame:
+    """Per load hour and invoice id: rows, unparsed creation times and late rows of one micro-batch."""
     created = parse_timestamp("created_at")
     lag = F.col("loaded_at").cast("double") - created.cast("double")
-    return (
-        arrivals.withWatermark("loaded_at", LOAD_DELAY)
-        .groupBy(F.window("loaded_at", "1 hour").alias("w"), "invoice_id")
-        .agg(
-            F.count(F.lit(1)).alias("n_rows"),
-            F.count_if(created.isNull()).alias("n_unparsed"),
-            F.count_if(lag > LATE_SECONDS).alias("n_late"),
-        )
-        .select(F.col("w.start").alias("window_start"), "invoice_id", "n_rows", "n_unparsed", "n_late")
+    return rows.groupBy(F.date_trunc("hour", "loaded_at").alias("window_start"), "invoice_id").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count_if(created.isNull()).alias("n_unparsed"),
+        F.count_if(lag > LATE_SECONDS).alias("n_late"),
     )
 
 
 def track_hourly_counts(arrivals: DataFrame, path: str, checkpoint: str):
-    """Maintain per-(hour, invoice id) counts; each batch writes the groups it updated."""
-    updates = hourly_counts_stream(arrivals)
-
-    def save(df: DataFrame, batch_id: int) -> None:
-        write_batch(df.withColumn("version", F.lit(batch_id).cast("bigint")), path, batch_id)
+    """Store each micro-batch's partial counts per (load hour, invoice id) under its batch id.
 
-    return run_available(updates.writeStream.outputMode("update").foreachBatch(save), checkpoint)
+    No streaming state is kept and no row is dropped for arriving late: a
+    load hour may be completed by any later batch, and the monitor adds the
+    partials up when it is read.
+    """
+    return run_available(
+        arrivals.writeStream.foreachBatch(lambda df, batch_id: write_batch(hourly_partials(df), path, batch_id)),
+        checkpoint,
+    )
 
 
 def hourly_arrival_counts(spark: SparkSession, path: str) -> DataFrame:
-    """Hourly monitor from the tracked counts: the newest version of each group, summed per hour."""
-    schema = "window_start timestamp, invoice_id string, n_rows bigint, n_unparsed bigint, n_late bigint, version bigint"
-    groups = read_batches(spark, path, StructType.fromDDL(schema))
-    latest = groups.groupBy("window_start", "invoice_id").agg(
-        F.max_by(F.struct("n_rows", "n_unparsed", "n_late"), "version").alias("g")
+    """Hourly load monitor from the stored partials: one row per load hour with rows.
+
+    Partials are first summed per (hour, invoice id), so each id counts once
+    per hour however many batches carried it.
+    """
+    schema = "window_start timestamp, invoice_id string, n_rows bigint, n_unparsed bigint, n_late bigint"
+    partials = read_batches(spark, path, StructType.fromDDL(schema))
+    per_id = partials.groupBy("window_start", "invoice_id").agg(
+        F.sum("n_rows").alias("n_rows"), F.sum("n_unparsed").alias("n_unparsed"), F.sum("n_late").alias("n_late")
     )
-    return latest.groupBy("window_start").agg(
-        F.sum("g.n_rows").cast("bigint").alias("nb_rows"),
+    return per_id.groupBy("window_start").agg(
+        F.sum("n_rows").cast("bigint").alias("nb_rows"),
         F.count("invoice_id").alias("nb_distinct_invoice_ids"),
-        F.sum("g.n_unparsed").cast("bigint").alias("nb_unparsed_created"),
-        F.sum("g.n_late").cast("bigint").alias("nb_late"),
+        F.sum("n_unparsed").cast("bigint").alias("nb_unparsed_created"),
+        F.sum("n_late").cast("bigint").alias("nb_late"),
     )
 
 

@@ -85,3 +85,12 @@ def test_quarantine_routes_every_row_once(spark, scratch):
     n_clean = spark.read.parquet(clean).count()
     n_bad = spark.read.parquet(bad).count()
     assert n_clean + n_bad == sum(len(r) for r in LANDINGS)
+
+
+def test_hourly_counts_independent_of_batches(spark, scratch):
+    landing = os.path.join(scratch, "landing")
+    _land(spark, landing)
+    path, ck = os.path.join(scratch, "counts"), os.path.join(scratch, "ck")
+    sa.track_hourly_counts(_stream(spark, landing), path, ck)
+    got = {r.window_start.hour: (r.nb_rows, r.nb_distinct_invoice_ids, r.nb_late) for r in sa.hourly_arrival_counts(spark, path).collect()}
+    assert got == {1: (3, 2, 1), 2: (1, 1, 0), 3: (2, 2, 2)}
