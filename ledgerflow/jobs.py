@@ -430,15 +430,9 @@ def quality_report_job(spark: SparkSession, source_dir: str, as_of: str = NIGHTL
 
 def store_check_failures_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store each business rule's failing rows in its own table; one row per rule with the stored count."""
-    root = new_run_dir(spark, "check_failures")
-    inputs = {q.STG_INVOICES: staged_invoices(spark, source_dir), q.STG_ORGANIZATIONS: staged_organizations(spark, source_dir)}
-    counts = []
-    for name, (model, check, _) in q.BUSINESS_RULES.items():
-        failures = check(inputs[model])
-        path = f"{root}/{name}"
-        write_table(failures, path)
-        counts.append((name, read_stored(spark, path, failures.schema).count()))
-    return spark.createDataFrame(counts, "check_name string, stored_rows bigint")
+    return build.store_rule_failures(
+        staged_invoices(spark, source_dir), staged_organizations(spark, source_dir), new_run_dir(spark, "check_failures")
+    )
 
 
 def quarantine_invalid_invoices_job(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -116,6 +116,23 @@ def publish_models(raw_invoices: DataFrame, raw_organizations: DataFrame, root:
     return spark.createDataFrame(counts, "model string, materialized string, row_count bigint")
 
 
+def store_rule_failures(invoices: DataFrame, orgs: DataFrame, root: str) -> DataFrame:
+    """Store each business rule's failing rows as its own table under ``root``, replacing the previous set.
+
+    A passing rule stores an empty table with the rule's columns.  Returns
+    ``(check_name, stored_rows)``, counted from the stored tables.
+    """
+    spark = invoices.sparkSession
+    inputs = {q.STG_INVOICES: invoices, q.STG_ORGANIZATIONS: orgs}
+    counts = []
+    for name, (model, check, _) in q.BUSINESS_RULES.items():
+        failures = check(inputs[model])
+        path = table_path(root, name)
+        write_table(failures, path)
+        counts.append((name, read_stored(spark, path, failures.schema).count()))
+    return spark.createDataFrame(counts, "check_name string, stored_rows bigint")
+
+
 def _report_frame(spark: SparkSession, rows: list) -> DataFrame:
     schema = "check_name string, model string, column_name string, severity string, failures bigint, outcome string"
     return spark.createDataFrame([tuple(r) for r in rows], schema)

@@ -33,7 +33,12 @@ def ingest_raw_csv(
         .csv(path)
     )
     by_lower = {c.lower(): c for c in raw.columns}
-    stamp = F.current_timestamp() if loaded_at is None else F.lit(loaded_at).cast("timestamp")
+    if loaded_at is None:
+        stamp = F.current_timestamp()
+    elif hasattr(loaded_at, "_jc"):
+        stamp = loaded_at.cast("timestamp")
+    else:
+        stamp = F.lit(loaded_at).cast("timestamp")
     cols = []
     for name in columns:
         src = by_lower.get(name.lower())

@@ -66,3 +66,24 @@ def test_export_new_alerts_records_and_skips(spark, scratch):
     again = al.export_new_alerts(_alerts(spark).where("organization_id is not null"), ledger,
                                  os.path.join(scratch, "csv2"), "2024-07-01 06:00:00")
     assert again.count() == 0 and not os.path.exists(os.path.join(scratch, "csv2"))
+
+
+def test_nightly_run_from_csv(spark, scratch):
+    from conftest import raw_invoices, raw_organizations
+
+    from ledgerflow.plans.nightly import nightly_run
+
+    load = "2024-07-01 00:00:00"
+    inv = [dict(invoice_id=str(i), organization_id="1", parent_invoice_id=str(i), transaction_id=str(i), type="1",
+                status="open", payment_method=None, amount=a, currency="EUR", fx_rate="1", created_at=c, loaded_at=load)
+           for i, (a, c) in enumerate([("100", "2024-06-28 10:00:00"), ("300", "2024-06-30 09:00:00")], start=1)]
+    orgs = [dict(organization_id="1", legal_entity_country_code="250", count_total_contracts_active="3",
+                 first_payment_date="2024-01-01", last_payment_date="2024-06-01", created_date="2024-01-01")]
+    inv_csv, org_csv = os.path.join(scratch, "inv_csv"), os.path.join(scratch, "org_csv")
+    raw_invoices(spark, inv).drop("loaded_at").write.option("header", True).csv(inv_csv)
+    raw_organizations(spark, orgs).drop("loaded_at").write.option("header", True).csv(org_csv)
+    export = os.path.join(scratch, "export")
+    report = nightly_run(spark, inv_csv, org_csv, os.path.join(scratch, "wh"), "2024-07-01 06:00:00", export)
+    assert report.count() == 31 and report.where("outcome = 'error'").count() == 0
+    lines = _csv_lines(export)
+    assert lines[1] == "1,2024-06-30,400.0,100.0,3.0"
