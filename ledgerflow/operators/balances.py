@@ -139,40 +139,41 @@ def total_balance_by_day(balances: DataFrame) -> DataFrame:
 
     Instead of expanding organizations by days, each balance row is turned
     into its change to the company totals (new balance minus the
-    organization's previous one, one more organization when its first balance
-    appears).  Changes are summed per day with partial aggregation and then
-    accumulated over the calendar, whose size is bounded by the date range, not
-    by the data.
+    organization's previous one; one more organization when its first
+    non-NULL balance appears).  Changes are summed per day with partial
+    aggregation, accumulated in day order, and each day's totals are carried
+    to the days up to the next day with a change.  The last two steps run
+    over one row per active day, a size bounded by the date range.
     """
-    rows = balances.where(F.col(ORG).isNotNull() & F.col(DAY).isNotNull() & F.col(BALANCE).isNotNull())
-    w = Window.partitionBy(ORG).orderBy(DAY)
+    rows = balances.where(F.col(ORG).isNotNull() & F.col(DAY).isNotNull())
     b = F.col(BALANCE).cast(MONEY_DECIMAL)
-    prev = F.lag(b).over(w)
+    prev = F.lag(b).over(Window.partitionBy(ORG).orderBy(DAY))
     deltas = rows.select(
         DAY,
-        (b - F.coalesce(prev, F.lit(0).cast(MONEY_DECIMAL))).alias("d_total"),
-        F.when(prev.isNull(), 1).otherwise(0).alias("d_count"),
-        ((b > 0).cast("int") - F.coalesce((prev > 0).cast("int"), F.lit(0))).alias("d_positive"),
+        (F.coalesce(b, F.lit(0).cast(MONEY_DECIMAL)) - F.coalesce(prev, F.lit(0).cast(MONEY_DECIMAL))).alias("d_total"),
+        (b.isNotNull().cast("int") - prev.isNotNull().cast("int")).alias("d_count"),
+        (F.coalesce(b > 0, F.lit(False)).cast("int") - F.coalesce(prev > 0, F.lit(False)).cast("int")).alias("d_positive"),
     )
     per_day = deltas.groupBy(DAY).agg(
         F.sum("d_total").alias("d_total"),
         F.sum("d_count").alias("d_count"),
         F.sum("d_positive").alias("d_positive"),
     )
-    calendar = (
-        rows.agg(F.min(DAY).alias("lo"), F.max(DAY).alias("hi"))
-        .where(F.col("lo").isNotNull())
-        .select(F.explode(F.sequence("lo", "hi")).alias(DAY))
+    in_order = Window.orderBy(DAY)
+    running = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    totals = per_day.select(
+        DAY,
+        F.lead(DAY).over(in_order).alias("_next"),
+        F.sum("d_total").over(running).alias("total"),
+        F.sum("d_count").over(running).alias("n"),
+        F.sum("d_positive").over(running).alias("n_pos"),
     )
-    running = Window.orderBy(DAY).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return (
-        calendar.join(per_day, DAY, "left")
-        .select(
-            DAY,
-            F.coalesce(F.sum("d_total").over(running), F.lit(0)).cast("double").alias("total_balance_usd"),
-            F.coalesce(F.sum("d_count").over(running), F.lit(0)).cast("bigint").alias("nb_organizations"),
-            F.coalesce(F.sum("d_positive").over(running), F.lit(0)).cast("bigint").alias("nb_positive"),
-        )
+    last_day = F.coalesce(F.date_sub("_next", 1), F.col(DAY))
+    return totals.select(
+        F.explode(F.sequence(F.col(DAY), last_day)).alias(DAY),
+        F.col("total").cast("double").alias("total_balance_usd"),
+        F.col("n").cast("bigint").alias("nb_organizations"),
+        F.col("n_pos").cast("bigint").alias("nb_positive"),
     )
 
 
