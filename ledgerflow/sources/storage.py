@@ -100,6 +100,13 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath.suffix("/_SUCCESS")) or (fs.exists(hpath) and bool(fs.listStatus(hpath)))
 
 
+def committed_output(spark: SparkSession, path: str) -> bool:
+    """Whether a write to ``path`` finished: its job commit left the ``_SUCCESS`` marker."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/_SUCCESS")
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
 def write_single_value_table(spark: SparkSession, path: str, columns: Sequence[tuple[str, object]], schema: str) -> None:
     """Store one small row (a run's parameters) as a table, replacing it."""
     spark.createDataFrame([tuple(v for _, v in columns)], schema).write.mode("overwrite").parquet(path)

@@ -1,57 +1,82 @@
 """Keeping the daily balance fact and the alerts current as invoice rows stream in.
 
-Each micro-batch of landed rows is handled in ``foreachBatch``:
-
-1. the batch is stored in a delivery log under its batch id (replaced on a
-   replay, so a restart never doubles it);
-2. the organizations it affects are those of every old and new version of
-   the invoice ids it carries;
-3. the current version of each invoice of those organizations (newest
-   delivery wins, as in ``upsert_raw_invoices``) is rebuilt from the base
-   table and the log, restricted by semi joins to those invoices only;
-4. the affected organizations' daily balances are recomputed in full and
-   compared with the stored ones; only the days where some row changed are
-   rewritten (dynamic partition overwrite), whatever their age;
-5. the alerts of the affected organizations are recomputed and a new version
-   of the alert table is stored; readers take the newest version.
-
-Because the newest delivery of an invoice does not depend on how deliveries
-were grouped into batches, the final tables equal a full refresh over the
-base table and every delivery.
+State under ``root``:
+
+- ``raw_invoices``: the merged invoice table (newest delivery of each id),
+  partitioned by creation month;
+- ``_daily_contributions``: per (organization, day) the exact sum of signed
+  contributions, the number of non-NULL contributions and of invoices, and
+  the last batch applied to the row; partitioned by day;
+- ``_deltas``: each batch's signed changes, stored under its batch id;
+- ``daily_balances`` (partitioned by day) and versioned ``balance_alerts``.
+
+Each micro-batch, in ``foreachBatch``:
+
+1. reads the current versions of the batch's invoice ids (a semi join that
+   touches only the id and month columns), computes the new versions with
+   the same merge rule as ``upsert_raw_invoices``, and stores the signed
+   difference per (organization, day) under the batch id;
+2. merges the batch into the invoice table, rewriting touched months only;
+3. adds the deltas to the touched days of the contribution table, skipping
+   rows that already carry this batch id, so a replayed batch is not added
+   twice; rows whose invoice count drops to 0 stay as markers, so a day
+   partition never has to be emptied;
+4. recomputes the balance series of the affected organizations from their
+   contribution rows (one row per active day, never the raw invoices) and
+   rewrites only the days where a row changed, however old;
+5. stores a new version of the alerts: unaffected organizations' alerts
+   carried over, affected organizations' alerts recomputed.
+
+The cost of a batch grows with the invoices it carries and the active days
+of the organizations they belong to, not with the invoice history.  Because
+the merge rule and the deltas do not depend on how rows were grouped into
+batches, the final tables equal a full refresh over the base table and every
+delivery.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import DateType, DecimalType, IntegerType, LongType, StructField, StructType
 
+from ledgerflow.functions import balance_contribution, surrogate_key
+from ledgerflow.functions.money import MONEY_DECIMAL
 from ledgerflow.operators import alerts as al
 from ledgerflow.operators import balances as bal
 from ledgerflow.operators import duck
 from ledgerflow.operators import incremental as inc
 from ledgerflow.operators.staging import stage_invoices
 from ledgerflow.plans.build import ALERTS, BALANCES, table_path
-from ledgerflow.plans.incremental import balance_schema, stored_balances
-from ledgerflow.sources.storage import read_stored, table_exists, write_by_day
+from ledgerflow.plans.incremental import (
+    balance_schema,
+    merge_raw_invoices,
+    stored_balances,
+    stored_raw_invoices,
+)
+from ledgerflow.sources.storage import committed_output, read_stored, table_exists, write_by_day
 from ledgerflow.sources.tables import RAW_INVOICE_COLUMNS, raw_invoice_schema
 from ledgerflow.streaming.arrivals import batch_folder, run_available
 
-DELIVERIES = "_deliveries"
+CONTRIBUTIONS = "_daily_contributions"
+DELTAS = "_deltas"
 ORG, DAY = bal.ORG, bal.DAY
+SUM_DECIMAL = "decimal(38,2)"
 
+def _schema(*fields: tuple[str, object]) -> StructType:
+    return StructType([StructField(name, kind) for name, kind in fields])
 
-def _log_schema() -> StructType:
-    return StructType(raw_invoice_schema().fields + [StructField("batch_id", IntegerType())])
 
+CONTRIBUTION_SCHEMA = _schema(
+    (ORG, LongType()), (DAY, DateType()), ("c_sum", DecimalType(38, 2)),
+    ("n_nonnull", LongType()), ("n_rows", LongType()), ("last_batch", LongType()),
+)
+DELTA_SCHEMA = _schema(
+    (ORG, LongType()), (DAY, DateType()), ("d_sum", DecimalType(38, 2)), ("d_nonnull", LongType()), ("d_rows", LongType()),
+)
 
-def deliveries_until(spark: SparkSession, root: str, batch_id: int) -> DataFrame:
-    """Raw rows of every logged batch up to and including ``batch_id`` (partition pruned)."""
-    path = table_path(root, DELIVERIES)
-    if not table_exists(spark, path):
-        return spark.createDataFrame([], raw_invoice_schema())
-    log = spark.read.schema(_log_schema()).option("basePath", path).parquet(path)
-    return log.where(F.col("batch_id") <= batch_id).select(*RAW_INVOICE_COLUMNS)
+
+# ------------------------------------------------------------------ storage
 
 
 def alerts_schema(spark: SparkSession) -> StructType:
@@ -75,22 +100,124 @@ def store_alert_version(alerts: DataFrame, root: str, version: int) -> None:
     alerts.write.mode("overwrite").parquet(f"{table_path(root, ALERTS)}/version={version}")
 
 
+def stored_contributions(spark: SparkSession, root: str) -> DataFrame:
+    return read_stored(spark, table_path(root, CONTRIBUTIONS), CONTRIBUTION_SCHEMA)
+
+
+def current_balances(spark: SparkSession, root: str) -> DataFrame:
+    return read_stored(spark, table_path(root, BALANCES), balance_schema(spark))
+
+
+# ---------------------------------------------------------- contributions
+
+
+def _signed_parts(raw: DataFrame, sign: int) -> DataFrame:
+    staged = stage_invoices(raw)
+    c = balance_contribution("status", "amount_usd").cast(MONEY_DECIMAL)
+    return staged.select(
+        ORG,
+        F.to_date("created_at").alias(DAY),
+        (F.coalesce(c, F.lit(0).cast(MONEY_DECIMAL)) * F.lit(sign)).alias("s"),
+        (c.isNotNull().cast("bigint") * F.lit(sign)).alias("nn"),
+        F.lit(sign).cast("bigint").alias("r"),
+    )
+
+
+def day_sums(parts: DataFrame) -> DataFrame:
+    """Per (organization, day): summed contribution, non-NULL count and invoice count (partial aggregation)."""
+    return parts.groupBy(ORG, DAY).agg(
+        F.sum("s").cast(SUM_DECIMAL).alias("d_sum"),
+        F.sum("nn").cast("bigint").alias("d_nonnull"),
+        F.sum("r").cast("bigint").alias("d_rows"),
+    )
+
+
+def balances_from_contributions(contributions: DataFrame) -> DataFrame:
+    """The daily balance rows of the given contribution rows (markers with no invoice dropped)."""
+    live = contributions.where(F.col("n_rows") > 0)
+    daily = live.select(
+        ORG, DAY, F.when(F.col("n_nonnull") > 0, F.col("c_sum")).alias("c")
+    )
+    return bal.running_balances(daily).select(
+        surrogate_key(ORG, DAY).alias("surrogate_key"),
+        ORG,
+        DAY,
+        F.col("c").cast("double").alias(bal.CONTRIBUTION),
+        bal.BALANCE,
+    )
+
+
+# ------------------------------------------------------------- initialize
+
+
 def initialize(base_raw: DataFrame, root: str) -> None:
-    """Store balances and alerts of the base table when the folder holds none yet.
+    """Build the merged invoices, contributions, balances and alerts of the base table if absent.
 
-    The base table itself may hold several rows of one invoice id (repeated
-    rows or several deliveries); the organizations of such ids are restated
-    once, before any batch, so that the stored balances count each invoice's
-    newest delivery once, as the merged raw table does.
+    Each step runs only when its table is missing, so a stopped start-up
+    resumes where it stopped.
     """
     spark = base_raw.sparkSession
+    if stored_raw_invoices(spark, root) is None:
+        merge_raw_invoices(base_raw, spark.createDataFrame([], raw_invoice_schema()), root)
+    if not table_exists(spark, table_path(root, CONTRIBUTIONS)):
+        merged = stored_raw_invoices(spark, root).select(*RAW_INVOICE_COLUMNS)
+        sums = day_sums(_signed_parts(merged, 1)).select(
+            ORG, DAY, F.col("d_sum").alias("c_sum"), F.col("d_nonnull").alias("n_nonnull"),
+            F.col("d_rows").alias("n_rows"), F.lit(-1).cast("bigint").alias("last_batch"),
+        )
+        write_by_day(sums, table_path(root, CONTRIBUTIONS), within=ORG)
     if stored_balances(spark, root) is None:
-        write_by_day(bal.daily_balances(stage_invoices(base_raw)), table_path(root, BALANCES), within=ORG)
+        write_by_day(balances_from_contributions(stored_contributions(spark, root)), table_path(root, BALANCES), within=ORG)
     if not table_exists(spark, table_path(root, ALERTS)):
-        redelivered = base_raw.groupBy("invoice_id").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
-        restate_balances(redelivered.select("invoice_id"), -1, base_raw, root)
-        balances = stored_balances(spark, root)
-        store_alert_version(al.balance_alerts(bal.balance_changes(balances)), root, -1)
+        store_alert_version(al.balance_alerts(bal.balance_changes(current_balances(spark, root))), root, -1)
+
+
+# ----------------------------------------------------------------- batches
+
+
+def batch_deltas(batch: DataFrame, batch_id: int, root: str) -> DataFrame:
+    """The batch's signed changes per (organization, day), stored once under its batch id."""
+    spark = batch.sparkSession
+    path = batch_folder(table_path(root, DELTAS), batch_id)
+    if not committed_output(spark, path):
+        arriving = batch.select(*RAW_INVOICE_COLUMNS)
+        ids = arriving.select("invoice_id").distinct()
+        old = stored_raw_invoices(spark, root).join(ids, "invoice_id", "left_semi").select(*RAW_INVOICE_COLUMNS)
+        new = inc.upsert_raw_invoices(old, arriving)
+        deltas = day_sums(_signed_parts(old, -1).unionByName(_signed_parts(new, 1))).where(
+            (F.col("d_sum") != 0) | (F.col("d_nonnull") != 0) | (F.col("d_rows") != 0)
+        )
+        deltas.write.mode("overwrite").parquet(path)
+    return spark.read.schema(DELTA_SCHEMA).parquet(path)
+
+
+def apply_deltas(deltas: DataFrame, batch_id: int, root: str) -> None:
+    """Add the deltas to the touched days of the contribution table, once per batch."""
+    spark = deltas.sparkSession
+    days = [r[0] for r in deltas.select(DAY).distinct().collect()]
+    if not days:
+        return
+    stored = stored_contributions(spark, root)
+    in_days = F.col(DAY).isin([d for d in days if d is not None])
+    if None in days:
+        in_days = in_days | F.col(DAY).isNull()
+    current = stored.where(in_days).withColumn("_k", surrogate_key(ORG, DAY))
+    d = deltas.withColumn("_k", surrogate_key(ORG, DAY)).select(
+        "_k", F.col(ORG).alias("_org"), F.col(DAY).alias("_day"), "d_sum", "d_nonnull", "d_rows"
+    )
+    j = current.join(d, "_k", "full_outer")
+    fresh = F.col("last_batch").isNull() | (F.col("last_batch") < batch_id)
+    apply = F.col("d_rows").isNotNull() & fresh
+    zero = F.lit(0).cast(SUM_DECIMAL)
+    updated = j.select(
+        F.coalesce(ORG, "_org").alias(ORG),
+        F.coalesce(DAY, "_day").alias(DAY),
+        F.when(apply, F.coalesce("c_sum", zero) + F.col("d_sum")).otherwise(F.col("c_sum")).cast(SUM_DECIMAL).alias("c_sum"),
+        F.when(apply, F.coalesce("n_nonnull", F.lit(0)) + F.col("d_nonnull")).otherwise(F.col("n_nonnull")).alias("n_nonnull"),
+        F.when(apply, F.coalesce("n_rows", F.lit(0)) + F.col("d_rows")).otherwise(F.col("n_rows")).alias("n_rows"),
+        F.when(apply, F.lit(batch_id)).otherwise(F.col("last_batch")).cast("bigint").alias("last_batch"),
+    )
+    write_by_day(updated.checkpoint(eager=True), table_path(root, CONTRIBUTIONS), within=ORG, touched_only=True)
 
 
 def _null_safe_semi(df: DataFrame, keys: DataFrame, col: str) -> DataFrame:
@@ -98,45 +225,33 @@ def _null_safe_semi(df: DataFrame, keys: DataFrame, col: str) -> DataFrame:
     return df.join(k, df[col].eqNullSafe(k["_k"]), "left_semi")
 
 
-def restate_balances(ids: DataFrame, batch_id: int, base_raw: DataFrame, root: str) -> tuple[DataFrame, DataFrame]:
-    """Recompute the organizations touched by ``ids`` and rewrite their changed days.
+def _null_safe_anti(df: DataFrame, keys: DataFrame, col: str) -> DataFrame:
+    k = keys.select(F.col(col).alias("_k"))
+    return df.join(k, df[col].eqNullSafe(k["_k"]), "left_anti")
 
-    Returns the affected organizations and their fresh balances.
-    """
-    spark = base_raw.sparkSession
-    log = deliveries_until(spark, root, batch_id)
-    touched_versions = base_raw.join(ids, "invoice_id", "left_semi").unionByName(log.join(ids, "invoice_id", "left_semi"))
-    orgs = stage_invoices(touched_versions).select(ORG).distinct().checkpoint(eager=True)
-
-    # Every invoice that has, or had, a version billed to an affected organization.
-    def ids_billed_to_affected(raw: DataFrame) -> DataFrame:
-        staged = stage_invoices(raw.withColumn("_id", F.col("invoice_id")), keep=("_id",))
-        return _null_safe_semi(staged, orgs, ORG).select(F.col("_id").alias("invoice_id"))
-
-    candidates = ids_billed_to_affected(base_raw).unionByName(ids_billed_to_affected(log)).distinct()
-    current = inc.upsert_raw_invoices(
-        base_raw.join(candidates, "invoice_id", "left_semi"), log.join(candidates, "invoice_id", "left_semi")
-    )
-    fresh = bal.daily_balances(_null_safe_semi(stage_invoices(current), orgs, ORG)).checkpoint(eager=True)
 
+def restate_organizations(orgs: DataFrame, root: str) -> DataFrame:
+    """Recompute the affected organizations' balances and rewrite the days where a row changed."""
+    spark = orgs.sparkSession
+    fresh = balances_from_contributions(_null_safe_semi(stored_contributions(spark, root), orgs, ORG)).checkpoint(eager=True)
     stored = stored_balances(spark, root)
-    old = _null_safe_semi(stored, orgs, ORG)
-    changed_days = inc.compare_balances(old, fresh).select(DAY).distinct()
-    others = stored.join(orgs.select(F.col(ORG).alias("_k")), stored[ORG].eqNullSafe(F.col("_k")), "left_anti")
-    rewrite = _null_safe_semi(others, changed_days, DAY).unionByName(_null_safe_semi(fresh, changed_days, DAY))
+    changed_days = inc.compare_balances(_null_safe_semi(stored, orgs, ORG), fresh).select(DAY).distinct()
+    rewrite = _null_safe_semi(_null_safe_anti(stored, orgs, ORG), changed_days, DAY).unionByName(
+        _null_safe_semi(fresh, changed_days, DAY)
+    )
     write_by_day(rewrite.checkpoint(eager=True), table_path(root, BALANCES), within=ORG, touched_only=True)
-    return orgs, fresh
+    return fresh
 
 
-def apply_batch(batch: DataFrame, batch_id: int, base_raw: DataFrame, root: str) -> None:
-    """Fold one micro-batch of landed rows into the stored balances and alerts."""
+def apply_batch(batch: DataFrame, batch_id: int, root: str) -> None:
+    """Fold one micro-batch of landed rows into the stored invoices, balances and alerts."""
     spark = batch.sparkSession
-    batch.select(*RAW_INVOICE_COLUMNS).write.mode("overwrite").parquet(
-        batch_folder(table_path(root, DELIVERIES), batch_id)
-    )
-    orgs, fresh = restate_balances(batch.select("invoice_id").distinct(), batch_id, base_raw, root)
-    alerts = latest_alerts(spark, root)
-    kept = alerts.join(orgs.select(F.col(ORG).alias("_k")), alerts[ORG].eqNullSafe(F.col("_k")), "left_anti")
+    deltas = batch_deltas(batch, batch_id, root)
+    merge_raw_invoices(batch, batch.select(*RAW_INVOICE_COLUMNS), root)
+    apply_deltas(deltas, batch_id, root)
+    orgs = deltas.select(ORG).distinct().checkpoint(eager=True)
+    fresh = restate_organizations(orgs, root)
+    kept = _null_safe_anti(latest_alerts(spark, root), orgs, ORG)
     new_alerts = al.balance_alerts(bal.balance_changes(fresh))
     store_alert_version(kept.unionByName(new_alerts).checkpoint(eager=True), root, batch_id)
 
@@ -144,14 +259,10 @@ def apply_batch(batch: DataFrame, batch_id: int, base_raw: DataFrame, root: str)
 def maintain_balances(arrivals: DataFrame, base_raw: DataFrame, root: str, checkpoint: str):
     """Run the stream of landed rows through ``apply_batch`` until everything landed is processed."""
     initialize(base_raw, root)
-    writer = arrivals.writeStream.foreachBatch(lambda df, batch_id: apply_batch(df, batch_id, base_raw, root))
+    writer = arrivals.writeStream.foreachBatch(lambda df, batch_id: apply_batch(df, batch_id, root))
     return run_available(writer, checkpoint)
 
 
-def current_balances(spark: SparkSession, root: str) -> DataFrame:
-    return read_stored(spark, table_path(root, BALANCES), balance_schema(spark))
-
-
 # Reference SQL (DuckDB): after the whole stream, balances and alerts equal a
 # full refresh over the base table merged with every delivery.
 STREAM_DAILY_BALANCES_SQL = inc.FULL_REFRESH_BALANCES_SQL

@@ -94,3 +94,17 @@ def test_hourly_counts_independent_of_batches(spark, scratch):
     sa.track_hourly_counts(_stream(spark, landing), path, ck)
     got = {r.window_start.hour: (r.nb_rows, r.nb_distinct_invoice_ids, r.nb_late) for r in sa.hourly_arrival_counts(spark, path).collect()}
     assert got == {1: (3, 2, 1), 2: (1, 1, 0), 3: (2, 2, 2)}
+
+
+def test_replayed_batch_is_not_counted_twice(spark, scratch):
+    base = raw_invoices(spark, BASE)
+    root = os.path.join(scratch, "wh")
+    sb.initialize(base, root)
+    batch = raw_invoices(spark, LANDINGS[2])
+    # The first attempt stops after its deltas were stored, merged and applied, before the balances were written.
+    deltas = sb.batch_deltas(batch, 0, root)
+    sb.merge_raw_invoices(batch, batch, root)
+    sb.apply_deltas(deltas, 0, root)
+    sb.apply_batch(batch, 0, root)
+    full = bal.daily_balances(stage_invoices(inc.upsert_raw_invoices(base, batch)))
+    assert inc.compare_balances(sb.current_balances(spark, root), full).count() == 0
