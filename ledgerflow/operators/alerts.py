@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.operators.balances import BALANCE_CHANGES_SQL, CHANGE_COLUMNS, DAY, ORG
+from ledgerflow.session import checkpointed
 
 PCT = "pct_change_financial_balance"
 DEFAULT_THRESHOLD = 0.5
@@ -76,7 +77,7 @@ def export_new_alerts(alerts: DataFrame, ledger_path: str, csv_path: str, as_of)
 
     spark = alerts.sparkSession
     ledger = spark.read.parquet(ledger_path)
-    new = unsent_alerts(alerts, ledger).checkpoint(eager=True)
+    new = checkpointed(unsent_alerts(alerts, ledger))
     if new.isEmpty():
         return new
     export_csv(alerts_newest_first(new), csv_path)

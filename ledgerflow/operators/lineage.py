@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.operators.staging import STAGED_INVOICES_SQL
+from ledgerflow.session import checkpointed
 
 TOP, MISSING, CYCLE, OPEN = "top", "missing", "cycle", "open"
 
@@ -64,7 +65,7 @@ def _step(pointers: DataFrame) -> DataFrame:
 
 def _cut(df: DataFrame) -> DataFrame:
     """Materialize a round in the checkpoint folder and cut its lineage."""
-    return df.checkpoint(eager=True)
+    return checkpointed(df)
 
 
 def invoice_root_parent(staged: DataFrame, max_rounds: int = 64) -> DataFrame:

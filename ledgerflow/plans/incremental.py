@@ -32,6 +32,7 @@ from ledgerflow.operators.staging import stage_invoices
 from ledgerflow.plans.build import BALANCES, build_downstream, stage_sources, table_path
 from ledgerflow.sources.storage import read_stored, table_exists, write_by_day, write_table
 from ledgerflow.sources.tables import RAW_INVOICE_COLUMNS, raw_invoice_schema
+from ledgerflow.session import checkpointed
 
 STATE = "_refresh_state"
 STATE_SCHEMA = "as_of timestamp, cutoff_day date, status string"
@@ -158,7 +159,7 @@ def merge_raw_invoices(raw_invoices: DataFrame, arrivals: DataFrame, root: str)
         )
         kept = stored.join(months, stored[CREATED_MONTH].eqNullSafe(months[CREATED_MONTH]), "left_semi")
         merged = inc.upsert_raw_invoices(kept.select(*RAW_INVOICE_COLUMNS), arriving.select(*RAW_INVOICE_COLUMNS))
-        _write_by_month(with_created_month(merged).checkpoint(eager=True), path, touched_only=True)
+        _write_by_month(checkpointed(with_created_month(merged)), path, touched_only=True)
     return stored_raw_invoices(spark, root)
 
 

@@ -40,3 +40,14 @@ def storage_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the storage root for one run of a job."""
     return f"{storage_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def checkpointed(df):
+    """Materialize ``df`` in the session's checkpoint folder and cut its lineage.
+
+    Used where a job reads and rewrites the same table, and between rounds
+    of iterative jobs, so a lost executor recomputes from the materialized
+    rows instead of from the start.
+    """
+    storage_root(df.sparkSession)
+    return df.checkpoint(eager=True)

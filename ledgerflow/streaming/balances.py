@@ -57,6 +57,7 @@ from ledgerflow.plans.incremental import (
 from ledgerflow.sources.storage import committed_output, read_stored, table_exists, write_by_day
 from ledgerflow.sources.tables import RAW_INVOICE_COLUMNS, raw_invoice_schema
 from ledgerflow.streaming.arrivals import batch_folder, run_available
+from ledgerflow.session import checkpointed
 
 CONTRIBUTIONS = "_daily_contributions"
 DELTAS = "_deltas"
@@ -217,7 +218,7 @@ def apply_deltas(deltas: DataFrame, batch_id: int, root: str) -> None:
         F.when(apply, F.coalesce("n_rows", F.lit(0)) + F.col("d_rows")).otherwise(F.col("n_rows")).alias("n_rows"),
         F.when(apply, F.lit(batch_id)).otherwise(F.col("last_batch")).cast("bigint").alias("last_batch"),
     )
-    write_by_day(updated.checkpoint(eager=True), table_path(root, CONTRIBUTIONS), within=ORG, touched_only=True)
+    write_by_day(checkpointed(updated), table_path(root, CONTRIBUTIONS), within=ORG, touched_only=True)
 
 
 def _null_safe_semi(df: DataFrame, keys: DataFrame, col: str) -> DataFrame:
@@ -233,13 +234,13 @@ def _null_safe_anti(df: DataFrame, keys: DataFrame, col: str) -> DataFrame:
 def restate_organizations(orgs: DataFrame, root: str) -> DataFrame:
     """Recompute the affected organizations' balances and rewrite the days where a row changed."""
     spark = orgs.sparkSession
-    fresh = balances_from_contributions(_null_safe_semi(stored_contributions(spark, root), orgs, ORG)).checkpoint(eager=True)
+    fresh = checkpointed(balances_from_contributions(_null_safe_semi(stored_contributions(spark, root), orgs, ORG)))
     stored = stored_balances(spark, root)
     changed_days = inc.compare_balances(_null_safe_semi(stored, orgs, ORG), fresh).select(DAY).distinct()
     rewrite = _null_safe_semi(_null_safe_anti(stored, orgs, ORG), changed_days, DAY).unionByName(
         _null_safe_semi(fresh, changed_days, DAY)
     )
-    write_by_day(rewrite.checkpoint(eager=True), table_path(root, BALANCES), within=ORG, touched_only=True)
+    write_by_day(checkpointed(rewrite), table_path(root, BALANCES), within=ORG, touched_only=True)
     return fresh
 
 
@@ -249,11 +250,11 @@ def apply_batch(batch: DataFrame, batch_id: int, root: str) -> None:
     deltas = batch_deltas(batch, batch_id, root)
     merge_raw_invoices(batch, batch.select(*RAW_INVOICE_COLUMNS), root)
     apply_deltas(deltas, batch_id, root)
-    orgs = deltas.select(ORG).distinct().checkpoint(eager=True)
+    orgs = checkpointed(deltas.select(ORG).distinct())
     fresh = restate_organizations(orgs, root)
     kept = _null_safe_anti(latest_alerts(spark, root), orgs, ORG)
     new_alerts = al.balance_alerts(bal.balance_changes(fresh))
-    store_alert_version(kept.unionByName(new_alerts).checkpoint(eager=True), root, batch_id)
+    store_alert_version(checkpointed(kept.unionByName(new_alerts)), root, batch_id)
 
 
 def maintain_balances(arrivals: DataFrame, base_raw: DataFrame, root: str, checkpoint: str):
