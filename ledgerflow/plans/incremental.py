@@ -157,12 +157,34 @@ def merge_raw_invoices(raw_invoices: DataFrame, arrivals: DataFrame, root: str)
             .unionByName(stored.join(ids, "invoice_id", "left_semi").select(CREATED_MONTH))
             .distinct()
         )
-        kept = stored.join(months, stored[CREATED_MONTH].eqNullSafe(months[CREATED_MONTH]), "left_semi")
-        merged = inc.upsert_raw_invoices(kept.select(*RAW_INVOICE_COLUMNS), arriving.select(*RAW_INVOICE_COLUMNS))
-        _write_by_month(checkpointed(with_created_month(merged)), path, touched_only=True)
+        in_months = stored[CREATED_MONTH].eqNullSafe(months[CREATED_MONTH])
+        kept = stored.join(months, in_months, "left_semi")
+        merged = checkpointed(
+            with_created_month(
+                inc.upsert_raw_invoices(kept.select(*RAW_INVOICE_COLUMNS), arriving.select(*RAW_INVOICE_COLUMNS))
+            )
+        )
+        if covers(merged, months, CREATED_MONTH):
+            _write_by_month(merged, path, touched_only=True)
+        else:
+            # An invoice moved out of a month that now holds no row; replacing
+            # only the written months would leave its old version behind, so
+            # the whole table is replaced (rare: a restated creation date).
+            rest = stored.join(months, in_months, "left_anti")
+            _write_by_month(checkpointed(rest.unionByName(merged)), path, touched_only=False)
     return stored_raw_invoices(spark, root)
 
 
+def covers(rows: DataFrame, partitions: DataFrame, col: str) -> bool:
+    """Whether every value of ``col`` in ``partitions`` (NULL included) has a row in ``rows``.
+
+    Dynamic partition overwrite replaces only the partitions that receive
+    rows; a touched partition with none left must be cleared another way.
+    """
+    present = rows.select(F.col(col).alias("_p")).distinct()
+    return partitions.join(present, partitions[col].eqNullSafe(present["_p"]), "left_anti").isEmpty()
+
+
 def incremental_build(
     raw_invoices: DataFrame,
     arrivals: DataFrame,

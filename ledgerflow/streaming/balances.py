@@ -23,7 +23,8 @@ Each micro-batch, in ``foreachBatch``:
    partition never has to be emptied;
 4. recomputes the balance series of the affected organizations from their
    contribution rows (one row per active day, never the raw invoices) and
-   rewrites only the days where a row changed, however old;
+   rewrites only the days where a row changed, however old (the whole
+   table only when such a day is left with no row at all);
 5. stores a new version of the alerts: unaffected organizations' alerts
    carried over, affected organizations' alerts recomputed.
 
@@ -50,6 +51,7 @@ from ledgerflow.operators.staging import stage_invoices
 from ledgerflow.plans.build import ALERTS, BALANCES, table_path
 from ledgerflow.plans.incremental import (
     balance_schema,
+    covers,
     merge_raw_invoices,
     stored_balances,
     stored_raw_invoices,
@@ -237,10 +239,17 @@ def restate_organizations(orgs: DataFrame, root: str) -> DataFrame:
     fresh = checkpointed(balances_from_contributions(_null_safe_semi(stored_contributions(spark, root), orgs, ORG)))
     stored = stored_balances(spark, root)
     changed_days = inc.compare_balances(_null_safe_semi(stored, orgs, ORG), fresh).select(DAY).distinct()
-    rewrite = _null_safe_semi(_null_safe_anti(stored, orgs, ORG), changed_days, DAY).unionByName(
-        _null_safe_semi(fresh, changed_days, DAY)
+    others = _null_safe_anti(stored, orgs, ORG)
+    rewrite = checkpointed(
+        _null_safe_semi(others, changed_days, DAY).unionByName(_null_safe_semi(fresh, changed_days, DAY))
     )
-    write_by_day(checkpointed(rewrite), table_path(root, BALANCES), within=ORG, touched_only=True)
+    if covers(rewrite, changed_days, DAY):
+        write_by_day(rewrite, table_path(root, BALANCES), within=ORG, touched_only=True)
+    else:
+        # A changed day lost its last row; dynamic overwrite cannot empty a
+        # partition, so the whole table is replaced (rare: a day's only
+        # invoices moved to another day or organization).
+        write_by_day(checkpointed(others.unionByName(fresh)), table_path(root, BALANCES), within=ORG)
     return fresh
 
 

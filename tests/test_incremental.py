@@ -88,3 +88,16 @@ def test_stored_merge_rewrites_only_touched_months(spark, scratch):
     assert sorted(got.collect()) == sorted(want.collect())
     again = merge_raw_invoices(base, second, scratch).select(*RAW_INVOICE_COLUMNS)
     assert sorted(again.collect()) == sorted(want.collect())
+
+
+def test_stored_merge_clears_a_month_left_without_rows(spark, scratch):
+    from ledgerflow.plans.incremental import merge_raw_invoices
+    from ledgerflow.sources.tables import RAW_INVOICE_COLUMNS
+
+    base = raw_invoices(spark, BASE + [_inv("9", "4", "open", "3", "2024-02-10 10:00:00", OLD)])
+    moved = raw_invoices(spark, [_inv("9", "4", "open", "3", "2024-03-10 10:00:00", NEW)])
+    merge_raw_invoices(base, raw_invoices(spark, ARRIVALS), scratch)
+    got = merge_raw_invoices(base, moved, scratch).select(*RAW_INVOICE_COLUMNS)
+    want = inc.upsert_raw_invoices(base, raw_invoices(spark, ARRIVALS).unionByName(moved))
+    assert sorted(got.collect()) == sorted(want.collect())
+    assert got.where("invoice_id = '9'").count() == 1

@@ -66,6 +66,20 @@ def test_live_balances_equal_full_refresh(spark, scratch):
     assert inc.compare_balances(sb.current_balances(spark, root), full).count() == 0
 
 
+def test_live_balances_drop_a_day_left_without_invoices(spark, scratch):
+    # Invoice 1 is the only invoice of its day; a later delivery moves it to the next day.
+    landing = os.path.join(scratch, "landing")
+    moved = [_inv("1", "1", "open", "100", "2024-05-02 10:00:00", "2024-07-01 01:00:00")]
+    raw_invoices(spark, moved).coalesce(1).write.parquet(os.path.join(landing, "invoice_arrivals", "part0"))
+    base = raw_invoices(spark, BASE)
+    root, checkpoint = os.path.join(scratch, "wh"), os.path.join(scratch, "ck")
+    sb.maintain_balances(_stream(spark, landing), base, root, checkpoint)
+    full = bal.daily_balances(stage_invoices(inc.upsert_raw_invoices(base, raw_invoices(spark, moved))))
+    live = sb.current_balances(spark, root)
+    assert live.where("date_day = date'2024-05-01'").count() == 0
+    assert inc.compare_balances(live, full).count() == 0
+
+
 def test_append_drops_copies_once(spark, scratch):
     landing = os.path.join(scratch, "landing")
     _land(spark, landing)
