@@ -539,7 +539,7 @@ def stream_append_arrivals_job(spark: SparkSession, source_dir: str) -> DataFram
     ensure_utc(spark)
     root, checkpoint = _stream_root(spark, "stream_append")
     table = f"{root}/raw_invoices"
-    streaming_arrivals.write_batch(_raw(spark, source_dir, "raw_invoices"), table, -1)
+    streaming_arrivals.write_batch(_raw(spark, source_dir, "raw_invoices"), table, streaming_arrivals.INITIAL_BATCH)
     streaming_arrivals.append_arrivals(streaming_arrivals.landed_stream(spark, source_dir, "invoice_arrivals"), table, checkpoint)
     stored = streaming_arrivals.read_batches(spark, table, _raw(spark, source_dir, "raw_invoices").schema)
     return stored.select("invoice_id", "organization_id", "status", "amount", "created_at", "loaded_at")

@@ -21,9 +21,6 @@ from ledgerflow.operators.staging import STAGED_INVOICES_SQL, stage_invoices
 from ledgerflow.sources.storage import table_exists
 from ledgerflow.sources.tables import RAW_INVOICE_COLUMNS, raw_invoice_schema
 
-# How long after its load time a copy of a row may still land; bounds the
-# state kept to drop copies.
-LOAD_DELAY = "1 hour"
 LATE_SECONDS = 48 * 3600
 
 
@@ -72,18 +69,61 @@ def run_available(stream_writer, checkpoint: str):
 # ------------------------------------------------------------------ append
 
 
+# Batch id under which a caller stores the table's rows from before the stream.
+INITIAL_BATCH = -1
+
+
+def appended_before(spark: SparkSession, table_path: str, batch_id: int, rows: DataFrame) -> DataFrame | None:
+    """Rows that other batches of the stream appended with a load time that ``rows`` also has.
+
+    Copies share ``loaded_at``, so only earlier rows inside the batch's
+    load-time range can be copies; the range is one scalar pair, applied as
+    literals that Parquet row-group statistics prune on.  The table's
+    initial rows (``INITIAL_BATCH``) and a failed earlier attempt of the
+    same batch are not compared.
+    """
+    if not table_exists(spark, table_path):
+        return None
+    lo, hi, nulls = rows.agg(F.min("loaded_at"), F.max("loaded_at"), F.count_if(F.col("loaded_at").isNull())).first()
+    if lo is None and not nulls:
+        return None
+    in_range = F.col("loaded_at").between(F.lit(lo), F.lit(hi)) if lo is not None else F.lit(False)
+    if nulls:
+        in_range = in_range | F.col("loaded_at").isNull()
+    stored = spark.read.schema(raw_invoice_schema()).parquet(table_path)
+    others = (F.col("batch_id") != F.lit(INITIAL_BATCH)) & (F.col("batch_id") != F.lit(batch_id))
+    return stored.where(others & in_range).select(*RAW_INVOICE_COLUMNS)
+
+
 def append_arrivals(arrivals: DataFrame, table_path: str, checkpoint: str):
     """Append landed rows to a raw invoice table, each set of identical rows once.
 
-    Copies share ``loaded_at``, so de-duplicating on all columns under a
-    watermark on ``loaded_at`` finds every copy, including copies split
-    across micro-batches, while the de-duplication state stays bounded.
-    Rows re-sent with a new ``loaded_at`` are new deliveries and are kept.
+    Each micro-batch keeps its distinct rows that no other batch of the
+    stream has appended (a NULL-safe anti join on every column against
+    ``appended_before``).  The check reads stored rows, not streaming
+    state, so it is exact however far apart two copies land, and a
+    replayed batch compares against the same earlier batches as its first
+    attempt.  Rows re-sent with a new ``loaded_at`` are new deliveries and
+    are kept.
     """
     cols = list(RAW_INVOICE_COLUMNS)
-    distinct = arrivals.withWatermark("loaded_at", LOAD_DELAY).dropDuplicates(cols)
-    writer = distinct.writeStream.foreachBatch(lambda df, batch_id: write_batch(df, table_path, batch_id))
-    return run_available(writer, checkpoint)
+
+    def append(df: DataFrame, batch_id: int) -> None:
+        spark = df.sparkSession
+        rows = df.select(*cols).dropDuplicates().persist()
+        prior = appended_before(spark, table_path, batch_id, rows)
+        if prior is not None:
+            same = [rows[c].eqNullSafe(prior[c]) for c in cols]
+            cond = same[0]
+            for c in same[1:]:
+                cond = cond & c
+            fresh = rows.join(prior, cond, "left_anti")
+        else:
+            fresh = rows
+        write_batch(fresh, table_path, batch_id)
+        rows.unpersist()
+
+    return run_available(arrivals.select(*cols).writeStream.foreachBatch(append), checkpoint)
 
 
 # -------------------------------------------------------------- quarantine

@@ -91,6 +91,26 @@ def test_append_drops_copies_once(spark, scratch):
     assert got.distinct().count() == 5
 
 
+def test_append_drops_copies_landing_far_apart(spark, scratch):
+    # A copy of the first row lands two batches and four load hours later,
+    # next to a distinct row whose load time is also behind the newest one.
+    first = _inv("6", "1", "open", "5", "2024-07-01 00:10:00", "2024-07-01 01:00:00")
+    landings = [
+        [first],
+        [_inv("7", "1", "open", "9", "2024-07-01 04:00:00", "2024-07-01 05:00:00")],
+        [first, _inv("8", "2", "open", "3", "2024-07-01 00:20:00", "2024-07-01 01:30:00")],
+    ]
+    landing = os.path.join(scratch, "landing")
+    for i, rows in enumerate(landings):
+        raw_invoices(spark, rows).coalesce(1).write.parquet(os.path.join(landing, "invoice_arrivals", f"part{i}"))
+    table, checkpoint = os.path.join(scratch, "raw"), os.path.join(scratch, "ck")
+    # The table's initial rows hold an identical row; an arrival equal to it is still a new delivery.
+    sa.write_batch(raw_invoices(spark, [first]), table, sa.INITIAL_BATCH)
+    sa.append_arrivals(_stream(spark, landing), table, checkpoint)
+    got = sa.read_batches(spark, table, raw_invoices(spark, BASE).schema)
+    assert sorted(r.invoice_id for r in got.collect()) == ["6", "6", "7", "8"]
+
+
 def test_quarantine_routes_every_row_once(spark, scratch):
     landing = os.path.join(scratch, "landing")
     _land(spark, landing)
