@@ -111,6 +111,18 @@ def test_append_drops_copies_landing_far_apart(spark, scratch):
     assert sorted(r.invoice_id for r in got.collect()) == ["6", "6", "7", "8"]
 
 
+def test_append_replays_a_batch_left_half_written(spark, scratch):
+    # A failed first attempt of batch 0 left part of its rows; the checkpoint has no commit, so batch 0 runs again.
+    landing = os.path.join(scratch, "landing")
+    _land(spark, landing)
+    table, checkpoint = os.path.join(scratch, "raw"), os.path.join(scratch, "ck")
+    sa.write_batch(raw_invoices(spark, LANDINGS[0][:1]), table, 0)
+    sa.append_arrivals(_stream(spark, landing), table, checkpoint)
+    got = sa.read_batches(spark, table, raw_invoices(spark, BASE).schema)
+    assert got.count() == 5
+    assert got.distinct().count() == 5
+
+
 def test_quarantine_routes_every_row_once(spark, scratch):
     landing = os.path.join(scratch, "landing")
     _land(spark, landing)
