@@ -29,6 +29,8 @@ from ledgerflow.operators.staging import STAGED_INVOICES_SQL
 from ledgerflow.sources.tables import RAW_INVOICE_COLUMNS
 
 DEFAULT_LOOKBACK_HOURS = 48
+# Days before the cutoff searched first for each organization's last stored balance.
+SEED_RECENT_DAYS = 35
 
 
 def upsert_raw_invoices(raw: DataFrame, arrivals: DataFrame) -> DataFrame:
@@ -97,13 +99,43 @@ def late_arrival_window(staged: DataFrame, cutoff: dt.date | None) -> DataFrame:
     )
 
 
-def restated_balances(staged: DataFrame, target: DataFrame, cutoff: dt.date) -> DataFrame:
+def _last_balance(rows: DataFrame) -> DataFrame:
+    """Per organization: the balance on its latest day among ``rows`` (partial aggregation before the shuffle)."""
+    return rows.groupBy(ORG).agg(
+        F.max_by(F.col(BALANCE).cast(MONEY_DECIMAL), F.col(DAY)).alias("c"), F.max(DAY).alias(DAY)
+    )
+
+
+def last_balances_before(target: DataFrame, affected: DataFrame, cutoff: dt.date, recent_days: int = SEED_RECENT_DAYS) -> DataFrame:
+    """Each affected organization's balance on its last stored day before ``cutoff``.
+
+    The day partitions of the ``recent_days`` before the cutoff are read
+    first; an organization with any day there has its last day there.  Only
+    when some affected organization has none are the older partitions read,
+    and then only for those organizations.  Both reads filter the day column
+    with literals, so they prune partitions.
+    """
+    def semi(rows: DataFrame, orgs: DataFrame) -> DataFrame:
+        return rows.join(orgs, rows[ORG].eqNullSafe(orgs[ORG]), "left_semi")
+
+    start = cutoff - dt.timedelta(days=recent_days)
+    recent = target.where((F.col(DAY) < F.lit(cutoff)) & (F.col(DAY) >= F.lit(start)))
+    found = _last_balance(semi(recent, affected))
+    missing = affected.join(found, affected[ORG].eqNullSafe(found[ORG]), "left_anti")
+    if missing.isEmpty():
+        return found
+    older = target.where(F.col(DAY) < F.lit(start))
+    return found.unionByName(_last_balance(semi(older, missing)))
+
+
+def restated_balances(
+    staged: DataFrame, target: DataFrame, cutoff: dt.date, recent_days: int = SEED_RECENT_DAYS
+) -> DataFrame:
     """Balance rows of every (organization, day) from ``cutoff`` onward, seeded from ``target``.
 
     Steps: sum the selected invoices per organization and day (partial
     aggregation first); take each affected organization's balance on its last
-    stored day before the cutoff (``max_by`` with partial aggregation, after a
-    semi join that keeps only affected organizations); run the window over
+    stored day before the cutoff (``last_balances_before``); run the window over
     seed plus new days; drop the seeds.
     """
     selected = staged.where(F.to_date("created_at") >= F.lit(cutoff))
@@ -112,12 +144,8 @@ def restated_balances(staged: DataFrame, target: DataFrame, cutoff: dt.date) ->
         selected = selected.where(F.col("created_month") >= F.trunc(F.lit(cutoff), "month"))
     daily = _daily_sums(selected).withColumn("_seed", F.lit(False))
     affected = daily.select(ORG).distinct()
-    before = target.where(F.col(DAY) < F.lit(cutoff))
-    seeds = (
-        before.join(affected, before[ORG].eqNullSafe(affected[ORG]), "left_semi")
-        .groupBy(ORG)
-        .agg(F.max_by(F.col(BALANCE).cast(MONEY_DECIMAL), F.col(DAY)).alias("c"), F.max(DAY).alias(DAY))
-        .select(ORG, DAY, F.col("c").cast("decimal(38,2)"), F.lit(True).alias("_seed"))
+    seeds = last_balances_before(target, affected, cutoff, recent_days).select(
+        ORG, DAY, F.col("c").cast("decimal(38,2)"), F.lit(True).alias("_seed")
     )
     rows = daily.select(ORG, DAY, F.col("c").cast("decimal(38,2)"), "_seed").unionByName(seeds)
     return (

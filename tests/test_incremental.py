@@ -1,5 +1,7 @@
 """Merging loads and refreshing stored balances incrementally."""
 
+import datetime as dt
+
 from conftest import raw_invoices
 
 from ledgerflow.operators import balances as bal
@@ -101,3 +103,25 @@ def test_stored_merge_clears_a_month_left_without_rows(spark, scratch):
     want = inc.upsert_raw_invoices(base, raw_invoices(spark, ARRIVALS).unionByName(moved))
     assert sorted(got.collect()) == sorted(want.collect())
     assert got.where("invoice_id = '9'").count() == 1
+
+
+def test_seed_search_reaches_past_recent_days(spark):
+    # Organization 1's last day before the cutoff is two months back, organization 2's is the day before,
+    # and invoices without an organization have one old day as well.
+    before = [
+        _inv("1", "1", "open", "100", "2024-05-01 10:00:00", OLD),
+        _inv("2", "2", "open", "40", "2024-06-30 10:00:00", OLD),
+        _inv("3", None, "open", "9", "2024-04-01 10:00:00", OLD),
+    ]
+    after = [
+        _inv("4", "1", "open", "5", "2024-07-01 09:00:00", NEW),
+        _inv("5", "2", "credited", "7", "2024-07-01 10:00:00", NEW),
+        _inv("6", None, "open", "2", "2024-07-02 10:00:00", NEW),
+    ]
+    target = bal.daily_balances(stage_invoices(raw_invoices(spark, before)))
+    staged = stage_invoices(raw_invoices(spark, before + after))
+    full = bal.daily_balances(staged)
+    cutoff = dt.date(2024, 7, 1)
+    for recent_days in (0, 1, 35, 1000):
+        restated = inc.restated_balances(staged, target, cutoff, recent_days)
+        assert inc.compare_balances(inc.merge_on_key(target, restated), full).count() == 0
