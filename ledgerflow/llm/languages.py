@@ -55,7 +55,7 @@ def _grams(pieces: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
     Each piece is set between spaces, so its n-grams do not depend on its neighbours.
     """
-    joined = "".join(f" {p}  " for p in pieces)
+    joined = "".join([*(f" {p}  " for p in pieces), " "])
     codes = _folding()[np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), dtype=np.uint32)].astype(np.uint64)
     stop = np.cumsum([len(p) + 3 for p in pieces])
     start = np.concatenate([[0], stop[:-1]])
@@ -81,7 +81,7 @@ class LanguageModel:
             rows = np.array([row for row, _ in block])
             grams, start, stop = _grams([p for _, p in block])
             # reduceat sums from each edge to the next; every other sum covers a piece, the rest its margin.
-            edges = np.stack([start, np.minimum(stop, grams.shape[1] - 1)], axis=1).ravel()
+            edges = np.stack([start, stop], axis=1).ravel()
             values = sum(self.log_probs[g] for g in grams)
             np.add.at(total, rows, np.add.reduceat(values, edges, axis=0, dtype=np.float64)[::2])
             for row, piece in block:
