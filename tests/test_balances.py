@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from conftest import raw_invoices
+from sample_rows import raw_invoices
 
 from ledgerflow.operators import alerts as al
 from ledgerflow.operators import balances as bal

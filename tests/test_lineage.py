@@ -1,6 +1,6 @@
 """Invoice families: the join-based walk against a brute-force walk."""
 
-from conftest import raw_invoices
+from sample_rows import raw_invoices
 
 from ledgerflow.operators import lineage
 from ledgerflow.operators.staging import stage_invoices

@@ -1,6 +1,6 @@
 """Data checks: each one seen to fail and to pass, and the one-table report."""
 
-from conftest import raw_invoices, raw_organizations
+from sample_rows import raw_invoices, raw_organizations
 
 from ledgerflow.operators import balances as bal
 from ledgerflow.operators import organizations as org

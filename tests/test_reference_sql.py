@@ -1,7 +1,7 @@
 """Queries against their reference SQL (DuckDB) on the smallest sample tables."""
 
 import pytest
-from conftest import duck_views, multiset
+from sample_rows import duck_views, multiset
 
 from ledgerflow.operators import alerts as al
 from ledgerflow.operators import balances as bal

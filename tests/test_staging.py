@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from conftest import raw_invoices, raw_organizations
+from sample_rows import raw_invoices, raw_organizations
 
 from ledgerflow.operators.staging import stage_invoices, stage_organizations
 
