@@ -36,9 +36,14 @@ def usd_amount(amount: Column | str, fx_rate: Column | str) -> Column:
     return F.round(F.when(rate != 0, _col(amount) / rate), 2)
 
 
+def as_money(c: Column | str) -> Column:
+    """An amount in exact cents; NULL, like text that is no number, when it has more digits than ``MONEY_DECIMAL``."""
+    return _col(c).try_cast(MONEY_DECIMAL)
+
+
 def money_sum(c: Column | str) -> Column:
     """Exact sum of cent amounts as a double; NULL when every value is NULL."""
-    return F.sum(_col(c).cast(MONEY_DECIMAL)).cast("double")
+    return F.sum(as_money(c)).cast("double")
 
 
 def balance_contribution(

@@ -254,20 +254,18 @@ def publish_models_job(spark: SparkSession, source_dir: str, as_of: str = NIGHTL
 # ------------------------------------------------------------- incremental
 
 
+def _deliveries(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every raw invoice row loaded so far, from the regular loads and the later ones."""
+    return _raw(spark, source_dir, "raw_invoices").unionByName(_raw(spark, source_dir, "invoice_arrivals"))
+
+
 def upsert_raw_invoices_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    merged = incremental.merge_raw_invoices(
-        _raw(spark, source_dir, "raw_invoices"),
-        _raw(spark, source_dir, "invoice_arrivals"),
-        new_run_dir(spark, "warehouse"),
-    )
+    merged = incremental.merge_raw_invoices(_deliveries(spark, source_dir), new_run_dir(spark, "warehouse"))
     return merged.select(*RAW_INVOICE_COLUMNS)
 
 
 def _merged_staged(spark: SparkSession, source_dir: str, root: str) -> DataFrame:
-    merged = incremental.merge_raw_invoices(
-        _raw(spark, source_dir, "raw_invoices"), _raw(spark, source_dir, "invoice_arrivals"), root
-    )
-    return stage_invoices(merged)
+    return stage_invoices(incremental.merge_raw_invoices(_deliveries(spark, source_dir), root))
 
 
 def full_refresh_balances_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -285,8 +283,7 @@ def _seeded_warehouse(spark: SparkSession, source_dir: str) -> str:
 def incremental_build_job(spark: SparkSession, source_dir: str, as_of: str = INCREMENTAL_AS_OF) -> DataFrame:
     root = _seeded_warehouse(spark, source_dir)
     models = incremental.incremental_build(
-        _raw(spark, source_dir, "raw_invoices"),
-        _raw(spark, source_dir, "invoice_arrivals"),
+        _deliveries(spark, source_dir),
         _raw(spark, source_dir, "raw_organizations"),
         root,
         as_of,
@@ -295,8 +292,7 @@ def incremental_build_job(spark: SparkSession, source_dir: str, as_of: str = INC
 
 
 def _appended_staged(spark: SparkSession, source_dir: str) -> DataFrame:
-    both = _raw(spark, source_dir, "raw_invoices").unionByName(_raw(spark, source_dir, "invoice_arrivals"))
-    return stage_invoices(both)
+    return stage_invoices(_deliveries(spark, source_dir))
 
 
 def late_arrival_window_job(spark: SparkSession, source_dir: str, as_of: str = INCREMENTAL_AS_OF) -> DataFrame:
@@ -394,6 +390,10 @@ def check_payment_method_rate_job(spark: SparkSession, source_dir: str) -> DataF
     return q.check_payment_method_rate(staged_invoices(spark, source_dir))
 
 
+def check_amount_range_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return q.check_amount_range(staged_invoices(spark, source_dir))
+
+
 def check_usd_fx_rate_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return q.check_usd_fx_rate(staged_invoices(spark, source_dir))
 
@@ -457,7 +457,7 @@ def export_alerts_csv_job(
     """Write the alerts of the range as one ordered CSV file; return the file read back."""
     alerts = al.alerts_for_period(balance_alerts_job(spark, source_dir), start, end, as_of=as_of)
     path = new_run_dir(spark, "alert_export")
-    export_csv(al.alerts_newest_first(alerts), path)
+    export_csv(alerts, path, al.newest_first())
     return read_csv_export(spark, path, alerts.schema)
 
 

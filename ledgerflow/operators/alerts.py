@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.operators.balances import BALANCE_CHANGES_SQL, CHANGE_COLUMNS, DAY, ORG
@@ -37,9 +37,14 @@ def alerts_for_period(alerts: DataFrame, start=None, end=None, *, as_of) -> Data
     return filter_date_range(alerts, lo, hi)
 
 
+def newest_first() -> list[Column]:
+    """Order by day, newest first (an undated alert first), then organization."""
+    return [F.col(DAY).desc_nulls_first(), F.col(ORG).asc_nulls_first()]
+
+
 def alerts_newest_first(alerts: DataFrame) -> DataFrame:
-    """All alerts ordered by day, newest first (an undated alert first), then organization."""
-    return alerts.orderBy(F.col(DAY).desc_nulls_first(), F.col(ORG).asc_nulls_first())
+    """All alerts in the order of ``newest_first``."""
+    return alerts.orderBy(*newest_first())
 
 
 def unsent_alerts(alerts: DataFrame, ledger: DataFrame) -> DataFrame:
@@ -80,7 +85,7 @@ def export_new_alerts(alerts: DataFrame, ledger_path: str, csv_path: str, as_of)
     new = checkpointed(unsent_alerts(alerts, ledger))
     if new.isEmpty():
         return new
-    export_csv(alerts_newest_first(new), csv_path)
+    export_csv(new, csv_path, newest_first())
     ledger_entries(new, export_run_id(as_of), as_of).select(*ledger.columns).write.mode("append").parquet(ledger_path)
     return new
 

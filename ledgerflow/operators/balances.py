@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions import balance_contribution, surrogate_key
-from ledgerflow.functions.money import MONEY_DECIMAL
+from ledgerflow.functions.money import MONEY_DECIMAL, as_money
 from ledgerflow.operators import duck
 from ledgerflow.operators.staging import STAGED_INVOICES_SQL
 
@@ -48,7 +48,7 @@ def _daily_sums(staged: DataFrame) -> DataFrame:
         staged.select(
             ORG,
             F.to_date("created_at").alias(DAY),
-            balance_contribution("status", "amount_usd").cast(MONEY_DECIMAL).alias("c"),
+            as_money(balance_contribution("status", "amount_usd")).alias("c"),
         )
         .groupBy(ORG, DAY)
         .agg(F.sum("c").alias("c"))
@@ -146,7 +146,7 @@ def total_balance_by_day(balances: DataFrame) -> DataFrame:
     over one row per active day, a size bounded by the date range.
     """
     rows = balances.where(F.col(ORG).isNotNull() & F.col(DAY).isNotNull())
-    b = F.col(BALANCE).cast(MONEY_DECIMAL)
+    b = as_money(BALANCE)
     prev = F.lag(b).over(Window.partitionBy(ORG).orderBy(DAY))
     deltas = rows.select(
         DAY,

@@ -17,11 +17,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions import surrogate_key
-from ledgerflow.functions.money import MONEY_DECIMAL
+from ledgerflow.functions.money import as_money
 from ledgerflow.operators.balances import BALANCE, BALANCE_COLUMNS, CONTRIBUTION, DAY, ORG, _daily_sums, running_balances
 from ledgerflow.operators import duck
 from ledgerflow.operators.balances import DAILY_BALANCES_SQL, _CONTRIBUTION_SQL
@@ -33,6 +33,17 @@ DEFAULT_LOOKBACK_HOURS = 48
 SEED_RECENT_DAYS = 35
 
 
+def distinct_values(df: DataFrame, column: str) -> list:
+    """The values of a day or month column, NULL included: at most one for each day of the calendar."""
+    return [r[0] for r in df.select(column).distinct().collect()]
+
+
+def is_one_of(column: str, values: list) -> Column:
+    """Whether a column holds one of ``values``, NULL included; as literals they prune partitions."""
+    found = F.col(column).isin([v for v in values if v is not None])
+    return found | F.col(column).isNull() if None in values else found
+
+
 def upsert_raw_invoices(raw: DataFrame, arrivals: DataFrame) -> DataFrame:
     """Merge later loads into the raw invoices: the newest delivery of each invoice id wins.
 
@@ -66,8 +77,7 @@ def touched_partition_rows(target: DataFrame, updates: DataFrame, key: str = "su
     touched days: updated rows replace their keys and the other rows of those
     days are carried over unchanged.
     """
-    days = updates.select(day).distinct()
-    kept = target.join(days, target[day].eqNullSafe(days[day]), "left_semi")
+    kept = target.where(is_one_of(day, distinct_values(updates, day)))
     return merge_on_key(kept, updates, key)
 
 
@@ -102,7 +112,7 @@ def late_arrival_window(staged: DataFrame, cutoff: dt.date | None) -> DataFrame:
 def _last_balance(rows: DataFrame) -> DataFrame:
     """Per organization: the balance on its latest day among ``rows`` (partial aggregation before the shuffle)."""
     return rows.groupBy(ORG).agg(
-        F.max_by(F.col(BALANCE).cast(MONEY_DECIMAL), F.col(DAY)).alias("c"), F.max(DAY).alias(DAY)
+        F.max_by(as_money(BALANCE), F.col(DAY)).alias("c"), F.max(DAY).alias(DAY)
     )
 
 

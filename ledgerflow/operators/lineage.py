@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerflow.functions.money import as_money
 from ledgerflow.operators.staging import STAGED_INVOICES_SQL
 from ledgerflow.session import checkpointed
 
@@ -34,13 +35,21 @@ def parent_links(staged: DataFrame) -> DataFrame:
 
 
 def _initial_pointers(links: DataFrame) -> DataFrame:
+    """First pointers; most invoices have no parent, and only the others are joined."""
+    links = checkpointed(links)
+    tops = links.where(F.col("parent").isNull()).select(
+        "invoice_id", F.col("invoice_id").alias("target"), F.lit(0).alias("depth"), F.lit(TOP).alias("kind")
+    )
     ids = links.select(F.col("invoice_id").alias("_pid"))
-    j = links.join(ids, links["parent"] == ids["_pid"], "left")
-    return j.select(
-        "invoice_id",
-        F.when(F.col("_pid").isNotNull(), F.col("parent")).otherwise(F.col("invoice_id")).alias("target"),
-        F.when(F.col("_pid").isNotNull(), 1).otherwise(0).alias("depth"),
-        F.when(F.col("parent").isNull(), TOP).when(F.col("_pid").isNull(), MISSING).otherwise(OPEN).alias("kind"),
+    below = links.where(F.col("parent").isNotNull())
+    known = F.col("_pid").isNotNull()
+    return tops.unionByName(
+        below.join(ids, below["parent"] == ids["_pid"], "left").select(
+            "invoice_id",
+            F.when(known, F.col("parent")).otherwise(F.col("invoice_id")).alias("target"),
+            F.when(known, 1).otherwise(0).alias("depth"),
+            F.when(known, OPEN).otherwise(MISSING).alias("kind"),
+        )
     )
 
 
@@ -63,24 +72,17 @@ def _step(pointers: DataFrame) -> DataFrame:
     return done.unionByName(stepped)
 
 
-def _cut(df: DataFrame) -> DataFrame:
-    """Materialize a round in the checkpoint folder and cut its lineage."""
-    return checkpointed(df)
-
-
-def invoice_root_parent(staged: DataFrame, max_rounds: int = 64) -> DataFrame:
+def invoice_root_parent(staged: DataFrame) -> DataFrame:
     """Each invoice id's family top, the number of steps to it, and how its chain ends.
 
     ``ends_in`` is ``'top'`` (root has no parent), ``'missing'`` (the chain
     reaches an id that is no invoice; root is the last existing invoice) or
     ``'cycle'`` (the chain loops; root and depth are NULL).
     """
-    pointers = _cut(_initial_pointers(parent_links(staged)))
+    pointers = checkpointed(_initial_pointers(parent_links(staged)))
     n_open = pointers.where(F.col("kind") == OPEN).count()
-    for _ in range(max_rounds):
-        if n_open == 0:
-            break
-        pointers = _cut(_step(pointers))
+    while n_open:
+        pointers = checkpointed(_step(pointers))
         still_open = pointers.where(F.col("kind") == OPEN).count()
         if still_open == n_open:
             break
@@ -106,7 +108,7 @@ def invoice_family_totals(roots: DataFrame, staged: DataFrame) -> DataFrame:
         .groupBy("invoice_id")
         .agg(
             F.count(F.lit(1)).alias("n_rows"),
-            F.sum(F.col("amount_usd").cast("decimal(28,2)")).alias("amount"),
+            F.sum(as_money("amount_usd")).alias("amount"),
         )
     )
     members = roots.where(F.col("root_invoice_id").isNotNull()).select("invoice_id", "root_invoice_id", "depth")

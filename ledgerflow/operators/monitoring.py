@@ -66,7 +66,8 @@ def approx_active_organizations_by_day(staged: DataFrame, rsd: float = 0.01) ->
     """Estimated distinct organizations per UTC day (HyperLogLog++), with the exact invoice count.
 
     The sketch is built per task and merged, so memory per group is fixed by
-    ``rsd`` whatever the number of organizations.
+    ``rsd`` whatever the number of organizations.  The estimate is kept between 1
+    and the number of invoices.
     """
     return (
         staged.where(F.col("created_at").isNotNull())
@@ -75,6 +76,7 @@ def approx_active_organizations_by_day(staged: DataFrame, rsd: float = 0.01) ->
             F.approx_count_distinct(ORG, rsd).alias("active_organizations"),
             F.count(F.lit(1)).alias("n_invoices"),
         )
+        .withColumn("active_organizations", F.greatest(F.lit(1), F.least("active_organizations", "n_invoices")))
     )
 
 
@@ -114,9 +116,9 @@ def late_beyond_lookback(staged_with_load: DataFrame, lookback_hours: int = 48)
 
 
 def _latest_version(staged_with_load: DataFrame, prefix: str) -> DataFrame:
-    """Each invoice id's newest delivery: greatest ``loaded_at``, then greatest status text."""
+    """Each invoice id's newest delivery: greatest ``loaded_at``, then status, organization, creation and amount."""
     newest = Window.partitionBy("invoice_id").orderBy(
-        F.col("loaded_at").desc_nulls_last(), F.col("status").desc_nulls_last()
+        *(F.col(c).desc_nulls_last() for c in ("loaded_at", "status", ORG, "created_at", "amount_usd"))
     )
     return (
         staged_with_load.where(F.col("invoice_id").isNotNull())
@@ -207,7 +209,8 @@ select invoice_id, organization_id as {p}_org, status as {p}_status, created_at
        {_CONTRIBUTION_SQL} as {p}_contribution
 from ({staged}) s
 where invoice_id is not null
-qualify row_number() over (partition by invoice_id order by loaded_at desc nulls last, status desc nulls last) = 1
+qualify row_number() over (partition by invoice_id order by loaded_at desc nulls last, status desc nulls last,
+                           organization_id desc nulls last, created_at desc nulls last, amount_usd desc nulls last) = 1
 """
 
 

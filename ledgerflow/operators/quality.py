@@ -19,6 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerflow.functions.money import as_money
 from ledgerflow.functions.parsing import parse_timestamp
 from ledgerflow.operators import duck
 from ledgerflow.operators.balances import DAILY_BALANCES_SQL
@@ -110,13 +111,6 @@ def check_accepted_values(df: DataFrame, column: str, values: Iterable) -> DataF
     )
 
 
-def check_accepted_range(df: DataFrame, column: str, min_value=0, inclusive: bool = False) -> DataFrame:
-    """Rows whose value is present and below ``min_value`` (or equal to it when not inclusive)."""
-    c = F.col(column)
-    ok = c >= F.lit(min_value) if inclusive else c > F.lit(min_value)
-    return df.where(~ok)
-
-
 def check_positive(df: DataFrame, model: str, columns: Iterable[str], id_column: str) -> DataFrame:
     """``(model, column_name, row_id, value)`` per row and column that is present and not > 0."""
     cols = list(columns)
@@ -223,6 +217,11 @@ def check_payment_method_rate(invoices: DataFrame, limit: str = PAYMENT_METHOD_M
     )
 
 
+def check_amount_range(invoices: DataFrame) -> DataFrame:
+    """Invoices whose USD amount has too many digits for exact sums, which therefore leave it out."""
+    return invoices.where(F.col("amount_usd").isNotNull() & as_money("amount_usd").isNull()).select("invoice_id", "amount_usd")
+
+
 def check_usd_fx_rate(invoices: DataFrame) -> DataFrame:
     """Dollar invoices whose exchange rate is not 1 (payment columns first, then the checked ones)."""
     return invoices.where(_usd_rate_not_one()).select(
@@ -401,7 +400,7 @@ def invoice_suite(invoices: DataFrame) -> DataFrame:
             "accepted_values",
             "has_payment",
             "error",
-            F.count_distinct(F.when(~F.col("has_payment").isin(True, False), F.col("has_payment"))),
+            F.count_if(~F.col("has_payment").isin(True, False)),
         ),
     ]
     counts += [("accepted_range", c, "error", F.count_if(~(F.col(c) > 0))) for c in INVOICE_POSITIVE]
@@ -491,11 +490,6 @@ def quality_report(invoices: DataFrame, orgs: DataFrame, stats: DataFrame, dim:
     return with_outcome(rows)
 
 
-def blocking(report: DataFrame) -> DataFrame:
-    """Report rows that stop downstream models: error-level failures."""
-    return report.where(F.col("outcome") == "error")
-
-
 # ---------------------------------------------------------------- quarantine
 
 QUARANTINE_COLUMNS = ("invoice_id", "organization_id", "status", "amount_usd", "created_at")
@@ -758,3 +752,8 @@ from (
 ) t
 where len(reasons) > 0
 """
+
+CHECK_AMOUNT_RANGE_SQL = f"""
+select invoice_id, amount_usd from ({STAGED_INVOICES_SQL}) s
+where amount_usd is not null and try_cast(amount_usd as decimal(28,2)) is null
+"""

@@ -9,9 +9,10 @@ A refresh of the stored daily fact:
    partitions (dynamic partition overwrite);
 4. marks the run ``committed``.
 
-When a run stops between 2 and 4, the next run with the same ``as_of`` finds
-the pending state and uses the earlier of the recorded cutoff and the fresh
-one, so partially rewritten days cannot move the cutoff forward.  Restated
+When a run stops between 2 and 4, the next run, be it the same night's or a
+later one, finds the pending state and uses the earlier of the recorded cutoff
+and the fresh one, so partially rewritten days cannot move the cutoff forward
+and unfinished days are finished.  Restated
 days are recomputed from the source and from days before the cutoff, which
 the run never writes, so a re-run writes exactly what one uninterrupted run
 would have.
@@ -50,7 +51,7 @@ def stored_balances(spark: SparkSession, root: str) -> DataFrame | None:
     path = table_path(root, BALANCES)
     if not table_exists(spark, path):
         return None
-    return read_stored(spark, path, balance_schema(spark))
+    return read_stored(spark, path, balance_schema(spark)).where(F.col("surrogate_key").isNotNull())
 
 
 def _as_timestamp(as_of) -> dt.datetime:
@@ -71,10 +72,10 @@ def write_state(spark: SparkSession, root: str, as_of, cutoff, status: str) -> N
 
 
 def plan_cutoff(spark: SparkSession, root: str, target: DataFrame | None, as_of, lookback_hours: int):
-    """Cutoff of this run: a pending run with the same ``as_of`` keeps its own earlier cutoff."""
+    """Cutoff of this run: no later than that of a run that never committed, whatever its run time was."""
     fresh = inc.cutoff_day(target, as_of, lookback_hours)
     state = read_state(spark, root)
-    if state is not None and state["status"] == "pending" and state["as_of"] == _as_timestamp(as_of):
+    if state is not None and state["status"] == "pending":
         recorded = state["cutoff_day"]
         if fresh is None or recorded is None:
             return None
@@ -84,7 +85,7 @@ def plan_cutoff(spark: SparkSession, root: str, target: DataFrame | None, as_of,
 
 def restate_days(staged: DataFrame, target: DataFrame, root: str, cutoff: dt.date) -> DataFrame:
     """Rows to write for the touched day partitions (restated rows plus untouched rows of those days)."""
-    restated = inc.restated_balances(staged, target, cutoff)
+    restated = checkpointed(inc.restated_balances(staged, target, cutoff))
     return inc.touched_partition_rows(target, restated)
 
 
@@ -130,71 +131,65 @@ def stored_raw_invoices(spark: SparkSession, root: str) -> DataFrame | None:
     if not table_exists(spark, path):
         return None
     schema = StructType(raw_invoice_schema().fields + [StructField(CREATED_MONTH, DateType())])
-    return spark.read.schema(schema).option("basePath", path).parquet(path)
+    table = spark.read.schema(schema).option("basePath", path).parquet(path)
+    return table.where(F.coalesce(*(F.col(c).cast("string") for c in RAW_INVOICE_COLUMNS)).isNotNull())
 
 
-def merge_raw_invoices(raw_invoices: DataFrame, arrivals: DataFrame, root: str) -> DataFrame:
-    """Merge arrivals into the raw invoice table stored under ``root``; returns the merged table read back.
+def merge_raw_invoices(deliveries: DataFrame, root: str) -> DataFrame:
+    """Merge delivered rows into the raw invoice table stored under ``root``; returns the merged table read back.
 
-    The table is partitioned by creation month.  The first run stores the
-    merge of ``raw_invoices`` and ``arrivals``.  Later runs merge into the
-    stored table and rewrite only the touched months: those of the arriving
-    rows and those holding an earlier version of an arriving invoice id
-    (found by a semi join that reads only the id and month columns).  Every
-    version of an arriving id is therefore inside the rewritten months, and
-    rows of other ids in those months are carried over unchanged.
+    ``deliveries`` are the rows loaded since the last merge, or all rows on the
+    first one, which creates the table.  It is partitioned by creation month.
+    Later merges rewrite only the touched months: those of the delivered rows and
+    those holding an earlier version of a delivered invoice id (found by a semi
+    join that reads only the id and month columns).  Every version of a delivered
+    id is therefore inside the rewritten months, and rows of other ids in those
+    months are carried over unchanged.
     """
-    spark = raw_invoices.sparkSession
+    spark = deliveries.sparkSession
     path = table_path(root, MERGED_INVOICES)
+    arriving = deliveries.select(*RAW_INVOICE_COLUMNS)
     stored = stored_raw_invoices(spark, root)
     if stored is None:
-        _write_by_month(with_created_month(inc.upsert_raw_invoices(raw_invoices, arrivals)), path, touched_only=False)
+        nothing = spark.createDataFrame([], arriving.schema)
+        _write_by_month(with_created_month(inc.upsert_raw_invoices(arriving, nothing)), path, touched_only=False)
     else:
-        arriving = with_created_month(arrivals.select(*RAW_INVOICE_COLUMNS))
-        ids = arriving.select("invoice_id").distinct()
-        months = (
-            arriving.select(CREATED_MONTH)
-            .unionByName(stored.join(ids, "invoice_id", "left_semi").select(CREATED_MONTH))
-            .distinct()
-        )
-        in_months = stored[CREATED_MONTH].eqNullSafe(months[CREATED_MONTH])
-        kept = stored.join(months, in_months, "left_semi")
-        merged = checkpointed(
-            with_created_month(
-                inc.upsert_raw_invoices(kept.select(*RAW_INVOICE_COLUMNS), arriving.select(*RAW_INVOICE_COLUMNS))
-            )
-        )
-        if covers(merged, months, CREATED_MONTH):
-            _write_by_month(merged, path, touched_only=True)
-        else:
-            # An invoice moved out of a month that now holds no row; replacing
-            # only the written months would leave its old version behind, so
-            # the whole table is replaced (rare: a restated creation date).
-            rest = stored.join(months, in_months, "left_anti")
-            _write_by_month(checkpointed(rest.unionByName(merged)), path, touched_only=False)
+        earlier = earlier_versions(stored, arriving).select(CREATED_MONTH)
+        months = inc.distinct_values(with_created_month(arriving).select(CREATED_MONTH).unionByName(earlier), CREATED_MONTH)
+        kept = stored.where(inc.is_one_of(CREATED_MONTH, months)).select(*RAW_INVOICE_COLUMNS)
+        merged = checkpointed(with_created_month(inc.upsert_raw_invoices(kept, arriving)))
+        _write_by_month(mark_emptied(merged, CREATED_MONTH, months), path, touched_only=True)
     return stored_raw_invoices(spark, root)
 
 
-def covers(rows: DataFrame, partitions: DataFrame, col: str) -> bool:
-    """Whether every value of ``col`` in ``partitions`` (NULL included) has a row in ``rows``.
+def earlier_versions(stored: DataFrame, arriving: DataFrame) -> DataFrame:
+    """Stored rows whose invoice id (NULL included) arrives again."""
+    ids = arriving.select(F.col("invoice_id").alias("_id")).distinct()
+    return stored.join(ids, F.col("invoice_id").eqNullSafe(F.col("_id")), "left_semi")
 
-    Dynamic partition overwrite replaces only the partitions that receive
-    rows; a touched partition with none left must be cleared another way.
+
+def mark_emptied(rows: DataFrame, column: str, values: list) -> DataFrame:
+    """Add a row of NULLs for each partition value in ``values`` that no row holds any more.
+
+    A dynamic partition overwrite replaces only partitions that receive rows.
+    The mark makes it replace an emptied one too; readers of the table skip it.
     """
-    present = rows.select(F.col(col).alias("_p")).distinct()
-    return partitions.join(present, partitions[col].eqNullSafe(present["_p"]), "left_anti").isEmpty()
+    emptied = set(values) - set(inc.distinct_values(rows, column))
+    if not emptied:
+        return rows
+    marks = rows.sparkSession.createDataFrame([(v,) for v in emptied], StructType([StructField(column, DateType())]))
+    return rows.unionByName(marks, allowMissingColumns=True)
 
 
 def incremental_build(
-    raw_invoices: DataFrame,
-    arrivals: DataFrame,
+    deliveries: DataFrame,
     raw_organizations: DataFrame,
     root: str,
     as_of,
     lookback_hours: int = inc.DEFAULT_LOOKBACK_HOURS,
 ) -> dict[str, DataFrame]:
-    """Merge arrivals, refresh the stored balances from the cutoff on, then rebuild dimension and alerts."""
-    merged = merge_raw_invoices(raw_invoices, arrivals, root)
+    """Merge the raw invoice rows loaded since the last run, refresh balances from the cutoff on, rebuild the rest."""
+    merged = merge_raw_invoices(deliveries, root)
     invoices, orgs = stage_sources(merged.select(*RAW_INVOICE_COLUMNS), raw_organizations)
     balances = refresh_balances(stage_invoices(merged, keep=(CREATED_MONTH,)), root, as_of, lookback_hours)
     models = {BALANCES: balances}

@@ -30,7 +30,7 @@ def nightly_run(
     """Ingest both deliveries, run the gated full build, and export yesterday's alerts as CSV.
 
     Returns the check report.  The export runs only when the alerts table was
-    built in this run (no error-level check failed upstream of it); the CSV
+    built in this run (no error-level check of the balances failed or was skipped); the CSV
     then holds the alerts of the day before ``as_of``, newest first, and is
     replaced on a rerun.
     """
@@ -39,8 +39,8 @@ def nightly_run(
     invoices = load_delivery(spark, invoice_csv, INVOICE_SOURCE_COLUMNS, table_path(root, "raw_invoices"), stamp)
     orgs = load_delivery(spark, organization_csv, ORGANIZATION_SOURCE_COLUMNS, table_path(root, "raw_organizations"), stamp)
     report = full_build_with_checks(invoices, orgs, root, as_of).persist()
-    built = report.where((F.col("model") == "daily_balances") & (F.col("outcome") != "skipped")).count() > 0
-    if built and table_exists(spark, table_path(root, ALERTS)):
+    held_back = report.where((F.col("model") == "daily_balances") & F.col("outcome").isin("skipped", "error"))
+    if held_back.isEmpty() and table_exists(spark, table_path(root, ALERTS)):
         alerts = spark.read.parquet(table_path(root, ALERTS))
-        export_csv(al.alerts_newest_first(al.alerts_for_period(alerts, as_of=as_of)), export_path)
+        export_csv(al.alerts_for_period(alerts, as_of=as_of), export_path, al.newest_first())
     return report

@@ -23,14 +23,16 @@ def ensure_utc(spark: SparkSession) -> SparkSession:
 def storage_root(spark: SparkSession) -> str:
     """Shared folder for written tables, checkpoints and job state.
 
-    A cluster names it in ``spark.checkpoint.dir``; only when that is unset (a
-    laptop or a test run) a fresh local folder is created and registered as
-    the checkpoint folder.
+    A cluster names it in ``spark.checkpoint.dir``.  When that is unset, a session
+    that runs in one process gets a fresh local folder; on a cluster, where each
+    machine would write to its own disk, it is an error.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir()
     if not root:
         root = sc.getConf().get("spark.checkpoint.dir", None)
+        if not root and not sc._jsc.sc().isLocal():
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         if not root:
             root = tempfile.mkdtemp(prefix="ledgerflow-")
         sc.setCheckpointDir(root)

@@ -2,10 +2,30 @@
 
 from __future__ import annotations
 
+import csv
+from collections import defaultdict
 from collections.abc import Sequence
+from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
+
+
+def _files_by_header(spark: SparkSession, path: str | Sequence[str]) -> dict[tuple[str, ...], list[str]]:
+    """File paths under each distinct header line, names in lower case.
+
+    The first line of every file is found by one pass over the files as text;
+    only one line for each file reaches the driver.
+    """
+    starts = spark.read.text(path).select(F.col("_metadata.file_path").alias("file"), "value") \
+        .where(F.col("_metadata.file_block_start") == 0)
+    found = defaultdict(list)
+    for file, line in starts.groupBy("file").agg(F.first("value")).collect():
+        names = next(csv.reader([line.removeprefix("\ufeff")]), [])
+        found[tuple(n.strip().lower() for n in names)].append(unquote(file))
+    return found
 
 
 def ingest_raw_csv(
@@ -16,31 +36,28 @@ def ingest_raw_csv(
 ) -> DataFrame:
     """Read CSV files with a header line as raw text rows stamped with their load time.
 
-    Columns are matched to ``columns`` by header name, case-insensitively; a
-    missing column is NULL and extra columns are ignored.  No type inference,
-    no trimming: each value is the exact text of its field and an empty field
-    is NULL.  ``loaded_at`` defaults to the time of the run, the same for all
-    rows of one load.
+    Columns are matched to ``columns`` by the header of each file,
+    case-insensitively, so files may order them differently; a missing column
+    is NULL and extra columns are ignored.  No type inference, no trimming: each
+    value is the exact text of its field and an empty field is NULL.
+    ``loaded_at`` defaults to the time of the run, the same for all rows of one
+    load.  Fields may hold line breaks, so one task reads a whole file: deliver
+    many files rather than a large one.
     """
-    raw = (
-        spark.read.option("header", True)
-        .option("inferSchema", False)
-        .option("multiLine", True)
-        .option("escape", '"')
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("mode", "PERMISSIVE")
-        .csv(path)
-    )
-    by_lower = {c.lower(): c for c in raw.columns}
     if loaded_at is None:
         stamp = F.current_timestamp()
     elif hasattr(loaded_at, "_jc"):
         stamp = loaded_at.cast("timestamp")
     else:
         stamp = F.lit(loaded_at).cast("timestamp")
-    cols = []
-    for name in columns:
-        src = by_lower.get(name.lower())
-        cols.append((F.col(f"`{src}`") if src else F.lit(None)).cast("string").alias(name))
-    return raw.select(*cols, stamp.alias("loaded_at"))
+    parts = [spark.createDataFrame([], StructType([StructField(c, StringType()) for c in columns]))]
+    for header, files in _files_by_header(spark, path).items():
+        # Fields are named by place, since a header may repeat a name; the first one counts.
+        schema = StructType([StructField(f"_{i}", StringType()) for i in range(len(header))])
+        rows = spark.read.schema(schema).csv(
+            files, header=True, multiLine=True, escape='"', mode="PERMISSIVE",
+            ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False,
+        )
+        parts.append(rows.select(*(
+            (F.col(f"_{header.index(c.lower())}") if c.lower() in header else F.lit(None).cast("string")).alias(c) for c in columns)))
+    return reduce(DataFrame.unionByName, parts).select("*", stamp.alias("loaded_at"))

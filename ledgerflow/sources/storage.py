@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -67,15 +67,16 @@ def read_stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
-def export_csv(df: DataFrame, path: str, single_file: bool = True) -> None:
-    """Write ``df`` as CSV with a header line, replacing ``path``.
+def export_csv(df: DataFrame, path: str, order: Sequence[Column] = ()) -> None:
+    """Write ``df`` as one CSV file with a header line, replacing ``path``; rows are sorted by ``order``.
 
-    Dates are ``YYYY-MM-DD`` and NULL is an empty field.  With
-    ``single_file`` the already ordered rows are coalesced into one file
-    without a shuffle, keeping their order; an empty input still yields a
-    header-only file.
+    Dates are ``YYYY-MM-DD`` and NULL is an empty field.  The rows are brought
+    into one partition and sorted there, so the file keeps the order; an empty
+    input still yields a header-only file.
     """
-    out = df.coalesce(1) if single_file else df
+    out = df.repartition(1)
+    if order:
+        out = out.sortWithinPartitions(*order)
     (
         out.write.mode("overwrite")
         .option("header", True)
@@ -105,8 +106,3 @@ def committed_output(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/_SUCCESS")
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
-
-
-def write_single_value_table(spark: SparkSession, path: str, columns: Sequence[tuple[str, object]], schema: str) -> None:
-    """Store one small row (a run's parameters) as a table, replacing it."""
-    spark.createDataFrame([tuple(v for _, v in columns)], schema).write.mode("overwrite").parquet(path)

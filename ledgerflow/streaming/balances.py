@@ -23,13 +23,14 @@ Each micro-batch, in ``foreachBatch``:
    partition never has to be emptied;
 4. recomputes the balance series of the affected organizations from their
    contribution rows (one row per active day, never the raw invoices) and
-   rewrites only the days where a row changed, however old (the whole
-   table only when such a day is left with no row at all);
+   rewrites only the days where a row changed, however old; a day left
+   without rows is replaced by a mark that readers skip;
 5. stores a new version of the alerts: unaffected organizations' alerts
    carried over, affected organizations' alerts recomputed.
 
-The cost of a batch grows with the invoices it carries and the active days
-of the organizations they belong to, not with the invoice history.  Because
+A batch never reads the invoice history but for the ids and months of its own
+invoices.  It does read the contribution rows, and it stores all alerts anew,
+so its cost still grows slowly with the number of active organization-days.  Because
 the merge rule and the deltas do not depend on how rows were grouped into
 batches, the final tables equal a full refresh over the base table and every
 delivery.
@@ -42,7 +43,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DecimalType, IntegerType, LongType, StructField, StructType
 
 from ledgerflow.functions import balance_contribution, surrogate_key
-from ledgerflow.functions.money import MONEY_DECIMAL
+from ledgerflow.functions.money import MONEY_DECIMAL, as_money
 from ledgerflow.operators import alerts as al
 from ledgerflow.operators import balances as bal
 from ledgerflow.operators import duck
@@ -51,13 +52,14 @@ from ledgerflow.operators.staging import stage_invoices
 from ledgerflow.plans.build import ALERTS, BALANCES, table_path
 from ledgerflow.plans.incremental import (
     balance_schema,
-    covers,
+    earlier_versions,
+    mark_emptied,
     merge_raw_invoices,
     stored_balances,
     stored_raw_invoices,
 )
 from ledgerflow.sources.storage import committed_output, read_stored, table_exists, write_by_day
-from ledgerflow.sources.tables import RAW_INVOICE_COLUMNS, raw_invoice_schema
+from ledgerflow.sources.tables import RAW_INVOICE_COLUMNS
 from ledgerflow.streaming.arrivals import batch_folder, run_available
 from ledgerflow.session import checkpointed
 
@@ -108,7 +110,7 @@ def stored_contributions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def current_balances(spark: SparkSession, root: str) -> DataFrame:
-    return read_stored(spark, table_path(root, BALANCES), balance_schema(spark))
+    return stored_balances(spark, root)
 
 
 # ---------------------------------------------------------- contributions
@@ -116,7 +118,7 @@ def current_balances(spark: SparkSession, root: str) -> DataFrame:
 
 def _signed_parts(raw: DataFrame, sign: int) -> DataFrame:
     staged = stage_invoices(raw)
-    c = balance_contribution("status", "amount_usd").cast(MONEY_DECIMAL)
+    c = as_money(balance_contribution("status", "amount_usd"))
     return staged.select(
         ORG,
         F.to_date("created_at").alias(DAY),
@@ -161,7 +163,7 @@ def initialize(base_raw: DataFrame, root: str) -> None:
     """
     spark = base_raw.sparkSession
     if stored_raw_invoices(spark, root) is None:
-        merge_raw_invoices(base_raw, spark.createDataFrame([], raw_invoice_schema()), root)
+        merge_raw_invoices(base_raw, root)
     if not table_exists(spark, table_path(root, CONTRIBUTIONS)):
         merged = stored_raw_invoices(spark, root).select(*RAW_INVOICE_COLUMNS)
         sums = day_sums(_signed_parts(merged, 1)).select(
@@ -184,8 +186,7 @@ def batch_deltas(batch: DataFrame, batch_id: int, root: str) -> DataFrame:
     path = batch_folder(table_path(root, DELTAS), batch_id)
     if not committed_output(spark, path):
         arriving = batch.select(*RAW_INVOICE_COLUMNS)
-        ids = arriving.select("invoice_id").distinct()
-        old = stored_raw_invoices(spark, root).join(ids, "invoice_id", "left_semi").select(*RAW_INVOICE_COLUMNS)
+        old = earlier_versions(stored_raw_invoices(spark, root), arriving).select(*RAW_INVOICE_COLUMNS)
         new = inc.upsert_raw_invoices(old, arriving)
         deltas = day_sums(_signed_parts(old, -1).unionByName(_signed_parts(new, 1))).where(
             (F.col("d_sum") != 0) | (F.col("d_nonnull") != 0) | (F.col("d_rows") != 0)
@@ -197,14 +198,10 @@ def batch_deltas(batch: DataFrame, batch_id: int, root: str) -> DataFrame:
 def apply_deltas(deltas: DataFrame, batch_id: int, root: str) -> None:
     """Add the deltas to the touched days of the contribution table, once per batch."""
     spark = deltas.sparkSession
-    days = [r[0] for r in deltas.select(DAY).distinct().collect()]
+    days = inc.distinct_values(deltas, DAY)
     if not days:
         return
-    stored = stored_contributions(spark, root)
-    in_days = F.col(DAY).isin([d for d in days if d is not None])
-    if None in days:
-        in_days = in_days | F.col(DAY).isNull()
-    current = stored.where(in_days).withColumn("_k", surrogate_key(ORG, DAY))
+    current = stored_contributions(spark, root).where(inc.is_one_of(DAY, days)).withColumn("_k", surrogate_key(ORG, DAY))
     d = deltas.withColumn("_k", surrogate_key(ORG, DAY)).select(
         "_k", F.col(ORG).alias("_org"), F.col(DAY).alias("_day"), "d_sum", "d_nonnull", "d_rows"
     )
@@ -233,23 +230,20 @@ def _null_safe_anti(df: DataFrame, keys: DataFrame, col: str) -> DataFrame:
     return df.join(k, df[col].eqNullSafe(k["_k"]), "left_anti")
 
 
-def restate_organizations(orgs: DataFrame, root: str) -> DataFrame:
-    """Recompute the affected organizations' balances and rewrite the days where a row changed."""
+def restate_organizations(orgs: DataFrame, touched: list, root: str) -> DataFrame:
+    """Recompute the affected organizations' balances and rewrite the days where a row changed.
+
+    ``touched`` are the days of the changes; no balance before the first of them can differ.
+    """
     spark = orgs.sparkSession
     fresh = checkpointed(balances_from_contributions(_null_safe_semi(stored_contributions(spark, root), orgs, ORG)))
-    stored = stored_balances(spark, root)
-    changed_days = inc.compare_balances(_null_safe_semi(stored, orgs, ORG), fresh).select(DAY).distinct()
-    others = _null_safe_anti(stored, orgs, ORG)
-    rewrite = checkpointed(
-        _null_safe_semi(others, changed_days, DAY).unionByName(_null_safe_semi(fresh, changed_days, DAY))
-    )
-    if covers(rewrite, changed_days, DAY):
-        write_by_day(rewrite, table_path(root, BALANCES), within=ORG, touched_only=True)
-    else:
-        # A changed day lost its last row; dynamic overwrite cannot empty a
-        # partition, so the whole table is replaced (rare: a day's only
-        # invoices moved to another day or organization).
-        write_by_day(checkpointed(others.unionByName(fresh)), table_path(root, BALANCES), within=ORG)
+    since = F.lit(True) if None in touched or not touched else F.col(DAY) >= F.lit(min(touched))
+    stored = stored_balances(spark, root).where(since)
+    changed = inc.distinct_values(inc.compare_balances(_null_safe_semi(stored, orgs, ORG), fresh.where(since)), DAY)
+    if changed:
+        in_days = inc.is_one_of(DAY, changed)
+        rows = checkpointed(_null_safe_anti(stored.where(in_days), orgs, ORG).unionByName(fresh.where(in_days)))
+        write_by_day(mark_emptied(rows, DAY, changed), table_path(root, BALANCES), within=ORG, touched_only=True)
     return fresh
 
 
@@ -257,10 +251,10 @@ def apply_batch(batch: DataFrame, batch_id: int, root: str) -> None:
     """Fold one micro-batch of landed rows into the stored invoices, balances and alerts."""
     spark = batch.sparkSession
     deltas = batch_deltas(batch, batch_id, root)
-    merge_raw_invoices(batch, batch.select(*RAW_INVOICE_COLUMNS), root)
+    merge_raw_invoices(batch, root)
     apply_deltas(deltas, batch_id, root)
     orgs = checkpointed(deltas.select(ORG).distinct())
-    fresh = restate_organizations(orgs, root)
+    fresh = restate_organizations(orgs, inc.distinct_values(deltas, DAY), root)
     kept = _null_safe_anti(latest_alerts(spark, root), orgs, ORG)
     new_alerts = al.balance_alerts(bal.balance_changes(fresh))
     store_alert_version(checkpointed(kept.unionByName(new_alerts)), root, batch_id)

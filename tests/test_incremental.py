@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from conftest import raw_invoices
+from sample_rows import raw_invoices
 
 from ledgerflow.operators import balances as bal
 from ledgerflow.operators import incremental as inc
@@ -84,11 +84,11 @@ def test_stored_merge_rewrites_only_touched_months(spark, scratch):
 
     base = raw_invoices(spark, BASE + [_inv("9", "4", "open", "3", "2024-02-10 10:00:00", OLD)])
     first, second = raw_invoices(spark, ARRIVALS[:1]), raw_invoices(spark, ARRIVALS[1:])
-    merge_raw_invoices(base, first, scratch)
-    got = merge_raw_invoices(base, second, scratch).select(*RAW_INVOICE_COLUMNS)
+    merge_raw_invoices(base.unionByName(first), scratch)
+    got = merge_raw_invoices(second, scratch).select(*RAW_INVOICE_COLUMNS)
     want = inc.upsert_raw_invoices(base, first.unionByName(second))
     assert sorted(got.collect()) == sorted(want.collect())
-    again = merge_raw_invoices(base, second, scratch).select(*RAW_INVOICE_COLUMNS)
+    again = merge_raw_invoices(second, scratch).select(*RAW_INVOICE_COLUMNS)
     assert sorted(again.collect()) == sorted(want.collect())
 
 
@@ -98,8 +98,8 @@ def test_stored_merge_clears_a_month_left_without_rows(spark, scratch):
 
     base = raw_invoices(spark, BASE + [_inv("9", "4", "open", "3", "2024-02-10 10:00:00", OLD)])
     moved = raw_invoices(spark, [_inv("9", "4", "open", "3", "2024-03-10 10:00:00", NEW)])
-    merge_raw_invoices(base, raw_invoices(spark, ARRIVALS), scratch)
-    got = merge_raw_invoices(base, moved, scratch).select(*RAW_INVOICE_COLUMNS)
+    merge_raw_invoices(base.unionByName(raw_invoices(spark, ARRIVALS)), scratch)
+    got = merge_raw_invoices(moved, scratch).select(*RAW_INVOICE_COLUMNS)
     want = inc.upsert_raw_invoices(base, raw_invoices(spark, ARRIVALS).unionByName(moved))
     assert sorted(got.collect()) == sorted(want.collect())
     assert got.where("invoice_id = '9'").count() == 1
@@ -125,3 +125,42 @@ def test_seed_search_reaches_past_recent_days(spark):
     for recent_days in (0, 1, 35, 1000):
         restated = inc.restated_balances(staged, target, cutoff, recent_days)
         assert inc.compare_balances(inc.merge_on_key(target, restated), full).count() == 0
+
+
+def test_stored_merge_takes_late_base_rows_and_null_ids(spark, scratch):
+    from ledgerflow.plans.incremental import merge_raw_invoices
+    from ledgerflow.sources.tables import RAW_INVOICE_COLUMNS
+
+    base = raw_invoices(spark, BASE + [_inv(None, "4", "open", "3", "2024-02-10 10:00:00", OLD)])
+    late = raw_invoices(spark, [_inv("12", "5", "open", "7", "2024-01-05 10:00:00", OLD), _inv(None, "4", "paid", "3", "2024-03-10 10:00:00", NEW)])
+    merge_raw_invoices(base, scratch)
+    got = merge_raw_invoices(late, scratch).select(*RAW_INVOICE_COLUMNS)
+    assert got.where("invoice_id = '12'").count() == 1
+    assert sorted(got.collect(), key=str) == sorted(inc.upsert_raw_invoices(base, late).collect(), key=str)
+
+
+def test_next_night_finishes_a_stopped_run(spark, scratch):
+    staged = stage_invoices(inc.upsert_raw_invoices(raw_invoices(spark, BASE), raw_invoices(spark, ARRIVALS)))
+    incremental.seed_balances(stage_invoices(raw_invoices(spark, BASE)), scratch)
+    incremental.write_state(spark, scratch, "2024-07-02 00:00:00", dt.date(2024, 6, 28), "pending")
+    got = incremental.refresh_balances(staged, scratch, "2024-07-09 00:00:00")
+    assert inc.compare_balances(got, bal.daily_balances(staged)).count() == 0
+
+
+def test_touched_days_prune_the_stored_balances(spark, scratch):
+    stored = incremental.seed_balances(stage_invoices(raw_invoices(spark, BASE)), scratch)
+    rows = inc.touched_partition_rows(stored, stored.where("date_day = '2024-06-29'"))
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    filters = [line for line in plan.splitlines() if "FileScan" in line]
+    assert filters and all("date_day" in line.split("PartitionFilters: [")[1].split("]")[0] for line in filters)
+
+
+def test_amount_out_of_range_counts_as_missing(spark):
+    from ledgerflow.operators.quality import check_amount_range
+
+    # Made-up amounts: the first two have too many digits for exact sums.
+    rows = [_inv("1", "1", "open", "1e30", "2024-06-28 10:00:00", OLD), _inv("2", "1", "open", "1e999", "2024-06-28 11:00:00", OLD),
+            _inv("3", "1", "open", "5", "2024-06-28 12:00:00", OLD)]
+    staged = stage_invoices(raw_invoices(spark, rows))
+    assert [r.financial_balance_usd for r in bal.daily_balances(staged).collect()] == [5.0]
+    assert 1 in [r.invoice_id for r in check_amount_range(staged).collect()]

@@ -25,7 +25,7 @@ def _csv_lines(folder):
 
 def test_export_is_ordered_with_header(spark, scratch):
     path = os.path.join(scratch, "export")
-    export_csv(al.alerts_newest_first(_alerts(spark)), path)
+    export_csv(_alerts(spark).repartition(3), path, al.newest_first())
     lines = _csv_lines(path)
     assert lines[0] == "organization_id,date_day,financial_balance_usd,previous_financial_balance_usd,pct_change_financial_balance"
     assert [ln.split(",")[1] for ln in lines[1:]] == ["2024-06-03", "2024-06-02", "2024-06-01"]
@@ -69,7 +69,7 @@ def test_export_new_alerts_records_and_skips(spark, scratch):
 
 
 def test_nightly_run_from_csv(spark, scratch):
-    from conftest import raw_invoices, raw_organizations
+    from sample_rows import raw_invoices, raw_organizations
 
     from ledgerflow.plans.nightly import nightly_run
 
@@ -87,3 +87,16 @@ def test_nightly_run_from_csv(spark, scratch):
     assert report.count() == 31 and report.where("outcome = 'error'").count() == 0
     lines = _csv_lines(export)
     assert lines[1] == "1,2024-06-30,400.0,100.0,3.0"
+
+
+def test_csv_files_are_read_by_their_own_headers(spark, scratch):
+    from ledgerflow.sources.csv_ingest import ingest_raw_csv
+
+    # Made-up deliveries: another order, a missing and an extra column, a field with a line break, an empty file.
+    folder = os.path.join(scratch, "two words")
+    os.mkdir(folder)
+    for name, text in [("a.csv", "Id,name,day\n1,x,2024-01-01\n"), ("b.csv", 'day,more,ID\n2024-02-02,"a\nb",2\n,c,3\n'), ("c.csv", "")]:
+        with open(os.path.join(folder, name), "w") as out:
+            out.write(text)
+    rows = ingest_raw_csv(spark, folder, ["id", "name", "day"], "2024-07-01 00:00:00").drop("loaded_at").collect()
+    assert sorted(map(tuple, rows)) == [("1", "x", "2024-01-01"), ("2", None, "2024-02-02"), ("3", None, None)]

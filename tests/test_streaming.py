@@ -2,7 +2,7 @@
 
 import os
 
-from conftest import multiset, raw_invoices
+from sample_rows import multiset, raw_invoices
 
 from ledgerflow.operators import alerts as al
 from ledgerflow.operators import balances as bal
@@ -149,8 +149,20 @@ def test_replayed_batch_is_not_counted_twice(spark, scratch):
     batch = raw_invoices(spark, LANDINGS[2])
     # The first attempt stops after its deltas were stored, merged and applied, before the balances were written.
     deltas = sb.batch_deltas(batch, 0, root)
-    sb.merge_raw_invoices(batch, batch, root)
+    sb.merge_raw_invoices(batch, root)
     sb.apply_deltas(deltas, 0, root)
     sb.apply_batch(batch, 0, root)
     full = bal.daily_balances(stage_invoices(inc.upsert_raw_invoices(base, batch)))
     assert inc.compare_balances(sb.current_balances(spark, root), full).count() == 0
+
+
+def test_day_left_without_invoices_is_cleared(spark, scratch):
+    base = raw_invoices(spark, [dict(invoice_id="1", organization_id="1", status="open", amount="9", fx_rate="1",
+                                     created_at=day, loaded_at="2024-07-01 00:00:00") for day in ("2024-05-03 10:00:00",)])
+    moved = raw_invoices(spark, [dict(invoice_id="1", organization_id="1", status="open", amount="9", fx_rate="1",
+                                      created_at="2024-06-03 10:00:00", loaded_at="2024-07-02 00:00:00")])
+    root = os.path.join(scratch, "wh")
+    sb.initialize(base, root)
+    sb.apply_batch(moved, 0, root)
+    sb.apply_batch(moved, 0, root)
+    assert [(str(r.date_day), r.financial_balance_usd) for r in sb.current_balances(spark, root).collect()] == [("2024-06-03", 9.0)]
