@@ -30,8 +30,8 @@ MAX_TRAINING_ROWS = 10_000
 STEM_LENGTHS = (4, 5, 6)
 # Features with the strongest evidence that may become features.
 MAX_FEATURES = 256
-# Least evidence, in nats, that a feature's share of toxic documents is not chance.
-MIN_EVIDENCE = 16.0
+# Least evidence, in nats, that a feature's share of toxic documents is not chance; about the logarithm of how many are tried.
+MIN_EVIDENCE = 12.0
 # Least share of the labelled documents that must hold a feature.
 MIN_SHARE = 0.003
 
