@@ -37,7 +37,6 @@ from ledgerflow.sources.storage import (
     publish_view,
     read_csv_export,
     read_stored,
-    table_exists,
     write_by_day,
     write_clustered,
     write_table,

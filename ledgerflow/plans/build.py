@@ -13,7 +13,6 @@ start from the compact stored table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ledgerflow.operators import alerts as al
 from ledgerflow.operators import balances as bal
