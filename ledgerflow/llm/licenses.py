@@ -84,9 +84,24 @@ RULES = (
     ("Unlicense", ("unlicense",)),
     ("all-rights-reserved", ("reserved",)),
 )
-# A sentence ends at a full stop, colon or the like before white space, at an empty line, and before a line that
-# begins like a known sentence.  Other line breaks may lie within a wrapped sentence.
-SENTENCE_END = r"(?<=[.!?:])\s+|\n\s*\n|\n(?=" + "|".join(sorted({re.escape(s[:14]) for s in SENTENCES.values()})) + ")"
+# Signs, line breaks and comment marks that may stand between two words of a sentence.
+GAP = r"[^\p{L}\p{N}]{1,80}"
+
+
+def _loosely(words: str) -> str:
+    return GAP.join(re.findall(r"\w+", words))
+
+
+# Stops within known sentences, as in "free software: you can", do not end them.
+WITHIN = "|".join(sorted({
+    f"(?<={re.escape(s[:stop.start()].split()[-1])}[.!?:]){GAP}{_loosely(s[stop.end():][:20])}"
+    for s in SENTENCES.values() for stop in re.finditer(r"[.!?:]\s+", s)}))
+STARTS = "|".join(sorted({_loosely(s[:14]) for s in SENTENCES.values()}))
+# A sentence ends at a full stop, colon or the like before white space, at a line without letters and digits unless an
+# address follows, and before a line that begins like a known sentence, whatever comment marks stand in front of it.
+# Other line breaks may lie within a wrapped sentence.
+SENTENCE_END = (rf"(?<=[.!?:])(?!{WITHIN})\s+"
+                rf"|\n[^\p{{L}}\p{{N}}\n]*+(?:\n(?!{GAP}http|http)|(?={STARTS}))")
 
 
 def _reduced(sentence: str) -> str:
@@ -100,7 +115,7 @@ def _identifiers(text: Column) -> Column:
     shortest, longest = min(map(len, known)), 2 * max(map(len, known))
     # Most sentences have another length or none of the words, and are dropped before they are reduced.
     candidates = F.filter(F.split(text, SENTENCE_END), lambda s: F.length(s).between(shortest, longest)
-                          & s.rlike("(?i)licen[sc]e|permi|redistribut|warranty|copyright|endorse|rights reserved|public domain"))
+                          & s.rlike(r"(?i)licen[sc]e|permi|redistribut|warranty|copyright|endorse|rights\W+reserved|public\W+domain"))
     reduced = F.transform(candidates, lambda s: F.trim(F.regexp_replace(F.lower(s), "[^a-z0-9]+", " ")))
     return F.filter(F.transform(reduced, lambda s: F.try_element_at(names, s)), lambda name: name.isNotNull())
 

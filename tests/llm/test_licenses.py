@@ -1,5 +1,7 @@
 """Licence rules over sequences of known sentences."""
 
+import textwrap
+
 from text_rows import documents, odd_documents
 
 from ledgerflow.llm import licenses as lic
@@ -7,6 +9,10 @@ from ledgerflow.llm import licenses as lic
 S = lic.SENTENCES
 
 
+def _wrapped(sentence: str, width: int) -> list[str]:
+    return textwrap.wrap(sentence, width, break_long_words=False, break_on_hyphens=False)
+
+
 def test_rules_match_ordered_sentences(spark):
     texts = [
         f"Copyright someone.\n\n{S['mit_grant']}\n\n{S['mit_notice'].upper()}\n\n{S['mit_warranty']}",
@@ -20,6 +26,34 @@ def test_rules_match_ordered_sentences(spark):
     assert got[4][1] == ["bsd_binary", "bsd_source"]
 
 
+def test_every_sentence_is_found_alone_wrapped_and_in_comments(spark):
+    names, texts = [], []
+    for name, sentence in S.items():
+        comment = "\n".join(f" * {line}" for line in _wrapped(sentence, 60))
+        forms = [sentence, f"Some words before. {sentence}\n\nMore words.", sentence.replace(" ", "\n"), sentence.replace(" ", "\r\n"),
+                 f"/*\n * Copyright 2024 Someone\n{comment}\n *\n * More words\n */",
+                 *("\n".join(f"{mark} {line}" for line in ["Copyright 2024 Someone", *_wrapped(sentence, width), "", "More"])
+                   for mark in ("#", "//", "--", ";;") for width in (20, 33, 47, 72))]
+        texts += forms
+        names += [name] * len(forms)
+    rows = lic.scan_licenses(documents(spark, texts)).orderBy("doc_id").collect()
+    assert [(n, t) for n, t, r in zip(names, texts, rows, strict=True) if r.sentences != [n]] == []
+
+
+def test_standard_notices(spark):
+    apache = """# Copyright 2024 Someone
+# Licensed under the Apache License, Version 2.0 (the "License");
+# you may not use this file except in compliance with the License.
+# You may obtain a copy of the License at
+#
+#     http://www.apache.org/licenses/LICENSE-2.0
+#
+# Unless required by applicable law"""
+    rows = lic.scan_licenses(documents(spark, [apache, f"{S['gpl_grant_3']}\n\n{S['gpl_warranty']}"])).orderBy("doc_id").collect()
+    assert [(r.licenses, r.sentences) for r in rows] == [
+        (["Apache-2.0"], ["apache_grant", "apache_copy"]), (["GPL-3.0-or-later"], ["gpl_grant_3", "gpl_warranty"])]
+
+
 def test_odd_rows(spark):
     rows = lic.scan_licenses(odd_documents(spark)).collect()
     assert len(rows) == 9 and all(r.licenses == [] and r.sentences == [] for r in rows)
