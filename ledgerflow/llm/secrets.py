@@ -1,7 +1,8 @@
 """Secrets in text: long mixed strings, sorted out by a random forest.
 
-Every run of letters, digits and a few signs that holds a digit is a candidate.
-Its length, its changes between kinds of characters, how much of it are dictionary
+Candidates are long runs of letters, digits and a few signs that hold a digit or
+begin like a known kind of key, whatever is assigned to a name such as "password"
+or "token", and passwords in addresses.  A candidate's length, its changes between kinds of characters, how much of it are dictionary
 words, whether it is part of a path, and the words beside it go into a random
 forest trained on labelled findings, which removes the false positives.  The
 trained trees are turned into one SQL expression, so documents are scanned and
@@ -17,7 +18,19 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-CANDIDATE = r"(?<![A-Za-z0-9_+/-])(?=[A-Za-z_+/-]*+[0-9])[A-Za-z0-9_+/-]{12,}+={0,2}"
+KNOWN_KEY = (r"(?:(?:AKIA|ASIA)[A-Z0-9]{16}|gh[opsru]_[A-Za-z0-9]{20}|github_pat_|glpat-[A-Za-z0-9_-]{16}|xox[abprs]-|AIza[A-Za-z0-9_-]{30}"
+             r"|sk-[A-Za-z0-9]{20}|[sr]k_live_|hf_[A-Za-z0-9]{20}|npm_[A-Za-z0-9]{20})")
+RUN = rf"(?<![A-Za-z0-9_+/-])(?=[A-Za-z_+/-]*+[0-9]|{KNOWN_KEY})[A-Za-z0-9_+/-]{{12,}}+={{0,2}}"
+# What stands between the name and the value of an assignment.  The short form is tried first, as it rules out most places.
+ASSIGNS = r"[:=]>?\s{0,3}[\"'`]?(?:[Bb]earer |[Bb]asic )?"
+SECRET_NAME = r"(?i:passwor[dt]|passwd|passphrase|pass|pwd|secret|token|credentials?|key|auth|authorization)[0-9]?(?:[_-]\w{1,16})?"
+# A value goes on to a space or quote, without the punctuation after it and without the next setting of "a=1;b=2".
+VALUE = (r"(?:(?<=[\"'`])[^\s\"'`]{6,}+(?=[\"'`])"
+         r"|[^\s\"'`&;.,:)\]}]*+(?:[&;.,:)\]}]++(?<![&;](?=\w{1,40}=))(?![\s\"'`]|$)[^\s\"'`&;.,:)\]}]*+)*+)")
+ASSIGNED = (rf"(?<=[:=>\s\"'`])(?=[^\s\"'`]{{6}})(?<={ASSIGNS})(?<={SECRET_NAME}[\"']?\s{{0,3}}{ASSIGNS})"
+            rf"(?!(?i:bearer|basic)\s){VALUE}(?<=[^\s\"'`]{{6}})")
+IN_ADDRESS = r"(?<=:)(?<=://[^\s/:@]{0,60}:)[^\s/]{3,200}(?=@)"
+CANDIDATE = f"{IN_ADDRESS}|{ASSIGNED}|{RUN}"
 # Characters before and after a candidate whose words are looked at.
 BEFORE, AFTER = 40, 20
 WORDS = (
@@ -26,6 +39,16 @@ WORDS = (
 )
 SECRET_WORD = r"(?i)(key|token|secret|passw|pwd|credential|auth|bearer|private|access)[a-z_-]*[\"']?\s*[:=]?\s*[\"']?$"
 HARMLESS_WORD = r"(?i)\b(sha-?[0-9]*|md5|commit|revision|checksum|digest|hash|uuid|etag|isbn|phone|order|card|id)\W*$"
+PASSWORD_WORD = r"(?i)(pass|pwd)[a-z0-9_-]*[\"']?\s*[:=]>?\s*[\"'`]?$"
+# Values that name or hide a secret instead of giving it: variables, calls, addresses and stars.
+REFERENCE = r"^[$<{%\[(]|^\W+$|^[xX*.]+$|^[a-z]+://|^[A-Za-z_]+([.][A-Za-z_]+)*[(\[]|^[A-Za-z_]+([.][A-Za-z_]+)+$"
+
+
+def _quoted(pattern: str) -> str:
+    """The pattern as a SQL string."""
+    return "'" + pattern.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 # SQL of every feature of a candidate ``c`` (value, before, after).
 FEATURES = {
     "length": "length(c.value)",
@@ -36,8 +59,12 @@ FEATURES = {
     "separators": "length(regexp_replace(c.value, '[^_/-]', '')) / length(c.value)",
     "path": "cast(c.before rlike '[./@#?&%]$' or c.after rlike '^[./@?&#%][A-Za-z0-9]' as int)",
     "assigned": "cast(c.before rlike '[:=]\\\\s*[\\\"\\']?$' as int)",
-    "secret_word": f"cast(c.before rlike r\"\"\"{SECRET_WORD}\"\"\" as int)",
+    "secret_word": f"cast(c.before rlike {_quoted(SECRET_WORD)} as int)",
     "harmless_word": f"cast(c.before rlike r'{HARMLESS_WORD}' as int)",
+    "password_word": f"cast(c.before rlike {_quoted(PASSWORD_WORD)} as int)",
+    "known_key": f"cast(c.value rlike {_quoted('^' + KNOWN_KEY)} as int)",
+    "in_address": "cast(c.before rlike '://[^\\\\s/:@]*:$' and c.after like '@%' as int)",
+    "reference": f"cast(c.value rlike {_quoted(REFERENCE)} as int)",
 }
 TREES, DEPTH = 15, 6
 EXAMPLES = 4_000
@@ -55,6 +82,17 @@ def labelled_findings(spark: SparkSession, rows: int = EXAMPLES) -> DataFrame:
     digits = f"translate({hexed}, 'abcdef', '482915')"
     word = f"translate({more}, '0123456789abcdef', 'etaoinshrdlucmfw')"
     uuid = f"concat_ws('-', substr({hexed}, 1, 8), substr({hexed}, 9, 4), substr({hexed}, 13, 4), substr({hexed}, 17, 4), substr({hexed}, 21, 12))"
+    letters = f"translate({base64}, '0123456789+/', 'gHjKmNpQrStV')"
+    # A number that does not follow the order of the kinds.
+    pick = "crc32(cast(id as string))"
+    password = f"element_at(array('password=', 'password: ', 'Password = \"', 'db_password=', 'passwd: ', 'PWD=', '\"password\": \"'), cast({pick} % 7 + 1 as int))"
+    name = f"element_at(array('token: ', 'key: ', 'key = ', 'secret: ', 'auth=', 'access_token = '), cast({pick} % 6 + 1 as int))"
+    words = f"concat_ws('-', substr({word}, 1, 4 + {pick} % 4), substr({word}, 9, 5), substr({word}, 15, 3 + {pick} % 5), substr({word}, 24, 6))"
+    short = f"concat(substr({word}, 1, 5 + {pick} % 4), {pick} % 100)"
+    signs = f"concat(initcap(substr({word}, 1, 3 + {pick} % 3)), {pick} % 10, substr({word}, 9, 3), substr('&!#$%*?', 1 + {pick} % 7, 1), id % 7, '!', substr({word}, 14, {pick} % 5))"
+    reference = (f"element_at(array('${{DB_PASSWORD}}', '<your-password>', '********', 'xxxxxxxx', '%(password)s', 'getpass.getpass()', "
+                 f"concat('os.environ[', substr({word}, 1, 6), ']'), concat(substr({word}, 1, 5), '.', substr({word}, 7, 6)), "
+                 f"concat('https://', substr({word}, 1, 7), '.example/', substr({word}, 9, 5))), cast({pick} % 9 + 1 as int))")
     some = f"concat(substr({word}, 1, 7), ' ', substr({word}, 8, 5))"
     kinds = [
         (hexed, f"concat({some}, ' token = \"')", "'\" '", 1),
@@ -64,6 +102,17 @@ def labelled_findings(spark: SparkSession, rows: int = EXAMPLES) -> DataFrame:
         (f"concat('ghp_', {base64})", f"concat({some}, ' ')", "' '", 1),
         (base64, f"concat({some}, ' api_key: ')", f"concat(' ', {some})", 1),
         (f"substr({base64}, 1, 24)", f"concat({some}, ' secret = ''')", "''' '", 1),
+        (f"concat('AKIA', translate({capital}, '0123456789', 'QRSTUVWXYZ'))", f"concat({some}, ' ')", "' '", 1),
+        (letters, f"concat({some}, ' ', {name})", "' '", 1),
+        (words, f"concat({some}, ' ', {password})", "' '", 1),
+        (short, f"concat({some}, ' ', {password})", "' '", 1),
+        (signs, f"concat({some}, ' ', {password})", "' '", 1),
+        (f"if({pick} % 2 = 0, {short}, {words})", f"concat({some}, ' postgres://', substr({word}, 30, 5), ':')", "'@db.example/main '", 1),
+        (f"substr({word}, 1, 6 + {pick} % 7)", f"concat({some}, ' ', {password})", f"concat(' ', {some})", 0),
+        (f"substr({word}, 1, 6 + {pick} % 7)", f"concat({some}, ' ', {name})", f"concat(' ', {some})", 0),
+        (words, f"concat({some}, ' ', {name})", f"concat(' ', {some})", 0),
+        (reference, f"concat({some}, ' ', {password})", "' '", 0),
+        (reference, f"concat({some}, ' ', {name})", "' '", 0),
         (f"substr({digits}, 1, 12 + id % 9)", f"concat({some}, ' ')", f"concat(' ', {some})", 0),
         (f"substr({digits}, 1, 16)", "'Card number: '", "'. '", 0),
         (hexed, f"concat({some}, ' commit ')", "' '", 0),
@@ -111,7 +160,7 @@ def _with_candidates(docs: DataFrame, votes: str) -> DataFrame:
     return cut.withColumn("_found", F.expr(f"""
         transform(
           transform(
-            transform(_values, (v, i) -> struct(v as value, right(_between[i], {BEFORE}) as before, left(_between[i + 1], {AFTER}) as after)),
+            transform(_values, (v, i) -> struct(v as value, right(concat(if(i > 0, _values[i - 1], ''), _between[i]), {BEFORE}) as before, left(_between[i + 1], {AFTER}) as after)),
             c -> struct(c.value as value, c.before as before, array({', '.join(f'cast({sql} as double)' for sql in FEATURES.values())}) as f)),
           c -> struct(c.value as value, c.before as before, {votes} as score))"""))
 

@@ -31,6 +31,36 @@ def test_finds_and_redacts(spark, votes):
     assert all(r.n_chars == len(r.text) and (r.label, r.key) == (7, "k") for r in rows)
 
 
+def test_finds_keys_without_digits_and_assigned_passwords(spark, votes):
+    cloud = "AKIA" + "QZHMNBKXWPLRTSDV"
+    secret = [
+        (f"aws {cloud} here", cloud), ("password=correct-horse-battery-staple", "correct-horse-battery-staple"),
+        ("login with password=hunter2, then go on", "hunter2"), ('password = "Tr0ub4dor&3!xyz"', "Tr0ub4dor&3!xyz"),
+        ("Server=db;Password=Blue7kite!;Encrypt=yes", "Blue7kite!"), ("db_password2=hunter2", "hunter2"),
+        ("see postgres://admin:hunter2@db.example/main", "hunter2"), ('{"password": "Tr0ub4dor&3."}', "Tr0ub4dor&3."),
+    ]
+    harmless = ["Password: required for all users", "password=${DB_PASSWORD}", "The key: remember what was said", "password = getpass.getpass()",
+                "token: https://pages.example/tokens", "at http://pages.example:8080/a@b"]
+    rows = secrets.find_secrets(documents(spark, [t for t, _ in secret] + harmless), votes).collect()
+    assert sorted((r.doc_id, r.secret) for r in rows) == [(i, s) for i, (_, s) in enumerate(secret, 1)]
+
+
+def _candidates(text: str):
+    return secrets.F.regexp_extract_all(text, secrets.F.lit(secrets.CANDIDATE), secrets.F.lit(0))
+
+
+def test_long_values_are_one_candidate(spark):
+    value = "a7.b&" * 40_000 + "z"
+    docs = documents(spark, [f"password={value}", f"x {'=' * 50_000} {':' * 50_000}"])
+    assert [r[0] for r in docs.orderBy("doc_id").select(_candidates("text")).collect()] == [[value], []]
+
+
+def test_every_labelled_finding_is_a_candidate(spark):
+    findings = secrets.labelled_findings(spark).where("label = 1").selectExpr("value", "concat(before, value, after) text")
+    missed = findings.where(~secrets.F.array_contains(_candidates("text"), secrets.F.col("value")))
+    assert missed.collect() == []
+
+
 def test_held_out_findings(spark, votes):
     findings = secrets.labelled_findings(spark, 8_000).subtract(secrets.labelled_findings(spark))
     texts = findings.selectExpr("xxhash64(value, before, after) doc_id", "concat(before, value, after) text", "label")
