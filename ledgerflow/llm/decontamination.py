@@ -6,6 +6,8 @@ seeds of the benchmark are joined with those of every document by their hashes,
 and the words around each hit are then compared one by one.  A leak is a stretch
 of ``WINDOW`` aligned words of which at least ``MIN_EQUAL`` are the same.  The two
 masks together hit every such stretch, wherever its up to three replaced words are.
+Items shorter than that must agree in the same share of their words, and have
+shorter masks besides, which hit them wherever the replaced words are.
 
 The benchmark is split into blocks of bounded size.  Each block is broadcast as a
 table of seed hashes, and every document passes through it where it is read, so
@@ -27,16 +29,27 @@ from pyspark.sql import functions as F
 from ledgerflow.llm.text import keep_rows, texts_of
 
 MASKS = ("110111", "1100100011")
+# Masks for short items, and the numbers of words of the items that need them.
+SHORT_MASKS = {"1": (1, 1), "11": (2, 2), "111": (3, 3), "1111": (4, 11), "10111": (5, 11), "11011": (5, 11), "11101": (5, 11)}
 WINDOW = 15
 MIN_EQUAL = 12
 # Characters of benchmark text in one broadcast block.
 BLOCK_CHARS = 4_000_000
 WORD = re.compile(r"\w+")
+# Scripts written without spaces: Thai, Lao, Tibetan, Burmese, Khmer, Japanese and Chinese.
+UNSPACED = re.compile("[\u0e00-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u30ff\u31f0-\u31ff\u3400-\u4dbf\u4e00-\u9fff"
+                      "\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff]")
 # Odd multiplier that mixes word numbers into seed hashes.
 MIX = np.uint64(0x9E3779B97F4A7C15)
 FILTER_BITS = 22
 
 
+def _words(text: str) -> list[str]:
+    """Lower-case words; in scripts written without spaces every character is one."""
+    text = text.lower()
+    return WORD.findall(text if text.isascii() else UNSPACED.sub(r" \g<0> ", text))
+
+
 def _seed_hashes(words: np.ndarray, mask: str) -> np.ndarray:
     """One hash for every position at which the whole mask fits."""
     n = max(0, len(words) - len(mask) + 1)
@@ -55,28 +68,33 @@ class SeedTable:
         self.vocabulary: dict[str, int] = {}
         self.item_ids = items["item_id"].tolist()
         numbers = [
-            np.array([self.vocabulary.setdefault(w, len(self.vocabulary) + 1) for w in WORD.findall(text.lower())],
+            np.array([self.vocabulary.setdefault(w, len(self.vocabulary) + 1) for w in _words(text)],
                      dtype=np.int32)
             for text in items["text"]
         ]
         self.starts = np.cumsum([0, *(len(n) for n in numbers)])
         self.words = np.concatenate([*numbers, np.zeros(0, dtype=np.int32)])
-        item_of = np.repeat(np.arange(len(numbers)), [len(n) for n in numbers])
+        self.sizes = np.diff(self.starts)
+        item_of = np.repeat(np.arange(len(numbers)), self.sizes)
         self.seeds = []
-        for mask in MASKS:
+        for mask, (least, most) in (dict.fromkeys(MASKS, (1, len(self.words))) | SHORT_MASKS).items():
             hashes = _seed_hashes(self.words, mask)
             at = np.nonzero(item_of[:len(hashes)] == item_of[len(mask) - 1:])[0] if len(hashes) else np.zeros(0, int)
+            size = self.sizes[item_of[at]]
+            at = at[(size >= least) & (size <= most)]
+            if not len(at):
+                continue
             order = np.argsort(hashes[at], kind="stable")
             may_hit = np.zeros(1 << FILTER_BITS, dtype=bool)
             may_hit[hashes[at] >> np.uint64(64 - FILTER_BITS)] = True
-            self.seeds.append((hashes[at][order], at[order], may_hit))
+            self.seeds.append((mask, hashes[at][order], at[order], may_hit))
 
     def overlaps(self, text: str) -> list[tuple]:
         """``(item id, first word in the text, first word in the item, words, equal words)`` of every leak."""
         find = self.vocabulary.get
-        doc = np.array([find(w, 0) for w in WORD.findall(text.lower())], dtype=np.int32)
-        shifts = []
-        for mask, (hashes, places, may_hit) in zip(MASKS, self.seeds, strict=True):
+        doc = np.array([find(w, 0) for w in _words(text)], dtype=np.int32)
+        shifts = [np.zeros((0, 2), dtype=np.int64)]
+        for mask, hashes, places, may_hit in self.seeds:
             own = _seed_hashes(doc, mask)
             at = np.nonzero(may_hit[own >> np.uint64(64 - FILTER_BITS)])[0]
             low, high = (np.searchsorted(hashes, own[at], side) for side in ("left", "right"))
@@ -86,18 +104,25 @@ class SeedTable:
             item = np.searchsorted(self.starts, place, "right") - 1
             # An item and the shift between both texts name an alignment; each is compared once.
             shifts.append(np.stack([item, at - (place - self.starts[item])], axis=1))
+        pairs = np.unique(np.concatenate(shifts), axis=0)
+        sizes = self.sizes[pairs[:, 0]]
         found = []
-        for item, shift in np.unique(np.concatenate(shifts), axis=0):
+        # Short items may stand in a text very often, so all places of one size are compared at once.
+        for size in np.unique(sizes[sizes < WINDOW]).tolist():
+            item, shift = pairs[(sizes == size) & (pairs[:, 1] >= 0) & (pairs[:, 1] <= len(doc) - size)].T
+            equal = sum((self.words[self.starts[item] + i] == doc[shift + i]).astype(np.int64) for i in range(size))
+            leaks = np.nonzero(equal * WINDOW >= MIN_EQUAL * size)[0]
+            found += [(self.item_ids[i], at, 0, size, n)
+                      for i, at, n in zip(item[leaks].tolist(), shift[leaks].tolist(), equal[leaks].tolist(), strict=True)]
+        for item, shift in pairs[sizes >= WINDOW]:
             words = self.words[self.starts[item]:self.starts[item + 1]]
             begin, end = max(0, -shift), min(len(words), len(doc) - shift)
             equal = words[begin:end] == doc[begin + shift:end + shift]
-            size = min(WINDOW, len(words))
-            if len(equal) < size:
+            if len(equal) < WINDOW:
                 continue
-            sums = np.convolve(equal, np.ones(size, dtype=np.int64), "valid")
-            leaks = np.nonzero(sums * WINDOW >= MIN_EQUAL * size)[0]
+            leaks = np.nonzero(np.convolve(equal, np.ones(WINDOW, dtype=np.int64), "valid") >= MIN_EQUAL)[0]
             if len(leaks):
-                a, b = leaks[0], leaks[-1] + size
+                a, b = leaks[0], leaks[-1] + WINDOW
                 found.append((self.item_ids[item], int(a + begin + shift), int(a + begin), int(b - a),
                               int(equal[a:b].sum())))
         return found
@@ -117,9 +142,10 @@ def seed_tables(benchmark: DataFrame) -> Iterator:
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``(doc_id, item_id, doc_word, item_word, n_words, n_equal)`` of every benchmark passage in a document.
 
-    Words are runs of letters, digits and underscores, compared in lower case.
-    Items of fewer than six words hold no seed and are never reported; of items
-    shorter than ``WINDOW`` the same share of all words must agree.  NULL and
+    Words are runs of letters, digits and underscores, compared in lower case; in
+    scripts written without spaces every character is a word.  Of items shorter
+    than ``WINDOW`` the same share of all words must agree, so those of fewer than
+    five words are found where they stand unchanged.  NULL and
     empty texts hold no leak.  A passage given twice in a document, or by two
     items, is reported each time; repeated rows are reported each.
     """
