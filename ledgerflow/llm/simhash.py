@@ -60,8 +60,8 @@ def _fingerprints(texts: list[str], shingle_words: int) -> np.ndarray:
     return out
 
 
-def simhash_fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
-    """``(doc_id, fp)``: the SimHash of every whole text as a signed 64-bit integer.
+def simhash_fingerprints(docs: DataFrame, shingle_words: int, id_type: str = "long") -> DataFrame:
+    """``(doc_id, fp)``, with ids of the given type: the SimHash of every whole text as a signed 64-bit integer.
 
     Letters A-Z are lower-cased, words are split at ASCII white space, and
     repeated shingles count each time.  Texts with fewer words are hashed as a
@@ -73,8 +73,8 @@ def simhash_fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
             fps = _fingerprints(texts_of(batch, "text"), shingle_words).view(np.int64)
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(fps)], ["doc_id", "fp"])
 
-    plain = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    return plain.mapInArrow(run, "doc_id long, fp long")
+    plain = docs.select(F.col("doc_id").cast(id_type).alias("doc_id"), "text")
+    return plain.mapInArrow(run, f"doc_id {id_type}, fp long")
 
 
 def _fuzzy_keys(fps: DataFrame) -> DataFrame:
@@ -169,20 +169,33 @@ def simhash_groups(docs: DataFrame, shingle_words: int, max_bits: int = MAX_BITS
     but never name a group; a group that holds no id has a NULL ``component_id``.
     Rows that repeat a ``doc_id`` are returned each.
     """
-    prints = checkpointed(simhash_fingerprints(docs, shingle_words))
+    return _grouped(simhash_fingerprints(docs, shingle_words), max_bits).select("doc_id", "fp", "component_id")
+
+
+def _grouped(prints: DataFrame, max_bits: int) -> DataFrame:
+    """Add to ``prints(doc_id, fp)`` the smallest ``doc_id`` of each row's group as ``component_id``."""
+    prints = checkpointed(prints)
     distinct = checkpointed(prints.groupBy("fp").agg(F.min("doc_id").alias("first_doc")))
     linked = connected_components(near_links(distinct, max_bits)).withColumnRenamed("node", "fp")
     rooted = distinct.join(linked, "fp", "left").withColumn("root", F.coalesce("component", "fp"))
     named = rooted.groupBy("root").agg(F.min("first_doc").alias("component_id"))
-    return prints.join(checkpointed(rooted.join(named, "root").select("fp", "component_id")), "fp") \
-        .select("doc_id", "fp", "component_id")
+    return prints.join(checkpointed(rooted.join(named, "root").select("fp", "component_id")), "fp")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int, max_bits: int = MAX_BITS) -> DataFrame:
-    """Keep of each group of near duplicates the document with the smallest ``doc_id``, all columns unchanged.
+    """Keep exactly one row of each group of near duplicates, all columns unchanged.
 
-    Rows that share a ``doc_id`` are one document and stay or go together; rows
-    without an id cannot be named as copies and stay.
+    It is the one with the smallest ``doc_id``; rows without an id come last.  Rows
+    are told apart by id and text, so a row delivered twice is kept once, and
+    different texts under one id are judged each by itself.
     """
-    copies = simhash_groups(docs, shingle_words, max_bits).where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*(F.col(f"`{c}`") for c in docs.columns))
+    # A row's key is never NULL and sorts by id first.
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.coalesce(F.col("doc_id").cast("long"), F.lit(0)).alias("id"),
+                   F.xxhash64("text").alias("text"))
+    key_type = "struct<unnamed: boolean, id: bigint, text: bigint>"
+    keyed = docs.select(key.alias("doc_id"), "text")
+    kept = _grouped(simhash_fingerprints(keyed, shingle_words, key_type), max_bits) \
+        .where("doc_id = component_id").select(F.col("doc_id").alias("key")).distinct()
+    rows = docs.select(key.alias("key"), F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"))
+    once = rows.join(kept, "key", "left_semi").dropDuplicates(["key"])
+    return once.select(*(F.col("row").getField(c).alias(c) for c in docs.columns))

@@ -75,5 +75,13 @@ def test_groups_of_copies_and_odd_rows(spark):
     assert got[1] == got[2] == got[3] == 1 and got[None] == 5
     kept = simhash.drop_near_duplicates(docs, 4)
     assert kept.columns == docs.columns
-    assert sorted(str(r.doc_id) for r in kept.collect()) == sorted(["50", "53", "1", "4", "5", "5", "6", "7", "None"])
+    assert sorted(str(r.doc_id) for r in kept.collect()) == sorted(["50", "53", "1", "4", "5", "6", "7"])
     assert simhash.simhash_groups(docs.where("false"), 4).count() == 0
+
+
+def test_keeps_one_row_of_each_group(spark):
+    one, two, three = (" ".join(f"{c}{i}" for i in range(200)) for c in "abc")
+    rows = [(1, one), (2, one), (2, two), (3, three), (3, three), (None, three), (None, "no id here"), (None, "no id here")]
+    kept = simhash.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 4)
+    assert {tuple(r) for r in kept.collect()} == {(1, one), (2, two), (3, three), (None, "no id here")}
+    assert kept.count() == 4
