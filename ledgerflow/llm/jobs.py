@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.llm import (
-    archives, decontamination, languages, licenses, pieces, quality, secrets, simhash, toxicity, winnowing,
+    archives, byte_pairs, decontamination, languages, licenses, packing, pieces, quality, ranked_search, secrets, simhash,
+    token_alignment, toxicity, winnowing,
 )
 from ledgerflow.llm.text import held_out
 from ledgerflow.session import new_run_dir
@@ -16,6 +17,7 @@ from ledgerflow.session import new_run_dir
 # Near duplicates: words in a shingle, and bits in which two fingerprints may differ.
 SHINGLE_WORDS, MAX_BITS = 4, 4
 PIECE_MODEL = "piece_bpe_32k.model"
+BYTE_PAIR_VOCABULARY = "byte_bpe_50k.json"
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -27,6 +29,11 @@ def piece_transducer(model_file: str | None = None) -> pieces.PieceTransducer:
     return pieces.load_transducer(model_file or os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL))
 
 
+def byte_pair_encoder(vocabulary_file: str | None = None) -> byte_pairs.BytePairEncoder:
+    """The byte-pair vocabulary to encode with, by default the one in the folder ``TOKENIZER_DIR`` names."""
+    return byte_pairs.load_byte_pairs(vocabulary_file or os.path.join(os.environ["TOKENIZER_DIR"], BYTE_PAIR_VOCABULARY))
+
+
 def language_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Language of every document; one of four documents is held out from the model to measure it."""
     docs = _table(spark, source_dir, "documents")
@@ -87,3 +94,19 @@ def secret_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every secret in the documents."""
     votes = secrets.fit_secret_filter(secrets.labelled_findings(spark))
     return secrets.find_secrets(_table(spark, source_dir, "documents"), votes)
+
+
+def packing_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The training sequence and offset of every piece of every document."""
+    return packing.pack_documents(_table(spark, source_dir, "documents"), byte_pair_encoder()).drop("ids")
+
+
+def token_alignment_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How the byte-pair and SentencePiece tokens of every document correspond."""
+    pieces_b = token_alignment.load_pieces(os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL))
+    return token_alignment.align_tokens(_table(spark, source_dir, "documents"), byte_pair_encoder(), pieces_b)
+
+
+def ranked_search_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The documents that match each benchmark item best."""
+    return ranked_search.search_documents(_table(spark, source_dir, "documents"), _table(spark, source_dir, "benchmark"))
