@@ -20,7 +20,7 @@ from ledgerflow.operators import lineage
 from ledgerflow.operators import monitoring as mon
 from ledgerflow.operators import organizations as org
 from ledgerflow.operators import quality as q
-from ledgerflow.plans import build, incremental
+from ledgerflow.plans import build, incremental, snapshot
 from ledgerflow.streaming import arrivals as streaming_arrivals
 from ledgerflow.streaming import balances as streaming_balances
 from ledgerflow.operators.staging import (
@@ -37,7 +37,7 @@ from ledgerflow.sources.storage import (
     publish_view,
     read_csv_export,
     read_stored,
-    write_by_day,
+    replace_partitions,
     write_clustered,
     write_table,
 )
@@ -290,6 +290,13 @@ def incremental_build_job(spark: SparkSession, source_dir: str, as_of: str = INC
     return models[build.BALANCES]
 
 
+def latest_balance_snapshot_job(spark: SparkSession, source_dir: str, as_of: str = INCREMENTAL_AS_OF) -> DataFrame:
+    """Each organization's last balance, as the incremental build leaves it for the next refresh to restart from."""
+    root = _seeded_warehouse(spark, source_dir)
+    incremental.incremental_build(_deliveries(spark, source_dir), _raw(spark, source_dir, "raw_organizations"), root, as_of)
+    return snapshot.stored_snapshot(spark, root).select(*snapshot.SNAPSHOT_COLUMNS)
+
+
 def _appended_staged(spark: SparkSession, source_dir: str) -> DataFrame:
     return stage_invoices(_deliveries(spark, source_dir))
 
@@ -309,7 +316,7 @@ def merge_daily_balances_job(spark: SparkSession, source_dir: str) -> DataFrame:
     root = _seeded_warehouse(spark, source_dir)
     target = incremental.stored_balances(spark, root)
     updates = bal.daily_balances(stage_invoices(_raw(spark, source_dir, "invoice_arrivals")))
-    write_by_day(inc.touched_partition_rows(target, updates), build.table_path(root, build.BALANCES), within=bal.ORG, touched_only=True)
+    replace_partitions(inc.touched_partition_rows(target, updates), build.table_path(root, build.BALANCES), bal.DAY, bal.ORG)
     return incremental.stored_balances(spark, root)
 
 

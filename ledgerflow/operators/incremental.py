@@ -87,14 +87,16 @@ def lookback_day(as_of, lookback_hours: int = DEFAULT_LOOKBACK_HOURS) -> dt.date
     return (t - dt.timedelta(hours=lookback_hours)).date()
 
 
-def cutoff_day(target: DataFrame | None, as_of, lookback_hours: int = DEFAULT_LOOKBACK_HOURS) -> dt.date | None:
+def cutoff_day(
+    target: DataFrame | None, as_of, lookback_hours: int = DEFAULT_LOOKBACK_HOURS, day: str = DAY
+) -> dt.date | None:
     """Earlier of the target's latest day and the lookback day; ``None`` when there is no target data.
 
     Only the one-row maximum reaches the driver.
     """
     if target is None:
         return None
-    latest = target.agg(F.max(DAY)).first()[0]
+    latest = target.agg(F.max(day)).first()[0]
     if latest is None:
         return None
     return min(latest, lookback_day(as_of, lookback_hours))
@@ -109,6 +111,11 @@ def late_arrival_window(staged: DataFrame, cutoff: dt.date | None) -> DataFrame:
     )
 
 
+def _of_organizations(rows: DataFrame, orgs: DataFrame) -> DataFrame:
+    wanted = orgs.select(F.col(ORG).alias("_wanted"))
+    return rows.join(wanted, F.col(ORG).eqNullSafe(F.col("_wanted")), "left_semi")
+
+
 def _last_balance(rows: DataFrame) -> DataFrame:
     """Per organization: the balance on its latest day among ``rows`` (partial aggregation before the shuffle)."""
     return rows.groupBy(ORG).agg(
@@ -125,28 +132,31 @@ def last_balances_before(target: DataFrame, affected: DataFrame, cutoff: dt.date
     and then only for those organizations.  Both reads filter the day column
     with literals, so they prune partitions.
     """
-    def semi(rows: DataFrame, orgs: DataFrame) -> DataFrame:
-        return rows.join(orgs, rows[ORG].eqNullSafe(orgs[ORG]), "left_semi")
-
     start = cutoff - dt.timedelta(days=recent_days)
     recent = target.where((F.col(DAY) < F.lit(cutoff)) & (F.col(DAY) >= F.lit(start)))
-    found = _last_balance(semi(recent, affected))
+    found = _last_balance(_of_organizations(recent, affected))
     missing = affected.join(found, affected[ORG].eqNullSafe(found[ORG]), "left_anti")
     if missing.isEmpty():
         return found
     older = target.where(F.col(DAY) < F.lit(start))
-    return found.unionByName(_last_balance(semi(older, missing)))
+    return found.unionByName(_last_balance(_of_organizations(older, missing)))
 
 
 def restated_balances(
-    staged: DataFrame, target: DataFrame, cutoff: dt.date, recent_days: int = SEED_RECENT_DAYS
+    staged: DataFrame,
+    target: DataFrame,
+    cutoff: dt.date,
+    recent_days: int = SEED_RECENT_DAYS,
+    known: DataFrame | None = None,
 ) -> DataFrame:
     """Balance rows of every (organization, day) from ``cutoff`` onward, seeded from ``target``.
 
     Steps: sum the selected invoices per organization and day (partial
     aggregation first); take each affected organization's balance on its last
-    stored day before the cutoff (``last_balances_before``); run the window over
-    seed plus new days; drop the seeds.
+    stored day before the cutoff; run the window over seed plus new days; drop
+    the seeds.  That last balance is taken from ``known`` rows when given, which
+    hold it for every organization, and otherwise searched in ``target``
+    (``last_balances_before``).
     """
     selected = staged.where(F.to_date("created_at") >= F.lit(cutoff))
     if "created_month" in staged.columns:
@@ -154,7 +164,11 @@ def restated_balances(
         selected = selected.where(F.col("created_month") >= F.trunc(F.lit(cutoff), "month"))
     daily = _daily_sums(selected).withColumn("_seed", F.lit(False))
     affected = daily.select(ORG).distinct()
-    seeds = last_balances_before(target, affected, cutoff, recent_days).select(
+    if known is None:
+        last = last_balances_before(target, affected, cutoff, recent_days)
+    else:
+        last = _last_balance(_of_organizations(known.where(F.col(DAY) < F.lit(cutoff)), affected))
+    seeds = last.select(
         ORG, DAY, F.col("c").cast("decimal(38,2)"), F.lit(True).alias("_seed")
     )
     rows = daily.select(ORG, DAY, F.col("c").cast("decimal(38,2)"), "_seed").unionByName(seeds)

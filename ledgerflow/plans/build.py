@@ -24,6 +24,7 @@ from ledgerflow.operators.staging import (
     stage_invoices,
     stage_organizations,
 )
+from ledgerflow.plans.snapshot import forget_snapshot
 from ledgerflow.sources.storage import (
     publish_view,
     read_stored,
@@ -47,6 +48,7 @@ def table_path(root: str, name: str) -> str:
 def store_balances(balances: DataFrame, root: str) -> DataFrame:
     """Replace the stored daily fact (partitioned by day); return it read back and queryable by name."""
     path = table_path(root, BALANCES)
+    forget_snapshot(balances.sparkSession, root)
     write_by_day(balances, path, within=bal.ORG)
     return publish_view(read_stored(balances.sparkSession, path, balances.schema), BALANCES)
 

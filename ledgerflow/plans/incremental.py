@@ -2,14 +2,15 @@
 
 A refresh of the stored daily fact:
 
-1. reads the cutoff day from the stored table (one scalar);
-2. records the run (``as_of``, cutoff, ``pending``) in a small state table
-   before writing anything;
-3. restates every day from the cutoff onward and rewrites only those day
-   partitions (dynamic partition overwrite);
-4. marks the run ``committed``.
-
-When a run stops between 2 and 4, the next run, be it the same night's or a
+1. finds the cutoff day (one scalar);
+2. records the run (``as_of``, cutoff, ``pending``) as a new version of a small
+   state table before writing anything, so a stop during this write leaves the last record in force;
+3. restates every day from the cutoff onward, starting from the balances in the
+   snapshot (``ledgerflow.plans.snapshot``), and replaces only those day partitions;
+4. stores the next snapshot;
+5. marks the run ``committed``.
+
+When a run stops between 2 and 5, the next run, be it the same night's or a
 later one, finds the pending state and uses the earlier of the recorded cutoff
 and the fresh one, so partially rewritten days cannot move the cutoff forward
 and unfinished days are finished.  Restated
@@ -30,8 +31,23 @@ from ledgerflow.operators import balances as bal
 from ledgerflow.operators import incremental as inc
 from ledgerflow.functions.parsing import parse_timestamp
 from ledgerflow.operators.staging import stage_invoices
-from ledgerflow.plans.build import BALANCES, build_downstream, stage_sources, table_path
-from ledgerflow.sources.storage import read_stored, table_exists, write_by_day, write_table
+from ledgerflow.plans.build import ALERTS, BALANCES, build_downstream, stage_sources, table_path
+from ledgerflow.plans.snapshot import (
+    balance_snapshot,
+    forget_snapshot,
+    seeds_and_later_days,
+    store_snapshot,
+    stored_snapshot,
+)
+from ledgerflow.sources.storage import (
+    finish_changes,
+    read_stored,
+    read_version,
+    replace_partitions,
+    table_exists,
+    write_by_day,
+    write_version,
+)
 from ledgerflow.sources.tables import RAW_INVOICE_COLUMNS, raw_invoice_schema
 from ledgerflow.session import checkpointed
 
@@ -39,6 +55,13 @@ STATE = "_refresh_state"
 STATE_SCHEMA = "as_of timestamp, cutoff_day date, status string"
 MERGED_INVOICES = "raw_invoices"
 CREATED_MONTH = "created_month"
+CONTRIBUTIONS = "_daily_contributions"
+
+
+def finish_stopped_writes(spark: SparkSession, root: str) -> None:
+    """Finish partition changes that a stopped job left half done in any table under ``root``."""
+    for name, column in ((MERGED_INVOICES, CREATED_MONTH), (CONTRIBUTIONS, bal.DAY), (BALANCES, bal.DAY), (ALERTS, bal.DAY)):
+        finish_changes(spark, table_path(root, name), column)
 
 
 def balance_schema(spark: SparkSession):
@@ -60,20 +83,17 @@ def _as_timestamp(as_of) -> dt.datetime:
 
 def read_state(spark: SparkSession, root: str):
     """The last recorded refresh run, or ``None``."""
-    path = table_path(root, STATE)
-    if not table_exists(spark, path):
-        return None
-    return spark.read.schema(STATE_SCHEMA).parquet(path).first()
+    state = read_version(spark, table_path(root, STATE), STATE_SCHEMA)
+    return None if state is None else state.first()
 
 
 def write_state(spark: SparkSession, root: str, as_of, cutoff, status: str) -> None:
     row = [(_as_timestamp(as_of), cutoff, status)]
-    write_table(spark.createDataFrame(row, STATE_SCHEMA), table_path(root, STATE))
+    write_version(spark.createDataFrame(row, STATE_SCHEMA).coalesce(1), table_path(root, STATE))
 
 
-def plan_cutoff(spark: SparkSession, root: str, target: DataFrame | None, as_of, lookback_hours: int):
-    """Cutoff of this run: no later than that of a run that never committed, whatever its run time was."""
-    fresh = inc.cutoff_day(target, as_of, lookback_hours)
+def plan_cutoff(spark: SparkSession, root: str, fresh: dt.date | None) -> dt.date | None:
+    """Cutoff of this run: ``fresh``, but no later than that of a run that never committed, whatever its run time was."""
     state = read_state(spark, root)
     if state is not None and state["status"] == "pending":
         recorded = state["cutoff_day"]
@@ -83,9 +103,9 @@ def plan_cutoff(spark: SparkSession, root: str, target: DataFrame | None, as_of,
     return fresh
 
 
-def restate_days(staged: DataFrame, target: DataFrame, root: str, cutoff: dt.date) -> DataFrame:
+def restate_days(staged: DataFrame, target: DataFrame, cutoff: dt.date, known: DataFrame | None = None) -> DataFrame:
     """Rows to write for the touched day partitions (restated rows plus untouched rows of those days)."""
-    restated = checkpointed(inc.restated_balances(staged, target, cutoff))
+    restated = checkpointed(inc.restated_balances(staged, target, cutoff, known=known))
     return inc.touched_partition_rows(target, restated)
 
 
@@ -94,18 +114,36 @@ def refresh_balances(
 ) -> DataFrame:
     """Refresh the stored daily fact under ``root`` from ``staged`` invoices; returns the table read back.
 
-    Builds the table in full when it is missing or empty.
+    Builds the table in full when it is missing or empty.  Otherwise no stored day
+    before the cutoff of the last run's snapshot is read.  Without a usable snapshot, the starting
+    balances are searched in the older days, and the snapshot is built from the whole table.
     """
     spark = staged.sparkSession
     path = table_path(root, BALANCES)
-    target = stored_balances(spark, root)
-    cutoff = plan_cutoff(spark, root, target, as_of, lookback_hours)
+    finish_stopped_writes(spark, root)
+    target, snapshot = stored_balances(spark, root), stored_snapshot(spark, root)
+    if target is None or snapshot is None:
+        fresh = inc.cutoff_day(target, as_of, lookback_hours)
+    else:
+        fresh = inc.cutoff_day(snapshot, as_of, lookback_hours, "latest_day")
+    cutoff = plan_cutoff(spark, root, fresh)
+    write_state(spark, root, as_of, cutoff, "pending")
+    taken = snapshot.first()["cutoff_day"] if snapshot is not None else None
     if cutoff is None:
-        write_state(spark, root, as_of, None, "pending")
+        forget_snapshot(spark, root)
         write_by_day(bal.daily_balances(staged), path, within=bal.ORG)
+        known = stored_balances(spark, root)
+    elif taken is not None and taken <= cutoff:
+        known = seeds_and_later_days(snapshot, target, taken)
+        replace_partitions(restate_days(staged, target, cutoff, known), path, bal.DAY, bal.ORG)
+        known = seeds_and_later_days(snapshot, stored_balances(spark, root), taken)
     else:
-        write_state(spark, root, as_of, cutoff, "pending")
-        write_by_day(restate_days(staged, target, root, cutoff), path, within=bal.ORG, touched_only=True)
+        forget_snapshot(spark, root)
+        replace_partitions(restate_days(staged, target, cutoff), path, bal.DAY, bal.ORG)
+        known = stored_balances(spark, root)
+    seed_before = cutoff or inc.cutoff_day(known, as_of, lookback_hours)
+    if seed_before is not None:
+        store_snapshot(balance_snapshot(known, seed_before), root)
     write_state(spark, root, as_of, cutoff, "committed")
     return stored_balances(spark, root)
 
@@ -115,16 +153,6 @@ def with_created_month(raw: DataFrame) -> DataFrame:
     return raw.withColumn(CREATED_MONTH, F.trunc(F.to_date(parse_timestamp("created_at")), "month"))
 
 
-def _write_by_month(df: DataFrame, path: str, touched_only: bool) -> None:
-    spark = df.sparkSession
-    prior = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic" if touched_only else "static")
-    try:
-        df.repartitionByRange(CREATED_MONTH, "invoice_id").write.mode("overwrite").partitionBy(CREATED_MONTH).parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", prior)
-
-
 def stored_raw_invoices(spark: SparkSession, root: str) -> DataFrame | None:
     """The merged raw invoice table under ``root`` with its ``created_month`` partition column, or ``None``."""
     path = table_path(root, MERGED_INVOICES)
@@ -148,17 +176,18 @@ def merge_raw_invoices(deliveries: DataFrame, root: str) -> DataFrame:
     """
     spark = deliveries.sparkSession
     path = table_path(root, MERGED_INVOICES)
+    finish_changes(spark, path, CREATED_MONTH)
     arriving = deliveries.select(*RAW_INVOICE_COLUMNS)
     stored = stored_raw_invoices(spark, root)
     if stored is None:
         nothing = spark.createDataFrame([], arriving.schema)
-        _write_by_month(with_created_month(inc.upsert_raw_invoices(arriving, nothing)), path, touched_only=False)
+        write_by_day(with_created_month(inc.upsert_raw_invoices(arriving, nothing)), path, CREATED_MONTH, "invoice_id")
     else:
         earlier = earlier_versions(stored, arriving).select(CREATED_MONTH)
         months = inc.distinct_values(with_created_month(arriving).select(CREATED_MONTH).unionByName(earlier), CREATED_MONTH)
         kept = stored.where(inc.is_one_of(CREATED_MONTH, months)).select(*RAW_INVOICE_COLUMNS)
         merged = checkpointed(with_created_month(inc.upsert_raw_invoices(kept, arriving)))
-        _write_by_month(mark_emptied(merged, CREATED_MONTH, months), path, touched_only=True)
+        replace_partitions(mark_emptied(merged, CREATED_MONTH, months), path, CREATED_MONTH, "invoice_id")
     return stored_raw_invoices(spark, root)
 
 
@@ -199,6 +228,7 @@ def incremental_build(
 
 def seed_balances(staged: DataFrame, root: str) -> DataFrame:
     """Store a first full daily fact under ``root`` (the state before any incremental run)."""
+    forget_snapshot(staged.sparkSession, root)
     write_by_day(bal.daily_balances(staged), table_path(root, BALANCES), within=bal.ORG)
     return stored_balances(staged.sparkSession, root)
 

@@ -1,9 +1,10 @@
 """Writing models: views, whole tables, day-partitioned and clustered layouts, CSV.
 
-Stored tables are Parquet folders.  A whole-table write replaces the folder;
-a day-partitioned write can instead replace only the day partitions present
-in the written rows (dynamic partition overwrite), which is how incremental
-refreshes restate recent days without touching older ones.
+Stored tables are Parquet folders.  A whole-table write replaces the folder.
+``replace_partitions`` replaces only the partitions present in the written rows, which
+is how incremental refreshes restate recent days without touching older ones, and
+loses nothing when it is stopped.  Small tables that every run replaces are kept in
+versions.
 """
 
 from __future__ import annotations
@@ -93,16 +94,94 @@ def read_csv_export(spark: SparkSession, path: str, schema: StructType) -> DataF
     return raw.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def table_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a committed Parquet table is stored at ``path``."""
+def _hadoop_path(spark: SparkSession, path: str):
+    """A path and the file system that holds it."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath.suffix("/_SUCCESS")) or (fs.exists(hpath) and bool(fs.listStatus(hpath)))
+    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def _children(spark: SparkSession, path: str) -> list[str]:
+    """Names in a folder, none when it is missing."""
+    hpath, fs = _hadoop_path(spark, path)
+    return sorted(s.getPath().getName() for s in fs.listStatus(hpath)) if fs.exists(hpath) else []
 
 
 def committed_output(spark: SparkSession, path: str) -> bool:
     """Whether a write to ``path`` finished: its job commit left the ``_SUCCESS`` marker."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/_SUCCESS")
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+    hpath, fs = _hadoop_path(spark, f"{path.rstrip('/')}/_SUCCESS")
+    return fs.exists(hpath)
+
+
+def committed_parts(spark: SparkSession, path: str) -> list[str]:
+    """The folders in ``path`` whose own write finished."""
+    parts = [f"{path.rstrip('/')}/{name}" for name in _children(spark, path) if "=" in name]
+    return [part for part in parts if committed_output(spark, part)]
+
+
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a complete table is stored at ``path``; what a stopped first write left does not count."""
+    return committed_output(spark, path)
+
+
+# ---------------------------------------------------------- versioned tables
+
+
+def _version_numbers(spark: SparkSession, path: str) -> list[int]:
+    return sorted(int(name.removeprefix("version=")) for name in _children(spark, path) if name.startswith("version="))
+
+
+def write_version(df: DataFrame, path: str) -> None:
+    """Store a new version of a small table beside the earlier ones.
+
+    Readers take the newest complete version, so the one before it stays in force until
+    the write has finished, and a stopped write changes nothing.
+    """
+    number = max(_version_numbers(df.sparkSession, path), default=-1) + 1
+    df.write.parquet(f"{path.rstrip('/')}/version={number}")
+
+
+def read_version(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame | None:
+    """The newest complete version of a table stored by ``write_version``, ``None`` when there is none."""
+    for number in reversed(_version_numbers(spark, path)):
+        folder = f"{path.rstrip('/')}/version={number}"
+        if committed_output(spark, folder):
+            return spark.read.schema(schema).parquet(folder)
+    return None
+
+
+# ------------------------------------------------- replacing whole partitions
+
+CHANGES = "_changes"
+
+
+def replace_partitions(rows: DataFrame, path: str, column: str, within: str | None = None) -> None:
+    """Replace the partitions of a stored table that ``rows`` hold, safe to stop at any moment.
+
+    A partition overwrite removes the old files before the new ones are in place.  The
+    rows are therefore stored in a change folder first.  If the job stops after that,
+    ``finish_changes`` puts them in place again; if it stops before, the table is untouched.
+    """
+    spark = rows.sparkSession
+    finish_changes(spark, path, column)
+    numbers = [int(name.split(".")[0]) for name in _children(spark, f"{path}/{CHANGES}")]
+    folder = f"{path}/{CHANGES}/{max(numbers, default=-1) + 1}"
+    rows.repartitionByRange(column, *([within] if within else [])).write.parquet(folder)
+    _apply_change(spark, path, column, folder)
+    hpath, fs = _hadoop_path(spark, folder)
+    fs.delete(hpath, True)
+
+
+def finish_changes(spark: SparkSession, path: str, column: str) -> None:
+    """Put changes in place that a stopped ``replace_partitions`` had stored but not finished."""
+    names = _children(spark, f"{path}/{CHANGES}")
+    for name in sorted((n for n in names if n.isdigit() and f"{n}.applied" not in names), key=int):
+        if committed_output(spark, f"{path}/{CHANGES}/{name}"):
+            _apply_change(spark, path, column, f"{path}/{CHANGES}/{name}")
+
+
+def _apply_change(spark: SparkSession, path: str, column: str, folder: str) -> None:
+    writer = spark.read.parquet(folder).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(column).parquet(path)
+    hpath, fs = _hadoop_path(spark, f"{folder}.applied")
+    fs.create(hpath, True).close()

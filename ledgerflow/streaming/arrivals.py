@@ -18,7 +18,7 @@ from ledgerflow.functions.parsing import parse_timestamp
 from ledgerflow.operators import duck
 from ledgerflow.operators import quality as q
 from ledgerflow.operators.staging import STAGED_INVOICES_SQL, stage_invoices
-from ledgerflow.sources.storage import table_exists
+from ledgerflow.sources.storage import committed_parts
 from ledgerflow.sources.tables import RAW_INVOICE_COLUMNS, raw_invoice_schema
 
 LATE_SECONDS = 48 * 3600
@@ -53,10 +53,11 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
 
 
 def read_batches(spark: SparkSession, path: str, schema) -> DataFrame:
-    """All rows written by ``write_batch`` under ``path`` (empty when nothing was written yet)."""
-    if not table_exists(spark, path):
+    """All rows of the batches that ``write_batch`` finished under ``path`` (empty when there is none)."""
+    batches = committed_parts(spark, path)
+    if not batches:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+    return spark.read.schema(schema).parquet(*batches).select(*schema.fieldNames())
 
 
 def run_available(stream_writer, checkpoint: str):
@@ -82,7 +83,8 @@ def appended_before(spark: SparkSession, table_path: str, batch_id: int, rows: D
     initial rows (``INITIAL_BATCH``) and a failed earlier attempt of the
     same batch are not compared.
     """
-    if not table_exists(spark, table_path):
+    batches = committed_parts(spark, table_path)
+    if not batches:
         return None
     lo, hi, nulls = rows.agg(F.min("loaded_at"), F.max("loaded_at"), F.count_if(F.col("loaded_at").isNull())).first()
     if lo is None and not nulls:
@@ -90,7 +92,7 @@ def appended_before(spark: SparkSession, table_path: str, batch_id: int, rows: D
     in_range = F.col("loaded_at").between(F.lit(lo), F.lit(hi)) if lo is not None else F.lit(False)
     if nulls:
         in_range = in_range | F.col("loaded_at").isNull()
-    stored = spark.read.schema(raw_invoice_schema()).parquet(table_path)
+    stored = spark.read.schema(raw_invoice_schema()).option("basePath", table_path).parquet(*batches)
     others = (F.col("batch_id") != F.lit(INITIAL_BATCH)) & (F.col("batch_id") != F.lit(batch_id))
     return stored.where(others & in_range).select(*RAW_INVOICE_COLUMNS)
 

@@ -8,7 +8,7 @@ State under ``root``:
   contributions, the number of non-NULL contributions and of invoices, and
   the last batch applied to the row; partitioned by day;
 - ``_deltas``: each batch's signed changes, stored under its batch id;
-- ``daily_balances`` (partitioned by day) and versioned ``balance_alerts``.
+- ``daily_balances`` and ``balance_alerts``, both partitioned by day.
 
 Each micro-batch, in ``foreachBatch``:
 
@@ -22,15 +22,15 @@ Each micro-batch, in ``foreachBatch``:
    twice; rows whose invoice count drops to 0 stay as markers, so a day
    partition never has to be emptied;
 4. recomputes the balance series of the affected organizations from their
-   contribution rows (one row per active day, never the raw invoices) and
-   rewrites only the days where a row changed, however old; a day left
-   without rows is replaced by a mark that readers skip;
-5. stores a new version of the alerts: unaffected organizations' alerts
-   carried over, affected organizations' alerts recomputed.
-
-A batch never reads the invoice history but for the ids and months of its own
-invoices.  It does read the contribution rows, and it stores all alerts anew,
-so its cost still grows slowly with the number of active organization-days.  Because
+   contribution rows (one row per active day, never the raw invoices), and
+   their alerts from these;
+5. rewrites only the days of both tables where a row changed, however old; a day
+   left without rows is replaced by a mark that readers skip.
+
+Every table is changed so that a stop at any moment loses nothing, and the next
+batch first finishes what a stopped one left half done.  A batch never reads the invoice
+history but for the ids and months of its own invoices.  It does read the
+contribution rows, so its cost still grows slowly with the number of active organization-days.  Because
 the merge rule and the deltas do not depend on how rows were grouped into
 batches, the final tables equal a full refresh over the base table and every
 delivery.
@@ -40,7 +40,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, DecimalType, IntegerType, LongType, StructField, StructType
+from pyspark.sql.types import DateType, DecimalType, LongType, StructField, StructType
 
 from ledgerflow.functions import balance_contribution, surrogate_key
 from ledgerflow.functions.money import MONEY_DECIMAL, as_money
@@ -51,19 +51,21 @@ from ledgerflow.operators import incremental as inc
 from ledgerflow.operators.staging import stage_invoices
 from ledgerflow.plans.build import ALERTS, BALANCES, table_path
 from ledgerflow.plans.incremental import (
+    CONTRIBUTIONS,
     balance_schema,
     earlier_versions,
+    finish_stopped_writes,
     mark_emptied,
     merge_raw_invoices,
     stored_balances,
     stored_raw_invoices,
 )
-from ledgerflow.sources.storage import committed_output, read_stored, table_exists, write_by_day
+from ledgerflow.plans.snapshot import forget_snapshot
+from ledgerflow.sources.storage import committed_output, read_stored, replace_partitions, table_exists, write_by_day
 from ledgerflow.sources.tables import RAW_INVOICE_COLUMNS
 from ledgerflow.streaming.arrivals import batch_folder, run_available
 from ledgerflow.session import checkpointed
 
-CONTRIBUTIONS = "_daily_contributions"
 DELTAS = "_deltas"
 ORG, DAY = bal.ORG, bal.DAY
 SUM_DECIMAL = "decimal(38,2)"
@@ -89,20 +91,11 @@ def alerts_schema(spark: SparkSession) -> StructType:
 
 
 def latest_alerts(spark: SparkSession, root: str) -> DataFrame:
-    """The newest stored version of the alert table."""
-    path = table_path(root, ALERTS)
-    schema = alerts_schema(spark)
+    """The stored alerts."""
+    path, schema = table_path(root, ALERTS), alerts_schema(spark)
     if not table_exists(spark, path):
         return spark.createDataFrame([], schema)
-    versioned = spark.read.schema(StructType(schema.fields + [StructField("version", IntegerType())])).option(
-        "basePath", path
-    ).parquet(path)
-    newest = versioned.agg(F.max("version")).first()[0]
-    return versioned.where(F.col("version") == newest).select(*schema.fieldNames())
-
-
-def store_alert_version(alerts: DataFrame, root: str, version: int) -> None:
-    alerts.write.mode("overwrite").parquet(f"{table_path(root, ALERTS)}/version={version}")
+    return read_stored(spark, path, schema).where(F.col(bal.BALANCE).isNotNull())
 
 
 def stored_contributions(spark: SparkSession, root: str) -> DataFrame:
@@ -162,6 +155,7 @@ def initialize(base_raw: DataFrame, root: str) -> None:
     resumes where it stopped.
     """
     spark = base_raw.sparkSession
+    finish_stopped_writes(spark, root)
     if stored_raw_invoices(spark, root) is None:
         merge_raw_invoices(base_raw, root)
     if not table_exists(spark, table_path(root, CONTRIBUTIONS)):
@@ -174,7 +168,7 @@ def initialize(base_raw: DataFrame, root: str) -> None:
     if stored_balances(spark, root) is None:
         write_by_day(balances_from_contributions(stored_contributions(spark, root)), table_path(root, BALANCES), within=ORG)
     if not table_exists(spark, table_path(root, ALERTS)):
-        store_alert_version(al.balance_alerts(bal.balance_changes(current_balances(spark, root))), root, -1)
+        write_by_day(al.balance_alerts(bal.balance_changes(current_balances(spark, root))), table_path(root, ALERTS), within=ORG)
 
 
 # ----------------------------------------------------------------- batches
@@ -217,7 +211,7 @@ def apply_deltas(deltas: DataFrame, batch_id: int, root: str) -> None:
         F.when(apply, F.coalesce("n_rows", F.lit(0)) + F.col("d_rows")).otherwise(F.col("n_rows")).alias("n_rows"),
         F.when(apply, F.lit(batch_id)).otherwise(F.col("last_batch")).cast("bigint").alias("last_batch"),
     )
-    write_by_day(checkpointed(updated), table_path(root, CONTRIBUTIONS), within=ORG, touched_only=True)
+    replace_partitions(updated, table_path(root, CONTRIBUTIONS), DAY, ORG)
 
 
 def _null_safe_semi(df: DataFrame, keys: DataFrame, col: str) -> DataFrame:
@@ -230,34 +224,38 @@ def _null_safe_anti(df: DataFrame, keys: DataFrame, col: str) -> DataFrame:
     return df.join(k, df[col].eqNullSafe(k["_k"]), "left_anti")
 
 
-def restate_organizations(orgs: DataFrame, touched: list, root: str) -> DataFrame:
-    """Recompute the affected organizations' balances and rewrite the days where a row changed.
+def restate_days(stored: DataFrame, fresh: DataFrame, orgs: DataFrame, path: str) -> None:
+    """Put the organizations' ``fresh`` rows in place of their ``stored`` ones, on the days where one differs."""
+    old = _null_safe_semi(stored, orgs, ORG)
+    changed = inc.distinct_values(old.exceptAll(fresh).unionByName(fresh.exceptAll(old)), DAY)
+    if changed:
+        in_days = inc.is_one_of(DAY, changed)
+        rows = _null_safe_anti(stored.where(in_days), orgs, ORG).unionByName(fresh.where(in_days))
+        replace_partitions(mark_emptied(checkpointed(rows), DAY, changed), path, DAY, ORG)
+
 
-    ``touched`` are the days of the changes; no balance before the first of them can differ.
+def restate_organizations(orgs: DataFrame, touched: list, root: str) -> None:
+    """Recompute the balances and alerts of organizations whose contributions changed on the ``touched`` days.
+
+    Neither balances nor moves before the first of these days can differ.
     """
     spark = orgs.sparkSession
     fresh = checkpointed(balances_from_contributions(_null_safe_semi(stored_contributions(spark, root), orgs, ORG)))
     since = F.lit(True) if None in touched or not touched else F.col(DAY) >= F.lit(min(touched))
-    stored = stored_balances(spark, root).where(since)
-    changed = inc.distinct_values(inc.compare_balances(_null_safe_semi(stored, orgs, ORG), fresh.where(since)), DAY)
-    if changed:
-        in_days = inc.is_one_of(DAY, changed)
-        rows = checkpointed(_null_safe_anti(stored.where(in_days), orgs, ORG).unionByName(fresh.where(in_days)))
-        write_by_day(mark_emptied(rows, DAY, changed), table_path(root, BALANCES), within=ORG, touched_only=True)
-    return fresh
+    forget_snapshot(spark, root)
+    restate_days(stored_balances(spark, root).where(since), fresh.where(since), orgs, table_path(root, BALANCES))
+    alerts = al.balance_alerts(bal.balance_changes(fresh))
+    restate_days(latest_alerts(spark, root).where(since), alerts.where(since), orgs, table_path(root, ALERTS))
 
 
 def apply_batch(batch: DataFrame, batch_id: int, root: str) -> None:
     """Fold one micro-batch of landed rows into the stored invoices, balances and alerts."""
-    spark = batch.sparkSession
+    finish_stopped_writes(batch.sparkSession, root)
     deltas = batch_deltas(batch, batch_id, root)
     merge_raw_invoices(batch, root)
     apply_deltas(deltas, batch_id, root)
     orgs = checkpointed(deltas.select(ORG).distinct())
-    fresh = restate_organizations(orgs, inc.distinct_values(deltas, DAY), root)
-    kept = _null_safe_anti(latest_alerts(spark, root), orgs, ORG)
-    new_alerts = al.balance_alerts(bal.balance_changes(fresh))
-    store_alert_version(checkpointed(kept.unionByName(new_alerts)), root, batch_id)
+    restate_organizations(orgs, inc.distinct_values(deltas, DAY), root)
 
 
 def maintain_balances(arrivals: DataFrame, base_raw: DataFrame, root: str, checkpoint: str):
