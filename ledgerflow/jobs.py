@@ -11,7 +11,10 @@ storage root (``spark.checkpoint.dir``).
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerflow.operators import alerts as al
 from ledgerflow.operators import balances as bal
@@ -20,7 +23,8 @@ from ledgerflow.operators import lineage
 from ledgerflow.operators import monitoring as mon
 from ledgerflow.operators import organizations as org
 from ledgerflow.operators import quality as q
-from ledgerflow.plans import build, incremental, snapshot
+from ledgerflow.operators import rates, receivables, series, versions
+from ledgerflow.plans import alert_files, build, history, incremental, snapshot
 from ledgerflow.streaming import arrivals as streaming_arrivals
 from ledgerflow.streaming import balances as streaming_balances
 from ledgerflow.operators.staging import (
@@ -482,6 +486,55 @@ def export_new_alerts_job(
     )
 
 
+def alert_delivery_log_job(spark: SparkSession, source_dir: str, start=EXPORT_START, end=EXPORT_END) -> DataFrame:
+    """One alert file for each day of the range, and the log that names them."""
+    days = (dt.date.fromisoformat(day) for day in (start, end))
+    return alert_files.write_daily_files(balance_alerts_job(spark, source_dir), *days, new_run_dir(spark, "alert_files"))
+
+
+# ------------------------------------------------------ invoices over time
+
+
+def replay_nightly_alerts_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What each nightly alert run would have sent, from the rows loaded by then."""
+    return versions.replay_nightly_alerts(_deliveries(spark, source_dir))
+
+
+def invoice_version_history_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the history of the regular loads, add the later loads to it, and return it."""
+    path = new_run_dir(spark, "invoice_history")
+    history.add_to_history(_raw(spark, source_dir, "raw_invoices"), path)
+    history.add_to_history(_raw(spark, source_dir, "invoice_arrivals"), path)
+    return history.invoice_history(spark, path)
+
+
+def _current_staged(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staged invoices in their newest version."""
+    merged = inc.upsert_raw_invoices(_raw(spark, source_dir, "raw_invoices"), _raw(spark, source_dir, "invoice_arrivals"))
+    return stage_invoices(merged)
+
+
+def fx_rate_as_of_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return rates.fx_rate_as_of(_current_staged(spark, source_dir))
+
+
+def balance_anomalies_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return series.balance_anomalies(daily_balances_job(spark, source_dir))
+
+
+def suspected_double_invoices_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    merged = inc.upsert_raw_invoices(_raw(spark, source_dir, "raw_invoices"), _raw(spark, source_dir, "invoice_arrivals"))
+    return series.suspected_double_invoices(stage_invoices(merged.withColumn("raw_id", F.col("invoice_id")), keep=("raw_id",)))
+
+
+def receivables_aging_job(spark: SparkSession, source_dir: str, as_of: str = INCREMENTAL_AS_OF) -> DataFrame:
+    return receivables.receivables_aging(_current_staged(spark, source_dir), as_of)
+
+
+def payment_reconciliation_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return receivables.payment_reconciliation(_current_staged(spark, source_dir))
+
+
 # ----------------------------------------------------------- monitoring
 
 

@@ -88,22 +88,16 @@ def daily_balances(staged: DataFrame) -> DataFrame:
     )
 
 
-def balance_changes(balances: DataFrame) -> DataFrame:
-    """Previous active day's balance and the fractional change, rounded to 4 places.
+def fractional_change(balance: str = BALANCE, previous: str = "previous_financial_balance_usd") -> Column:
+    """The change relative to the previous balance, rounded to 4 places; NULL for a first row or a move from 0."""
+    return F.round(F.when(F.col(previous) != 0, (F.col(balance) - F.col(previous)) / F.col(previous)), 4)
 
-    The change keeps the sign of the previous balance as denominator and is
-    NULL for a first row or a move from 0.
-    """
+
+def balance_changes(balances: DataFrame) -> DataFrame:
+    """Previous active day's balance and the fractional change, which keeps the sign of the previous balance as denominator."""
     previous = F.lag(BALANCE).over(day_order())
     return balances.select(ORG, DAY, BALANCE, previous.alias("previous_financial_balance_usd")).withColumn(
-        "pct_change_financial_balance",
-        F.round(
-            F.when(
-                F.col("previous_financial_balance_usd") != 0,
-                (F.col(BALANCE) - F.col("previous_financial_balance_usd")) / F.col("previous_financial_balance_usd"),
-            ),
-            4,
-        ),
+        "pct_change_financial_balance", fractional_change()
     )
 
 

@@ -52,8 +52,13 @@ def over_invoices(sql: str, relation: str) -> str:
     return sql.replace("from raw_invoices\n", f"from ({relation}) src\n")
 
 
+def with_raw_columns(sql: str, columns: str) -> str:
+    """A staged-invoice statement that also carries raw columns."""
+    return sql.replace("created_at\nfrom (", f"created_at, {columns}\nfrom (").replace(
+        "as created_at\n  from raw_invoices", f"as created_at, {columns}\n  from raw_invoices"
+    )
+
+
 def with_loaded_at(sql: str) -> str:
     """A staged-invoice statement that also carries the raw ``loaded_at`` column."""
-    return sql.replace("created_at\nfrom (", "created_at, loaded_at\nfrom (").replace(
-        "as created_at\n  from raw_invoices", "as created_at, loaded_at\n  from raw_invoices"
-    )
+    return with_raw_columns(sql, "loaded_at")

@@ -14,7 +14,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.operators.balances import BALANCE, DAY, ORG
+from ledgerflow.operators.balances import BALANCE, DAILY_BALANCES_SQL, DAY, ORG
+from ledgerflow.operators.incremental import INCREMENTAL_BUILD_SQL
 from ledgerflow.sources.storage import read_version, write_version
 
 SNAPSHOT = "latest_balances"
@@ -57,3 +58,14 @@ def forget_snapshot(spark: SparkSession, root: str) -> None:
     """Call this before days are rewritten that the snapshot covers."""
     if stored_snapshot(spark, root) is not None:
         store_snapshot(spark.createDataFrame([], SNAPSHOT_SCHEMA), root)
+
+
+# Reference SQL (DuckDB): the snapshot after the incremental build of 2024-07-04.
+LATEST_BALANCE_SNAPSHOT_SQL = f"""
+with cut as (select least(max(date_day), date '2024-07-02') as c from ({DAILY_BALANCES_SQL}) target)
+select organization_id, max(date_day) as latest_day, arg_max_null(financial_balance_usd, date_day) as latest_balance_usd,
+       max(date_day) filter (where date_day < c) as seed_day,
+       arg_max_null(financial_balance_usd, date_day) filter (where date_day < c) as seed_balance_usd
+from ({INCREMENTAL_BUILD_SQL}) b, cut where date_day is not null
+group by organization_id
+"""

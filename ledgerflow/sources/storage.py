@@ -124,11 +124,16 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return committed_output(spark, path)
 
 
-# ---------------------------------------------------------- versioned tables
+# --------------------------------------------- tables in versions and in parts
 
 
-def _version_numbers(spark: SparkSession, path: str) -> list[int]:
-    return sorted(int(name.removeprefix("version=")) for name in _children(spark, path) if name.startswith("version="))
+def _numbers(spark: SparkSession, path: str, name: str) -> list[int]:
+    return sorted(int(child.removeprefix(f"{name}=")) for child in _children(spark, path) if child.startswith(f"{name}="))
+
+
+def _write_next(df: DataFrame, path: str, name: str) -> None:
+    number = max(_numbers(df.sparkSession, path, name), default=-1) + 1
+    df.write.parquet(f"{path.rstrip('/')}/{name}={number}")
 
 
 def write_version(df: DataFrame, path: str) -> None:
@@ -137,19 +142,29 @@ def write_version(df: DataFrame, path: str) -> None:
     Readers take the newest complete version, so the one before it stays in force until
     the write has finished, and a stopped write changes nothing.
     """
-    number = max(_version_numbers(df.sparkSession, path), default=-1) + 1
-    df.write.parquet(f"{path.rstrip('/')}/version={number}")
+    _write_next(df, path, "version")
 
 
 def read_version(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame | None:
     """The newest complete version of a table stored by ``write_version``, ``None`` when there is none."""
-    for number in reversed(_version_numbers(spark, path)):
+    for number in reversed(_numbers(spark, path, "version")):
         folder = f"{path.rstrip('/')}/version={number}"
         if committed_output(spark, folder):
             return spark.read.schema(schema).parquet(folder)
     return None
 
 
+def append_part(df: DataFrame, path: str) -> None:
+    """Add rows to a table that only grows; they count once their write has finished."""
+    _write_next(df, path, "part")
+
+
+def read_parts(spark: SparkSession, path: str, schema: StructType) -> DataFrame | None:
+    """All rows added by ``append_part``, ``None`` when there is no complete part."""
+    parts = committed_parts(spark, path)
+    return spark.read.schema(schema).parquet(*parts) if parts else None
+
+
 # ------------------------------------------------- replacing whole partitions
 
 CHANGES = "_changes"

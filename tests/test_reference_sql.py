@@ -9,6 +9,7 @@ from ledgerflow.operators import incremental as inc
 from ledgerflow.operators import monitoring as mon
 from ledgerflow.operators import organizations as org
 from ledgerflow.operators import quality as q
+from ledgerflow.operators import receivables, versions
 from ledgerflow.operators.staging import STAGED_INVOICES_SQL, STAGED_ORGANIZATIONS_SQL, stage_invoices, stage_organizations
 from ledgerflow.sources import scan_source
 
@@ -23,6 +24,14 @@ def _orgs(spark, d):
     return stage_organizations(scan_source(spark, "raw_organizations", d))
 
 
+def _deliveries(spark, d):
+    return scan_source(spark, "raw_invoices", d).unionByName(scan_source(spark, "invoice_arrivals", d))
+
+
+def _current(spark, d):
+    return stage_invoices(inc.upsert_raw_invoices(scan_source(spark, "raw_invoices", d), scan_source(spark, "invoice_arrivals", d)))
+
+
 CASES = {
     "staged_invoices": (lambda s, d: _staged(s, d), STAGED_INVOICES_SQL),
     "staged_organizations": (lambda s, d: _orgs(s, d), STAGED_ORGANIZATIONS_SQL),
@@ -48,6 +57,16 @@ CASES = {
         lambda s, d: inc.upsert_raw_invoices(scan_source(s, "raw_invoices", d), scan_source(s, "invoice_arrivals", d)),
         inc.UPSERT_RAW_INVOICES_SQL,
     ),
+    "replay_nightly_alerts": (lambda s, d: versions.replay_nightly_alerts(_deliveries(s, d)), versions.REPLAY_NIGHTLY_ALERTS_SQL),
+    "invoice_versions": (
+        lambda s, d: versions.with_valid_to(versions.invoice_versions(_deliveries(s, d))), versions.INVOICE_VERSION_HISTORY_SQL
+    ),
+    "receivables_aging": (
+        lambda s, d: receivables.receivables_aging(_current(s, d), "2024-07-04 00:00:00"), receivables.RECEIVABLES_AGING_SQL
+    ),
+    "payment_reconciliation": (
+        lambda s, d: receivables.payment_reconciliation(_current(s, d)), receivables.PAYMENT_RECONCILIATION_SQL
+    ),
     "invoice_load_lag": (
         lambda s, d: mon.invoice_load_lag(scan_source(s, "raw_invoices", d).unionByName(scan_source(s, "invoice_arrivals", d))),
         mon.INVOICE_LOAD_LAG_SQL,
