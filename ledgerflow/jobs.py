@@ -23,17 +23,18 @@ from ledgerflow.operators import lineage
 from ledgerflow.operators import monitoring as mon
 from ledgerflow.operators import organizations as org
 from ledgerflow.operators import quality as q
-from ledgerflow.operators import rates, receivables, series, versions
+from ledgerflow.operators import comparison, rates, receivables, series, versions
 from ledgerflow.plans import alert_files, build, history, incremental, snapshot
 from ledgerflow.streaming import arrivals as streaming_arrivals
 from ledgerflow.streaming import balances as streaming_balances
+from ledgerflow.streaming import overdue
 from ledgerflow.operators.staging import (
     convert_to_usd,
     flag_has_payment,
     stage_invoices,
     stage_organizations,
 )
-from ledgerflow.session import ensure_utc, new_run_dir
+from ledgerflow.session import checkpointed, ensure_utc, new_run_dir
 from ledgerflow.sources import scan_source
 from ledgerflow.sources.tables import RAW_INVOICE_COLUMNS
 from ledgerflow.sources.storage import (
@@ -147,6 +148,10 @@ def alerts_newest_first_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return al.alerts_newest_first(balance_alerts_job(spark, source_dir))
 
 
+def alert_causes_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return al.alert_causes(balance_alerts_job(spark, source_dir), balance_contributions_job(spark, source_dir))
+
+
 def alert_history_by_organization_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return al.alert_history_by_organization(balance_alerts_job(spark, source_dir))
 
@@ -500,6 +505,38 @@ def replay_nightly_alerts_job(spark: SparkSession, source_dir: str) -> DataFrame
     return versions.replay_nightly_alerts(_deliveries(spark, source_dir))
 
 
+def monthly_balance_roll_forward_job(
+    spark: SparkSession, source_dir: str, first_month: str = "2024-01-01", months: int = 7
+) -> DataFrame:
+    return versions.monthly_roll_forward(_deliveries(spark, source_dir), dt.date.fromisoformat(first_month), months)
+
+
+# The columns that identify a row of each compared model.
+MODEL_KEYS = {
+    "organization_invoice_stats": (org.ORG,), "dim_organizations": (org.ORG,),
+    "daily_balances": (bal.ORG, bal.DAY), "balance_alerts": (bal.ORG, bal.DAY),
+}
+
+
+def _models(merged: DataFrame, organizations: DataFrame, as_of) -> dict[str, DataFrame]:
+    staged = stage_invoices(merged)
+    stats, balances = checkpointed(org.organization_invoice_stats(staged, as_of)), checkpointed(bal.daily_balances(staged))
+    return {
+        "organization_invoice_stats": stats, "daily_balances": balances,
+        "dim_organizations": org.dim_organizations(organizations, stats, bal.current_balance(balances)),
+        "balance_alerts": al.balance_alerts(bal.balance_changes(balances)),
+    }
+
+
+def build_comparison_job(spark: SparkSession, source_dir: str, as_of: str = INCREMENTAL_AS_OF) -> DataFrame:
+    """What the later loads change in every model."""
+    raw, arrivals = (_raw(spark, source_dir, name) for name in ("raw_invoices", "invoice_arrivals"))
+    staged = stage_organizations(_raw(spark, source_dir, "raw_organizations"), keep=("loaded_at",))
+    organizations = org.latest_organization_versions(staged)
+    old, new = (_models(inc.upsert_raw_invoices(raw, later), organizations, as_of) for later in (arrivals.limit(0), arrivals))
+    return comparison.compare_builds(old, new, MODEL_KEYS)
+
+
 def invoice_version_history_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store the history of the regular loads, add the later loads to it, and return it."""
     path = new_run_dir(spark, "invoice_history")
@@ -642,3 +679,12 @@ def stream_daily_balances_job(spark: SparkSession, source_dir: str) -> DataFrame
 
 def stream_balance_alerts_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return streaming_balances.latest_alerts(spark, _stream_balances(spark, source_dir))
+
+
+def stream_overdue_invoices_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream all loads past the clock of load times; return every invoice that was ever overdue."""
+    ensure_utc(spark)
+    root, checkpoint = _stream_root(spark, "stream_overdue")
+    raw, arrivals = (streaming_arrivals.landed_stream(spark, source_dir, name) for name in ("raw_invoices", "invoice_arrivals"))
+    overdue.watch_overdue(raw.unionByName(arrivals), root, checkpoint)
+    return overdue.reported_overdue(spark, root)

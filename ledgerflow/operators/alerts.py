@@ -7,7 +7,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.operators.balances import BALANCE_CHANGES_SQL, CHANGE_COLUMNS, DAY, ORG
+from ledgerflow.operators import duck
+from ledgerflow.operators.balances import BALANCE_CHANGES_SQL, BALANCE_CONTRIBUTIONS_SQL, CHANGE_COLUMNS, DAY, ORG
 from ledgerflow.session import checkpointed
 
 PCT = "pct_change_financial_balance"
@@ -90,6 +91,22 @@ def export_new_alerts(alerts: DataFrame, ledger_path: str, csv_path: str, as_of)
     return new
 
 
+def alert_causes(alerts: DataFrame, contributions: DataFrame) -> DataFrame:
+    """For every alert, the invoices of its day that moved the balance, and their shares of the move.
+
+    ``contributions`` are those of ``balances.balance_contributions``.  A share is negative when the invoice
+    worked against the move.  Repeated invoice rows repeat, since the balance counts them each time.
+    """
+    move = F.col("financial_balance_usd") - F.col("previous_financial_balance_usd")
+    moved = alerts.select(F.col(ORG).alias("_org"), F.col(DAY).alias("_day"), PCT, move.alias("_move"))
+    causes = contributions.where(F.col("contribution") != 0)
+    same_day = F.col(ORG).eqNullSafe(F.col("_org")) & F.col(DAY).eqNullSafe(F.col("_day"))
+    return causes.join(moved, same_day).select(
+        ORG, DAY, PCT, "invoice_id", "status", F.col("contribution").alias("contribution_usd"),
+        F.round(F.col("contribution") / F.round("_move", 2), 4).alias("share_of_move"),
+    )
+
+
 def alert_history_by_organization(alerts: DataFrame) -> DataFrame:
     """Per organization: number of alerts, ups and downs, first and last alert day, largest move."""
     return alerts.groupBy(ORG).agg(
@@ -213,3 +230,12 @@ select * from ({ALERTS_IN_RANGE_SQL}) a
 where not exists (select 1 from alert_ledger l
                   where l.organization_id = a.organization_id and l.date_day = a.date_day)
 """
+
+# Reference SQL (DuckDB): invoices behind each alert.
+ALERT_CAUSES_SQL = f"""
+select a.organization_id, a.date_day, a.pct_change_financial_balance, c.invoice_id, c.status, c.contribution as contribution_usd,
+       {duck.round_exact("c.contribution / round(a.financial_balance_usd - a.previous_financial_balance_usd, 2)", 4)} as share_of_move
+from ({BALANCE_ALERTS_SQL}) a join ({BALANCE_CONTRIBUTIONS_SQL}) c
+  on a.organization_id is not distinct from c.organization_id and a.date_day is not distinct from c.date_day
+where c.contribution <> 0
+"""

@@ -6,11 +6,13 @@ time until the next delivery of the same invoice id.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions import balance_contribution
-from ledgerflow.functions.money import as_money
+from ledgerflow.functions.money import CREDIT_STATUSES, as_money
 from ledgerflow.operators import duck
 from ledgerflow.operators.alerts import DEFAULT_THRESHOLD, balance_alerts
 from ledgerflow.operators.balances import _CONTRIBUTION_SQL, BALANCE, DAY, ORG, day_order, fractional_change
@@ -84,6 +86,51 @@ def replay_nightly_alerts(
     return balance_alerts(balances.withColumn("pct_change_financial_balance", fractional_change()), threshold)
 
 
+MOVEMENTS = ("new_usd", "paid_usd", "credited_usd", "other_usd")
+
+
+def monthly_roll_forward(deliveries: DataFrame, first_month: dt.date, months: int) -> DataFrame:
+    """Each organization's balance month by month, explained by what happened to its invoices.
+
+    Both balances of a month are those known at its start and at its end.  A delivery enters at the end of the
+    month in which it was loaded, and leaves at the end of the month in which the next one was.  The
+    difference goes to ``new_usd`` for invoices that no earlier month had, else to ``paid_usd`` or
+    ``credited_usd`` when all of the invoice's newest rows have such a status, else to ``other_usd``.
+    """
+    rows = deliveries_until_replaced(deliveries).withColumn("id", F.col(KEY))
+    staged = stage_invoices(rows, keep=("id", LOADED_AT, REPLACED_AT))
+    enters, leaves = (F.trunc(c, "month") for c in (LOADED_AT, REPLACED_AT))
+    c = F.coalesce(as_money(balance_contribution("status", "amount_usd")), F.lit(0)).cast("decimal(28,2)")
+    spans = staged.select(ORG, "id", "status", c.alias("c"), enters.alias("enters"), leaves.alias("leaves"),
+                          F.min(enters).over(Window.partitionBy("id")).alias("first")).where(~F.col("enters").eqNullSafe(F.col("leaves")))
+    entry = F.struct(F.col("enters").alias("month"), F.col("c"), F.lit(1).alias("n"))
+    exit_ = F.when(F.col("leaves").isNotNull(), F.struct(
+        F.col("leaves").alias("month"), (-F.col("c")).cast("decimal(28,2)").alias("c"), F.lit(-1).alias("n")))
+    changes = spans.select(ORG, "id", "status", "first", F.explode(F.array_compact(F.array(entry, exit_))).alias("x")) \
+        .select(ORG, "id", "status", "first", "x.*")
+    newest = Window.partitionBy("id", "month")
+
+    def all_have(*statuses: str) -> Column:
+        has = F.coalesce(F.col("status").isin(*statuses), F.lit(False))
+        return F.min(F.when(F.col("n") > 0, has)).over(newest)
+
+    kind = F.when(F.col("month") == F.col("first"), "new_usd").when(all_have("paid"), "paid_usd") \
+        .when(all_have(*CREDIT_STATUSES), "credited_usd").otherwise("other_usd")
+    moved = changes.withColumn("kind", kind).select(
+        ORG, "month", "c", "n", *[F.when(F.col("kind") == m, F.col("c")).alias(m) for m in MOVEMENTS])
+    last_month = F.add_months(F.lit(first_month), months - 1)
+    calendar = changes.select(ORG).distinct().select(
+        ORG, F.explode(F.sequence(F.lit(first_month), last_month, F.make_ym_interval(F.lit(0), F.lit(1)))).alias("month"))
+    sums = moved.unionByName(calendar, allowMissingColumns=True).groupBy(ORG, "month").agg(
+        *[F.coalesce(F.sum(x), F.lit(0)).alias(x) for x in ("c", "n", *MOVEMENTS)])
+    so_far = Window.partitionBy(ORG).orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    totals = sums.select("*", F.sum("c").over(so_far).alias("closing"), F.sum("n").over(so_far).alias("held"))
+    either = (F.col("held") > 0) | (F.col("held") - F.col("n") > 0)
+    return totals.where(either & F.col("month").between(F.lit(first_month), last_month)).select(
+        "month", ORG, (F.col("closing") - F.col("c")).cast("double").alias("opening_balance_usd"),
+        *[F.col(m).cast("double").alias(m) for m in MOVEMENTS], F.col("closing").cast("double").alias("closing_balance_usd"))
+
+
 def invoice_versions(deliveries: DataFrame) -> DataFrame:
     """The rows of every delivery that changed its invoice, numbered per invoice id from 1 in load order.
 
@@ -185,3 +232,37 @@ versions as (
 select {", ".join(f"r.{c}" for c in INVOICE_SOURCE_COLUMNS)}, v.version, v.loaded_at as valid_from, v.valid_to
 from rows r join versions v on r.invoice_id is not distinct from v.invoice_id and r.loaded_at = v.loaded_at
 """
+
+# Reference SQL (DuckDB): the invoices rebuilt as known at the start and at the end of each month of January to July 2024.
+MONTHLY_ROLL_FORWARD_SQL = f"""
+with versions as (
+  select organization_id, raw_id as id, loaded_at, status, coalesce(cast({_CONTRIBUTION_SQL} as decimal(28,2)), 0) as c
+  from ({duck.over_invoices(duck.with_raw_columns(STAGED_INVOICES_SQL, "raw_id, loaded_at"), _DISTINCT_ROWS)}) s
+),
+instants as (select cast(unnest(generate_series(date '2024-01-01', date '2024-08-01', interval 1 month)) as date) as instant),
+states as (
+  select instant, v.* from instants join versions v on v.loaded_at < instant
+  qualify v.loaded_at = max(v.loaded_at) over (partition by instant, v.id)
+),
+kinds as (
+  select e.instant, e.id,
+         case when not exists (select 1 from states o where o.instant = e.instant - interval 1 month and o.id = e.id) then 'new'
+              when bool_and(coalesce(e.status = 'paid', false)) then 'paid'
+              when bool_and(coalesce(e.status in ('credited', 'refunded'), false)) then 'credited' else 'other' end as kind
+  from states e group by e.instant, e.id
+),
+sides as (
+  select instant as closes, organization_id, id, c, 1 as side from states where instant > date '2024-01-01'
+  union all
+  select cast(instant + interval 1 month as date), organization_id, id, c, -1 from states where instant < date '2024-08-01'
+)
+select cast(closes - interval 1 month as date) as month, organization_id,
+       cast(coalesce(sum(c) filter (where side = -1), 0) as double) as opening_balance_usd,
+       cast(coalesce(sum(c * side) filter (where kind = 'new'), 0) as double) as new_usd,
+       cast(coalesce(sum(c * side) filter (where kind = 'paid'), 0) as double) as paid_usd,
+       cast(coalesce(sum(c * side) filter (where kind = 'credited'), 0) as double) as credited_usd,
+       cast(coalesce(sum(c * side) filter (where kind = 'other'), 0) as double) as other_usd,
+       cast(coalesce(sum(c) filter (where side = 1), 0) as double) as closing_balance_usd
+from sides s join kinds k on k.instant = s.closes and k.id is not distinct from s.id
+group by closes, organization_id
+"""

@@ -1,6 +1,9 @@
 """Queries against their reference SQL (DuckDB) on the smallest sample tables."""
 
+import datetime as dt
+
 import pytest
+from pyspark.sql import functions as F
 from sample_rows import duck_views, multiset
 
 from ledgerflow.operators import alerts as al
@@ -9,7 +12,7 @@ from ledgerflow.operators import incremental as inc
 from ledgerflow.operators import monitoring as mon
 from ledgerflow.operators import organizations as org
 from ledgerflow.operators import quality as q
-from ledgerflow.operators import receivables, versions
+from ledgerflow.operators import rates, receivables, series, versions
 from ledgerflow.operators.staging import STAGED_INVOICES_SQL, STAGED_ORGANIZATIONS_SQL, stage_invoices, stage_organizations
 from ledgerflow.sources import scan_source
 
@@ -28,8 +31,9 @@ def _deliveries(spark, d):
     return scan_source(spark, "raw_invoices", d).unionByName(scan_source(spark, "invoice_arrivals", d))
 
 
-def _current(spark, d):
-    return stage_invoices(inc.upsert_raw_invoices(scan_source(spark, "raw_invoices", d), scan_source(spark, "invoice_arrivals", d)))
+def _current(spark, d, *keep):
+    merged = inc.upsert_raw_invoices(scan_source(spark, "raw_invoices", d), scan_source(spark, "invoice_arrivals", d))
+    return stage_invoices(merged.withColumn("raw_id", F.col("invoice_id")), keep=keep)
 
 
 CASES = {
@@ -67,6 +71,18 @@ CASES = {
     "payment_reconciliation": (
         lambda s, d: receivables.payment_reconciliation(_current(s, d)), receivables.PAYMENT_RECONCILIATION_SQL
     ),
+    "monthly_roll_forward": (
+        lambda s, d: versions.monthly_roll_forward(_deliveries(s, d), dt.date(2024, 1, 1), 7), versions.MONTHLY_ROLL_FORWARD_SQL
+    ),
+    "fx_rate_as_of": (lambda s, d: rates.fx_rate_as_of(_current(s, d)), rates.FX_RATE_AS_OF_SQL),
+    "suspected_double_invoices": (
+        lambda s, d: series.suspected_double_invoices(_current(s, d, "raw_id")), series.SUSPECTED_DOUBLE_INVOICES_SQL
+    ),
+    "alert_causes": (
+        lambda s, d: al.alert_causes(
+            al.balance_alerts(bal.balance_changes(bal.daily_balances(_staged(s, d)))), bal.balance_contributions(_staged(s, d))),
+        al.ALERT_CAUSES_SQL,
+    ),
     "invoice_load_lag": (
         lambda s, d: mon.invoice_load_lag(scan_source(s, "raw_invoices", d).unionByName(scan_source(s, "invoice_arrivals", d))),
         mon.INVOICE_LOAD_LAG_SQL,
