@@ -346,9 +346,10 @@ def check_organization_primary_key_job(spark: SparkSession, source_dir: str) ->
 
 
 def _built_models(spark: SparkSession, source_dir: str, as_of: str):
+    """Staged invoices and the models over them, each built once for all its checks."""
     staged = staged_invoices(spark, source_dir)
-    balances = bal.daily_balances(staged)
-    stats = org.organization_invoice_stats(staged, as_of)
+    balances = checkpointed(bal.daily_balances(staged))
+    stats = checkpointed(org.organization_invoice_stats(staged, as_of))
     dim = org.dim_organizations(staged_organizations(spark, source_dir), stats, bal.current_balance(balances))
     return staged, stats, dim, balances
 

@@ -99,13 +99,16 @@ def last_invoice(staged: DataFrame) -> DataFrame:
 
 
 def organization_invoice_stats(staged: DataFrame, as_of, days: int = DEFAULT_TRAILING_DAYS) -> DataFrame:
-    """Lifetime and trailing statistics in one aggregation, joined to the newest invoice.
+    """Lifetime and trailing statistics and the newest invoice, in one pass over the invoices.
 
-    Both sides come out hash-partitioned by organization, so the join reuses
-    that partitioning.  The NULL-organization group matches no newest invoice.
+    The newest invoice is the greatest in the order of ``last_invoice``.  Invoices without an
+    organization form a group that has no newest invoice.
     """
-    stats = staged.groupBy(ORG).agg(*_lifetime_measures(), *_trailing_measures(as_of, days))
-    return stats.join(last_invoice(staged), ORG, "left").select(*STATS_COLUMNS)
+    parts = {"id": "invoice_id", "status": "status", "payment_method": "payment_method", "amount_usd": "amount_usd"}
+    newest = F.max(F.struct(F.col("created_at").isNull().alias("undated"), "created_at", *parts.values())).alias("newest")
+    stats = staged.groupBy(ORG).agg(*_lifetime_measures(), *_trailing_measures(as_of, days), newest)
+    last = [F.when(F.col(ORG).isNotNull(), F.col(f"newest.{c}")).alias(f"last_invoice_{name}") for name, c in parts.items()]
+    return stats.select("*", *last).select(*STATS_COLUMNS)
 
 
 def dim_organizations(orgs: DataFrame, stats: DataFrame, current: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import csv
 from collections import defaultdict
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 from urllib.parse import unquote
 
@@ -13,18 +14,32 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 
-def _files_by_header(spark: SparkSession, path: str | Sequence[str]) -> dict[tuple[str, ...], list[str]]:
-    """File paths under each distinct header line, names in lower case.
+# Files whose first line is fetched at the same time.
+PARALLEL_FILES = 16
 
-    The first line of every file is found by one pass over the files as text;
-    only one line for each file reaches the driver.
-    """
-    starts = spark.read.text(path).select(F.col("_metadata.file_path").alias("file"), "value") \
-        .where(F.col("_metadata.file_block_start") == 0)
+
+def _first_line(spark: SparkSession, file: str) -> str:
+    """The first line of a file, also of a compressed one; nothing else of it is read."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    path = jvm.org.apache.hadoop.fs.Path(file)
+    stream = path.getFileSystem(conf).open(path)
+    try:
+        codec = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(conf).getCodec(path)
+        source = stream if codec is None else codec.createInputStream(stream)
+        return jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(source, "UTF-8")).readLine() or ""
+    finally:
+        stream.close()
+
+
+def _files_by_header(spark: SparkSession, path: str | Sequence[str]) -> dict[tuple[str, ...], list[str]]:
+    """File paths under each distinct header line, names in lower case; one line of each file is read."""
+    files = sorted(unquote(file) for file in spark.read.text(path).inputFiles())
+    with ThreadPoolExecutor(PARALLEL_FILES) as pool:
+        lines = list(pool.map(lambda file: _first_line(spark, file), files))
     found = defaultdict(list)
-    for file, line in starts.groupBy("file").agg(F.first("value")).collect():
+    for file, line in zip(files, lines, strict=True):
         names = next(csv.reader([line.removeprefix("\ufeff")]), [])
-        found[tuple(n.strip().lower() for n in names)].append(unquote(file))
+        found[tuple(n.strip().lower() for n in names)].append(file)
     return found
 
 

@@ -107,3 +107,13 @@ def test_quarantine_split_is_complete(spark):
     reasons = {r.invoice_id: r.reasons for r in bad.collect()}
     assert reasons[2] == ["accepted_range:amount_local_currency", "accepted_values:status"]
     assert reasons[None] == ["not_null:invoice_id"]
+
+
+def test_report_scans_the_invoices_few_times(spark, data_root):
+    from ledgerflow import jobs
+
+    report = jobs.quality_report_job(spark, f"{data_root}/sf0.001")
+    plan = report._jdf.queryExecution().executedPlan().toString()
+    # Two scans for the checks of the invoices themselves; the built models were stored with one scan each.
+    assert plan.count("raw_invoices.parquet") <= 2
+    assert report.count() == 31
