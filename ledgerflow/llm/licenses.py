@@ -32,25 +32,22 @@ SENTENCES = {
                   "following disclaimer.",
     "bsd_binary": "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the "
                   "following disclaimer in the documentation and/or other materials provided with the distribution.",
+    "bsd_author": "The name of the author may not be used to endorse or promote products derived from this software without "
+                  "specific prior written permission.",
     "bsd_names": "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
                  "products derived from this software without specific prior written permission.",
     "apache_grant": 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance '
                     "with the License.",
     "apache_copy": "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
     "apache_named": "Licensed under the Apache License, Version 2.0.",
-    "gpl_grant_2": "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public "
-                   "License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any "
-                   "later version.",
-    "gpl_grant_3": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public "
-                   "License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any "
-                   "later version.",
     "gpl_warranty": "This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the "
                     "implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.",
-    "gpl_named_3": "This work is licensed under the GNU General Public License, version 3.",
-    "gpl_named_2": "This work is licensed under the GNU General Public License, version 2.",
     "mpl_grant": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
     "mit_named": "Released under the MIT License.",
-    "mit_licensed": "Licensed under the MIT License.",
+    "bsd_named_2": "Licensed under the BSD 2-Clause License.",
+    "bsd_named_3": "Licensed under the BSD 3-Clause License.",
+    "isc_named": "Licensed under the ISC License.",
+    "mpl_named": "Licensed under the Mozilla Public License, version 2.0.",
     "cc_by": "Licensed under CC BY 4.0.",
     "cc_by_sa": "Licensed under CC BY-SA 4.0.",
     "cc_by_nc": "Licensed under CC BY-NC 4.0.",
@@ -58,25 +55,58 @@ SENTENCES = {
     "unlicense": "This is free and unencumbered software released into the public domain.",
     "reserved": "All rights reserved.",
 }
+# Licences of the GNU family: prefix of the identifiers, short and full name, versions.
+GNU_LICENSES = (
+    ("gpl", "GPL", "GNU General Public License", ("2", "3")),
+    ("lgpl", "LGPL", "GNU Lesser General Public License", ("2.1", "3")),
+    ("lgpl_library", "LGPL", "GNU Library General Public License", ("2",)),
+    ("agpl", "AGPL", "GNU Affero General Public License", ("3",)),
+)
+
+
+def _gnu_sentences() -> tuple[dict[str, str], list[tuple[str, tuple[str, ...]]]]:
+    """The notices of these licences, which differ only in name and version, and the rules for them."""
+    sentences, rules = {}, []
+    for prefix, short, full, versions in GNU_LICENSES:
+        for v in versions:
+            free = "This program is free software: you can redistribute it and/or modify it under the terms of the"
+            published = "as published by the Free Software Foundation"
+            later = {f"{prefix}_grant_{v}": f"{free} {full} {published}, either version {v} of the License, or (at your option) any later version."}
+            only = {
+                f"{prefix}_only_{v}": f"{free} {full} {published}; version {v} of the License.",
+                f"{prefix}_version_{v}": f"{free} {full} version {v} {published}.",
+                f"{prefix}_named_{v}": f"This work is licensed under the {full}, version {v}.",
+            }
+            if prefix != "lgpl_library":
+                only |= {f"{prefix}_short_{v}": f"Licensed under the {short} version {v}.", f"{prefix}_joined_{v}": f"Licensed under the {short}v{v}."}
+            name = f"{short}-{v if '.' in v else f'{v}.0'}"
+            for sentence in later:
+                rules += [(f"{name}-or-later", (sentence, "gpl_warranty")), (f"{name}-or-later", (sentence,))]
+            rules += [rule for sentence in only for rule in ((f"{name}-only", (sentence, "gpl_warranty")), (f"{name}-only", (sentence,)))]
+            sentences |= later | only
+    return sentences, rules
+
+
+_GNU, _GNU_RULES = _gnu_sentences()
+SENTENCES |= _GNU
 # Ordered rules: a licence, and the sentences that together state it.
 RULES = (
+    ("BSD-3-Clause", ("bsd_grant", "bsd_source", "bsd_binary", "bsd_author")),
     ("BSD-3-Clause", ("bsd_grant", "bsd_source", "bsd_binary", "bsd_names")),
     ("BSD-2-Clause", ("bsd_grant", "bsd_source", "bsd_binary")),
     ("MIT", ("mit_grant", "mit_notice", "mit_warranty")),
     ("MIT", ("mit_grant", "mit_notice")),
-    ("GPL-3.0-or-later", ("gpl_grant_3", "gpl_warranty")),
-    ("GPL-3.0-or-later", ("gpl_grant_3",)),
-    ("GPL-2.0-or-later", ("gpl_grant_2", "gpl_warranty")),
-    ("GPL-2.0-or-later", ("gpl_grant_2",)),
+    *_GNU_RULES,
     ("Apache-2.0", ("apache_grant", "apache_copy")),
     ("Apache-2.0", ("apache_grant",)),
     ("ISC", ("isc_grant",)),
     ("Apache-2.0", ("apache_named",)),
-    ("GPL-3.0-only", ("gpl_named_3",)),
-    ("GPL-2.0-only", ("gpl_named_2",)),
     ("MPL-2.0", ("mpl_grant",)),
     ("MIT", ("mit_named",)),
-    ("MIT", ("mit_licensed",)),
+    ("BSD-2-Clause", ("bsd_named_2",)),
+    ("BSD-3-Clause", ("bsd_named_3",)),
+    ("ISC", ("isc_named",)),
+    ("MPL-2.0", ("mpl_named",)),
     ("CC-BY-SA-4.0", ("cc_by_sa",)),
     ("CC-BY-NC-4.0", ("cc_by_nc",)),
     ("CC-BY-4.0", ("cc_by",)),
@@ -85,7 +115,17 @@ RULES = (
     ("all-rights-reserved", ("reserved",)),
 )
 # Signs, line breaks and comment marks that may stand between two words of a sentence.
-GAP = r"[^\p{L}\p{N}]{1,80}"
+GAP = r"[^\p{L}\p{N}]++"
+# Parts of sentences that vary: who or what is named before these words does not matter.
+VARYING = (
+    (r"^.*nor the names of (its|the|any) contributors", "nor the names of its contributors"),
+    (r"^.*is free software you can redistribute", "is free software you can redistribute"),
+    (r"^((?!.*\b(not|never|unless)\b).*\b)?(licensed|released|distributed|available|published) under (the terms of )?(the )?(?!the )",
+     "licensed under "),
+)
+# A tag for tools, which names licences by their identifiers.
+NAME = r"[A-Za-z0-9.+-]*[A-Za-z0-9+]"
+TAG = rf"SPDX-License-Identifier:[ \t(]*({NAME}(?:[ )]+(?:OR|AND|WITH)[ (]+{NAME})*)"
 
 
 def _loosely(words: str) -> str:
@@ -105,18 +145,28 @@ SENTENCE_END = (rf"(?<=[.!?:])(?!{WITHIN})\s+"
 
 
 def _reduced(sentence: str) -> str:
-    return re.sub("[^a-z0-9]+", " ", sentence.lower()).strip()
+    words = re.sub("[^a-z0-9]+", " ", sentence.lower()).strip()
+    for varying, fixed in VARYING:
+        words = re.sub(varying, fixed, words)
+    return words
+
+
+def _reduced_column(sentence: Column) -> Column:
+    """The same reduction as ``_reduced``."""
+    words = F.trim(F.regexp_replace(F.lower(sentence), "[^a-z0-9]+", " "))
+    for varying, fixed in VARYING:
+        words = F.regexp_replace(words, varying, fixed)
+    return words
 
 
 def _identifiers(text: Column) -> Column:
     """Identifiers of the known sentences in a text, in order."""
     known = {_reduced(s): name for name, s in SENTENCES.items()}
     names = F.create_map(*(F.lit(x) for pair in known.items() for x in pair))
-    shortest, longest = min(map(len, known)), 2 * max(map(len, known))
-    # Most sentences have another length or none of the words, and are dropped before they are reduced.
-    candidates = F.filter(F.split(text, SENTENCE_END), lambda s: F.length(s).between(shortest, longest)
-                          & s.rlike(r"(?i)licen[sc]e|permi|redistribut|warranty|copyright|endorse|rights\W+reserved|public\W+domain"))
-    reduced = F.transform(candidates, lambda s: F.trim(F.regexp_replace(F.lower(s), "[^a-z0-9]+", " ")))
+    # Most sentences have none of these words and are dropped before they are reduced.
+    candidates = F.filter(F.split(text, SENTENCE_END), lambda s: s.rlike(
+        r"(?i)licen[sc]e|permi|redistribut|warranty|copyright|endorse|gpl|cc\W+by|rights\W+reserved|public\W+domain"))
+    reduced = F.transform(candidates, _reduced_column)
     return F.filter(F.transform(reduced, lambda s: F.try_element_at(names, s)), lambda name: name.isNotNull())
 
 
@@ -126,10 +176,15 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     ``sentences`` are the identifiers of the known licence sentences in the whole
     text, in order, and ``licenses`` the licences whose rules they fulfil, each
     once, in rule order.  Other sentences may stand between those of a rule.
+    Licences that ``SPDX-License-Identifier`` tags name follow after those of the rules, by the name in the tag.
     NULL texts and texts without a known sentence have empty arrays.
     """
-    found = docs.select(F.col("doc_id").cast("long").alias("doc_id"),
-                        F.coalesce(_identifiers(F.col("text")), F.array().cast("array<string>")).alias("sentences"))
+    # A tag may join several licences, as in "MIT OR Apache-2.0"; what follows WITH is an exception to one.
+    tagged = F.flatten(F.transform(F.regexp_extract_all("text", F.lit(TAG), F.lit(1)), lambda names: F.split(
+        F.regexp_replace(names, rf"[ )]+WITH[ (]+{NAME}", ""), "[ )]+(?:OR|AND)[ (]+")))
+    none = F.array().cast("array<string>")
+    found = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.when(F.contains("text", F.lit("SPDX-")), tagged), none).alias("tagged"),
+                        F.coalesce(_identifiers(F.col("text")), none).alias("sentences"))
     # Rules work on the identifiers joined by spaces; a match is cut out, what stood between its sentences stays.
     state = F.struct(F.concat(F.lit(" "), F.concat_ws("  ", "sentences"), F.lit(" ")).alias("rest"),
                      F.array().cast("array<string>").alias("licenses"))
@@ -142,5 +197,5 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
         F.struct(F.regexp_replace(at["rest"], rule["pattern"], rule["between"]).alias("rest"),
                  F.array_union(at["licenses"], F.array(rule["name"])).alias("licenses"))).otherwise(at))
     return found.select(
-        "doc_id", F.when(F.size("sentences") > 0, matched["licenses"]).otherwise(F.array().cast("array<string>")).alias("licenses"),
+        "doc_id", F.array_union(F.when(F.size("sentences") > 0, matched["licenses"]).otherwise(none), "tagged").alias("licenses"),
         "sentences")

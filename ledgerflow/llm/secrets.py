@@ -25,11 +25,12 @@ RUN = rf"(?<![A-Za-z0-9_+/-])(?=[A-Za-z_+/-]*+[0-9]|{KNOWN_KEY})[A-Za-z0-9_+/-]{
 ASSIGNS = r"[:=]>?\s{0,3}[\"'`]?(?:[Bb]earer |[Bb]asic )?"
 SECRET_NAME = r"(?i:passwor[dt]|passwd|passphrase|pass|pwd|secret|token|credentials?|key|auth|authorization)[0-9]?(?:[_-]\w{1,16})?"
 # A value goes on to a space or quote, without the punctuation after it and without the next setting of "a=1;b=2".
-VALUE = (r"(?:(?<=[\"'`])[^\s\"'`]{6,}+(?=[\"'`])"
+VALUE = (r"(?:(?<=[\"'`])[^\s\"'`]{4,}+(?=[\"'`])"
          r"|[^\s\"'`&;.,:)\]}]*+(?:[&;.,:)\]}]++(?<![&;](?=\w{1,40}=))(?![\s\"'`]|$)[^\s\"'`&;.,:)\]}]*+)*+)")
-ASSIGNED = (rf"(?<=[:=>\s\"'`])(?=[^\s\"'`]{{6}})(?<={ASSIGNS})(?<={SECRET_NAME}[\"']?\s{{0,3}}{ASSIGNS})"
-            rf"(?!(?i:bearer|basic)\s){VALUE}(?<=[^\s\"'`]{{6}})")
-IN_ADDRESS = r"(?<=:)(?<=://[^\s/:@]{0,60}:)[^\s/]{3,200}(?=@)"
+ASSIGNED = (rf"(?<=[:=>\s\"'`])(?=[^\s\"'`]{{4}})(?<={ASSIGNS})(?<={SECRET_NAME}[\"']?\s{{0,3}}{ASSIGNS})"
+            rf"(?!(?i:bearer|basic)\s){VALUE}(?<=[^\s\"'`]{{4}})")
+# Parts of an address are at most as long as an address that clients accept.
+IN_ADDRESS = r"(?<=:)(?<=://[^\s/:@]{0,2000}:)[^\s/]{1,2000}(?=@)"
 CANDIDATE = f"{IN_ADDRESS}|{ASSIGNED}|{RUN}"
 # Characters before and after a candidate whose words are looked at.
 BEFORE, AFTER = 40, 20
@@ -90,6 +91,7 @@ def labelled_findings(spark: SparkSession, rows: int = EXAMPLES) -> DataFrame:
     words = f"concat_ws('-', substr({word}, 1, 4 + {pick} % 4), substr({word}, 9, 5), substr({word}, 15, 3 + {pick} % 5), substr({word}, 24, 6))"
     short = f"concat(substr({word}, 1, 5 + {pick} % 4), {pick} % 100)"
     signs = f"concat(initcap(substr({word}, 1, 3 + {pick} % 3)), {pick} % 10, substr({word}, 9, 3), substr('&!#$%*?', 1 + {pick} % 7, 1), id % 7, '!', substr({word}, 14, {pick} % 5))"
+    tiny = f"concat(substr({word}, 1, 2 + {pick} % 2), {pick} % 90 + 10, substr('!#$%*?', 1 + {pick} % 6, id % 2))"
     reference = (f"element_at(array('${{DB_PASSWORD}}', '<your-password>', '********', 'xxxxxxxx', '%(password)s', 'getpass.getpass()', "
                  f"concat('os.environ[', substr({word}, 1, 6), ']'), concat(substr({word}, 1, 5), '.', substr({word}, 7, 6)), "
                  f"concat('https://', substr({word}, 1, 7), '.example/', substr({word}, 9, 5))), cast({pick} % 9 + 1 as int))")
@@ -107,9 +109,10 @@ def labelled_findings(spark: SparkSession, rows: int = EXAMPLES) -> DataFrame:
         (words, f"concat({some}, ' ', {password})", "' '", 1),
         (short, f"concat({some}, ' ', {password})", "' '", 1),
         (signs, f"concat({some}, ' ', {password})", "' '", 1),
+        (tiny, f"concat({some}, ' ', {password})", "' '", 1),
         (f"if({pick} % 2 = 0, {short}, {words})", f"concat({some}, ' postgres://', substr({word}, 30, 5), ':')", "'@db.example/main '", 1),
-        (f"substr({word}, 1, 6 + {pick} % 7)", f"concat({some}, ' ', {password})", f"concat(' ', {some})", 0),
-        (f"substr({word}, 1, 6 + {pick} % 7)", f"concat({some}, ' ', {name})", f"concat(' ', {some})", 0),
+        (f"substr({word}, 1, 4 + {pick} % 9)", f"concat({some}, ' ', {password})", f"concat(' ', {some})", 0),
+        (f"substr({word}, 1, 4 + {pick} % 9)", f"concat({some}, ' ', {name})", f"concat(' ', {some})", 0),
         (words, f"concat({some}, ' ', {name})", f"concat(' ', {some})", 0),
         (reference, f"concat({some}, ' ', {password})", "' '", 0),
         (reference, f"concat({some}, ' ', {name})", "' '", 0),

@@ -58,3 +58,28 @@ def test_odd_rows(spark):
     rows = lic.scan_licenses(odd_documents(spark)).collect()
     assert len(rows) == 9 and all(r.licenses == [] and r.sentences == [] for r in rows)
     assert lic.scan_licenses(odd_documents(spark).where("false")).count() == 0
+
+
+def test_names_and_versions_vary(spark):
+    bsd = "\n".join(S[k] for k in ("bsd_grant", "bsd_source", "bsd_binary"))
+    used = "may be used to endorse or promote products derived from this software without specific prior written permission."
+    free = "is free software; you can redistribute it and/or modify it under the terms of the GNU"
+    published = "as published by the Free Software Foundation"
+    cases = {
+        f"{bsd}\n    * Neither the name of Google Inc. nor the names of its\n contributors {used}": ["BSD-3-Clause"],
+        f"{bsd}\nNeither the name of the University of Somewhere nor the names of its contributors {used}": ["BSD-3-Clause"],
+        f"This library {free} Lesser General Public License {published}; either version 2.1 of the License, or (at your option) any later version.":
+            ["LGPL-2.1-or-later"],
+        f"Tool X {free} Affero General Public License {published}, either version 3 of the License, or (at your option) any later version.":
+            ["AGPL-3.0-or-later"],
+        f"# Copyright Someone\n# This program {free} General Public License version 2 {published}.\n": ["GPL-2.0-only"],
+        "// SPDX-License-Identifier: MIT\nint main() {}": ["MIT"],
+        "/* SPDX-License-Identifier: (GPL-2.0-only OR MIT) */": ["GPL-2.0-only", "MIT"],
+        "# SPDX-License-Identifier: GPL-2.0-or-later WITH Classpath-exception-2.0": ["GPL-2.0-or-later"],
+        "The line SPDX-License-Identifier: MIT. is a tag": ["MIT"],
+        "This file is licensed under the MIT license.": ["MIT"],
+        "This file is not licensed under the MIT license.": [],
+        S["mit_grant"].replace(" ", "\n" + " " * 100) + "\n\n" + S["mit_notice"]: ["MIT"],
+    }
+    rows = lic.scan_licenses(documents(spark, list(cases))).orderBy("doc_id").collect()
+    assert [r.licenses for r in rows] == list(cases.values())

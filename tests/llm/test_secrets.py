@@ -37,6 +37,7 @@ def test_finds_keys_without_digits_and_assigned_passwords(spark, votes):
         (f"aws {cloud} here", cloud), ("password=correct-horse-battery-staple", "correct-horse-battery-staple"),
         ("login with password=hunter2, then go on", "hunter2"), ('password = "Tr0ub4dor&3!xyz"', "Tr0ub4dor&3!xyz"),
         ("Server=db;Password=Blue7kite!;Encrypt=yes", "Blue7kite!"), ("db_password2=hunter2", "hunter2"),
+        ("password=ab12! is short", "ab12!"), (f"at postgres://{'long' * 20}:hunter2@db.example/main", "hunter2"),
         ("see postgres://admin:hunter2@db.example/main", "hunter2"), ('{"password": "Tr0ub4dor&3."}', "Tr0ub4dor&3."),
     ]
     harmless = ["Password: required for all users", "password=${DB_PASSWORD}", "The key: remember what was said", "password = getpass.getpass()",
