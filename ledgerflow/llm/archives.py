@@ -78,6 +78,8 @@ def write_archives(records: DataFrame, path: str) -> None:
     def header(key: str, value: Column) -> Column:
         return F.concat(F.lit(f"{key}: "), value.cast("string"))
 
+    # Record dates are in UTC, whatever the session's time zone is.
+    now = F.to_utc_timestamp(F.current_timestamp(), F.current_timezone())
     revisit = F.col("record_type") == "revisit"
     http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=UTF-8\r\nContent-Length: "),
                     F.col("payload_bytes").cast("string"), F.lit("\r\n\r\n"))
@@ -85,7 +87,7 @@ def write_archives(records: DataFrame, path: str) -> None:
     headers = F.concat_ws(
         "\r\n", F.lit("WARC/1.1"), header("WARC-Type", F.col("record_type")),
         header("WARC-Record-ID", name(F.col("page_id"))),
-        header("WARC-Date", F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
+        header("WARC-Date", F.date_format(now, "yyyy-MM-dd'T'HH:mm:ss'Z'")),
         header("WARC-Target-URI", F.regexp_replace("url", r"[\x00-\x20]", "%20")),
         header("WARC-Payload-Digest", F.concat(F.lit("sha1:"), F.col("payload_digest"))),
         F.when(revisit, header("WARC-Profile", F.lit(SAME_PAYLOAD))),

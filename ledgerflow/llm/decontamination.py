@@ -33,6 +33,8 @@ MASKS = ("110111", "1100100011")
 SHORT_MASKS = {"1": (1, 1), "11": (2, 2), "111": (3, 3), "1111": (4, 11), "10111": (5, 11), "11011": (5, 11), "11101": (5, 11)}
 WINDOW = 15
 MIN_EQUAL = 12
+# Words that a passage must have for a document to be dropped because of it.
+DROP_WORDS = 5
 # Characters of benchmark text in one broadcast block.
 BLOCK_CHARS = 4_000_000
 WORD = re.compile(r"\w+")
@@ -135,7 +137,7 @@ def seed_tables(benchmark: DataFrame) -> Iterator:
     chars = items.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = chars // BLOCK_CHARS + 1
     for block in range(blocks):
-        part = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block)
+        part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
         yield spark.sparkContext.broadcast(SeedTable(part.toPandas()))
 
 
@@ -166,8 +168,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, [scan(table) for table in seed_tables(benchmark)])
 
 
-def drop_leaked(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """Keep the documents that hold no benchmark passage (see ``find_leaks``), all columns unchanged."""
+def drop_leaked(docs: DataFrame, benchmark: DataFrame, min_words: int = DROP_WORDS) -> DataFrame:
+    """Keep the documents that hold no benchmark passage of at least ``min_words`` words, all columns unchanged.
+
+    ``find_leaks`` reports shorter passages too, but an item such as "Yes." stands in many documents by chance.
+    """
     for table in seed_tables(benchmark):
-        docs = keep_rows(docs, lambda batch, t=table: [not t.value.overlaps(x) for x in texts_of(batch, "text")])
+        docs = keep_rows(docs, lambda batch, t=table: [
+            all(leak[3] < min_words for leak in t.value.overlaps(x)) for x in texts_of(batch, "text")])
     return docs

@@ -1,11 +1,13 @@
 """SentencePiece encoding and decoding as a weighted finite-state transducer.
 
-The transducer reads normalised characters and writes piece ids.  Its arcs are the
-pieces of the vocabulary, and byte pieces for characters that no piece covers.
-An encoding is the path of least total weight through the input.  In a unigram
-model an arc weighs the negative score of its piece.  In a byte-pair model a path
+Two transducers are composed with each input.  The first is the model's normaliser: it
+replaces the longest character sequence that its map holds at each place, and applies
+the model's white-space rules.  The second reads the normalised characters and writes piece ids.  Its arcs
+are the pieces of the vocabulary, and byte pieces for characters that no piece covers.
+An encoding is the path of least total weight.  In a unigram
+model an arc weighs the negative score of its piece.  In a byte-pair model arcs weigh nothing, but a path
 may only join two pieces that merging would really leave side by side; all other
-joints weigh infinity, so the one remaining path is the byte-pair encoding.
+joints weigh infinity, so the one path of finite weight is the byte-pair encoding.
 
 No piece holds a space after its first other character, so the input falls apart
 into words that are solved alone and remembered.
@@ -48,6 +50,60 @@ def _last_merge(piece: str, rank: dict[str, float]) -> tuple[str, str] | None:
     return None
 
 
+def character_map(compiled: bytes) -> dict[str, str]:
+    """The replacements in a model's compiled character map: a double-array trie of UTF-8 keys, then the new texts.
+
+    In a unit of the trie, the low byte is the label, bit 8 tells that a key ends here, and the bits from 10 on
+    (shifted by 8 more when bit 9 is set) lead to the children.
+    """
+    if not compiled:
+        return {}
+    size = int.from_bytes(compiled[:4], "little")
+    units = np.frombuffer(compiled, dtype="<u4", count=size // 4, offset=4).astype(np.int64)
+    texts, labels = compiled[4 + size:], np.arange(1, 256)
+    found, open_nodes = {}, [(0, b"")]
+    while open_nodes:
+        node, key = open_nodes.pop()
+        unit = int(units[node])
+        base = node ^ (unit >> 10 << ((unit & 512) >> 6))
+        if unit >> 8 & 1:
+            at = int(units[base]) & 0x7FFFFFFF
+            found[key.decode()] = texts[at:texts.index(b"\0", at)].decode()
+        children = base ^ labels
+        inside = children < len(units)
+        held = labels[inside][units[children[inside]] & 0x800000FF == labels[inside]]
+        open_nodes += [(base ^ int(label), key + bytes([label])) for label in held]
+    return found
+
+
+@dataclass
+class Normalizer:
+    """A model's character map and white-space rules."""
+
+    characters: dict[str, str] = field(default_factory=dict)
+    single_spaces: bool = False
+
+    def __post_init__(self):
+        self.longest = max(map(len, self.characters), default=0)
+        # Texts of these characters alone are not changed by the map.
+        fixed = "".join(re.escape(c) for c in map(chr, range(32, 127)) if c not in self.characters)
+        self.changed = re.compile(f"[^{fixed}]") if self.characters else None
+
+    def apply(self, text: str) -> str:
+        if self.changed and self.changed.search(text):
+            parts, at = [], 0
+            while at < len(text):
+                for end in range(min(len(text), at + self.longest), at, -1):
+                    if (new := self.characters.get(text[at:end])) is not None:
+                        break
+                else:
+                    new, end = text[at], at + 1
+                parts.append(new)
+                at = end
+            text = "".join(parts)
+        return re.sub(" +", " ", text).strip(" ") if self.single_spaces else text
+
+
 @dataclass
 class PieceTransducer:
     """Vocabulary in id order with the weights that tell paths apart."""
@@ -58,12 +114,12 @@ class PieceTransducer:
     merges: bool
     control_ids: frozenset[int] = frozenset()
     dummy_prefix: bool = True
+    normalizer: Normalizer = field(default_factory=Normalizer)
     words: dict[str, bytes] = field(default_factory=dict, repr=False)
 
     def __post_init__(self):
         special = self.control_ids.union(self.byte_ids)
         self.ids = {p: i for i, p in enumerate(self.pieces) if i not in special}
-        self.longest = max(map(len, self.ids), default=1)
         self.unknown = UNKNOWN_PENALTY - min(self.scores, default=0)
         self.joints: dict[tuple[str, str], bool] = {}
         self.edges: tuple[dict, dict] = ({}, {})
@@ -71,7 +127,7 @@ class PieceTransducer:
             self.rank = {p: -self.scores[i] for p, i in self.ids.items() if len(p) > 1}
             self.split = {p: _last_merge(p, self.rank) for p in self.rank}
             self.ids = {p: i for p, i in self.ids.items() if len(p) == 1 or self.split[p]}
-            self.prefixes = {p[:n]: False for p in self.ids for n in range(1, len(p))} | dict.fromkeys(self.ids, True)
+        self.prefixes = {p[:n]: False for p in self.ids for n in range(1, len(p))} | dict.fromkeys(self.ids, True)
         newline = "" if any("\n" in p for p in self.ids) else "\n"
         self.word = re.compile(f" *[^ {newline}]+| +|\n")
         self.output = [b"" if i in self.control_ids else p.replace(SPACE, " ").encode() for i, p in enumerate(self.pieces)]
@@ -100,60 +156,46 @@ class PieceTransducer:
             )
         return known
 
-    def _lightest(self, text: str) -> list[str]:
-        """Arcs of the path of least weight, by dynamic programming over the characters."""
-        cost, back = [0.0], [0]
-        for end in range(1, len(text) + 1):
-            best, origin = inf, end - 1
-            for start in range(max(0, end - self.longest), end):
-                i = self.ids.get(text[start:end])
-                if i is not None and cost[start] - self.scores[i] < best:
-                    best, origin = cost[start] - self.scores[i], start
-            cost.append(min(best, cost[end - 1] + self.unknown))
-            back.append(origin if best <= cost[end] else end - 1)
-        path, end = [], len(text)
-        while end:
-            path.append(text[back[end]:end])
-            end = back[end]
-        return path[::-1]
-
     def _arcs(self, text: str, start: int) -> list[str]:
-        """Pieces that begin at ``start``, short ones first; the bare character when there is none."""
-        found = []
+        """Pieces that begin at ``start``, and the bare character when it is no piece."""
+        found = [] if self.prefixes.get(text[start]) else [text[start]]
         for end in range(start + 1, len(text) + 1):
             is_piece = self.prefixes.get(text[start:end])
             if is_piece is None:
                 break
             if is_piece:
                 found.append(text[start:end])
-        return found or [text[start]]
+        return found
+
+    def _weight(self, piece: str) -> float:
+        if self.merges:
+            return 0.0
+        i = self.ids.get(piece)
+        return self.unknown if i is None else -self.scores[i]
 
-    def _only(self, text: str) -> list[str]:
-        """Arcs of the one path whose joints all weigh nothing.
+    def _lightest(self, text: str) -> list[str]:
+        """Arcs of the path of least weight, by relaxing the arcs from every place that a path of finite weight reaches.
 
-        Searched depth first, long pieces first.  A prefix has one encoding only,
-        so an end that was reached once is never tried again.
+        In a byte-pair model one path of finite weight at most leads to each place, so its last piece decides the next joints.
         """
-        path, at, seen = [""], 0, set()
-        untried = [self._arcs(text, 0)] if text else []
-        while at < len(text):
-            if not untried[-1]:
-                untried.pop()
-                at -= len(path.pop())
+        cost, last = [0.0, *[inf] * len(text)], [""] * (len(text) + 1)
+        for start in range(len(text)):
+            if cost[start] == inf:
                 continue
-            piece = untried[-1].pop()
-            if at + len(piece) not in seen and (at == 0 or self._stay_apart(path[-1], piece)):
-                path.append(piece)
-                at += len(piece)
-                seen.add(at)
-                if at < len(text):
-                    untried.append(self._arcs(text, at))
-        return path[1:]
+            for piece in self._arcs(text, start):
+                end, total = start + len(piece), cost[start] + self._weight(piece)
+                if total < cost[end] and (not self.merges or not start or self._stay_apart(last[start], piece)):
+                    cost[end], last[end] = total, piece
+        path, end = [], len(text)
+        while end:
+            path.append(last[end])
+            end -= len(last[end])
+        return path[::-1]
 
     def shortest_path(self, text: str) -> list[int]:
         """Ids on the lightest path through normalised text."""
         ids = []
-        for piece in self._only(text) if self.merges else self._lightest(text):
+        for piece in self._lightest(text):
             i = self.ids.get(piece)
             ids += [i] if i is not None else [self.byte_ids[b] for b in piece.encode("utf-8", "replace")]
         return ids
@@ -168,6 +210,7 @@ class PieceTransducer:
 
     def encode(self, text: str) -> np.ndarray:
         """Piece ids of a whole text."""
+        text = self.normalizer.apply(text)
         if not text:
             return np.zeros(0, dtype=np.int32)
         known = self.words.get
@@ -181,13 +224,13 @@ class PieceTransducer:
 
 
 def load_transducer(model_file: str) -> PieceTransducer:
-    """Compile a SentencePiece model with the identity normaliser and byte fallback."""
+    """Compile a SentencePiece model that has byte pieces: its normaliser and its vocabulary."""
     model = sentencepiece_model_pb2.ModelProto()
     with open(model_file, "rb") as f:
         model.ParseFromString(f.read())
     normal, kind = model.normalizer_spec, sentencepiece_model_pb2.ModelProto.SentencePiece
-    if normal.precompiled_charsmap or normal.remove_extra_whitespaces or not model.trainer_spec.byte_fallback:
-        raise ValueError("only models that keep every character and have byte pieces are supported")
+    if not model.trainer_spec.byte_fallback:
+        raise ValueError("only models that have byte pieces are supported")
     special = (kind.CONTROL, kind.UNKNOWN, kind.UNUSED)
     return PieceTransducer(
         pieces=[p.piece for p in model.pieces], scores=[p.score for p in model.pieces],
@@ -195,6 +238,7 @@ def load_transducer(model_file: str) -> PieceTransducer:
         merges=model.trainer_spec.model_type == model.trainer_spec.BPE,
         control_ids=frozenset(i for i, p in enumerate(model.pieces) if p.type in special),
         dummy_prefix=normal.add_dummy_prefix,
+        normalizer=Normalizer(character_map(normal.precompiled_charsmap), normal.remove_extra_whitespaces),
     )
 
 
@@ -202,7 +246,7 @@ def encode_documents(docs: DataFrame, transducer: PieceTransducer) -> DataFrame:
     """``(doc_id, ids, n_tokens, round_trip)`` of every row's whole text.
 
     ``round_trip`` tells whether decoding the ids gives the text back; the model
-    cannot tell its own space mark from a space, so both count as equal.  NULL
+    cannot tell its own space mark from a space, so both count as equal, and a normaliser's changes stay.  NULL
     and empty texts have no ids.  Repeated rows are encoded each.
     """
     shared = docs.sparkSession.sparkContext.broadcast(transducer)

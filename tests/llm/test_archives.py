@@ -37,3 +37,19 @@ def test_small_payloads_stay_whole_and_empty_tables_work(spark, scratch):
     path = os.path.join(scratch, "none")
     archives.write_archives(archives.resolve_revisits(archives.page_records(pages.where("false"))), path)
     assert archives.read_archives(spark, path).count() == 0
+
+
+def test_dates_are_in_utc(spark, scratch):
+    import datetime as dt
+    import gzip
+
+    path = os.path.join(scratch, "tokyo")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        records = archives.page_records(spark.createDataFrame([(1, "u", "ab")], "page_id long, url string, html string"))
+        archives.write_archives(archives.resolve_revisits(records), path)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    content = b"".join(gzip.open(os.path.join(path, name)).read() for name in os.listdir(path) if name.endswith(".gz"))
+    stated = dt.datetime.fromisoformat(content.split(b"WARC-Date: ")[1].split(b"\r\n")[0].decode())
+    assert abs(dt.datetime.now(dt.timezone.utc) - stated) < dt.timedelta(minutes=10)

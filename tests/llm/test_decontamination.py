@@ -47,5 +47,6 @@ def test_finds_substituted_passages_and_keeps_clean_documents(spark):
     assert set(found) == {(1, 7), (2, 7), (5, 10)}
     assert (found[1, 7].doc_word, found[1, 7].item_word, found[1, 7].n_words, found[1, 7].n_equal) == (2, 0, 18, 18)
     kept = d.drop_leaked(docs, benchmark)
-    assert kept.columns == docs.columns and kept.count() == docs.count() - 3
+    assert kept.columns == docs.columns and kept.count() == docs.count() - 2
+    assert d.drop_leaked(docs, benchmark, 2).count() == docs.count() - 3
     assert d.find_leaks(docs, benchmark.where("false")).count() == 0

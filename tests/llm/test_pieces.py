@@ -47,3 +47,23 @@ def test_documents_round_trip(spark, transducer):
     back = {r.doc_id: r.text for r in pieces.decode_documents(encoded, transducer).collect()}
     assert back[1] == back[2] == "" and back[5] == "same words here" and len(back[7]) == 250_000
     assert pieces.encode_documents(documents(spark, ["x"]).where("false"), transducer).count() == 0
+
+
+def test_model_with_a_normalizer(spark, data_root, scratch):
+    """The sample model with another model's character map and white-space rules, against the public library."""
+    from sentencepiece import sentencepiece_model_pb2
+
+    model, rules = sentencepiece_model_pb2.ModelProto(), sentencepiece_model_pb2.ModelProto()
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL), "rb") as file:
+        model.ParseFromString(file.read())
+    rules.ParseFromString(sentencepiece.SentencePieceNormalizer(rule_name="nmt_nfkc").serialized_model_proto())
+    model.normalizer_spec.precompiled_charsmap = rules.normalizer_spec.precompiled_charsmap
+    model.normalizer_spec.remove_extra_whitespaces = True
+    path = os.path.join(scratch, "normalizing.model")
+    with open(path, "wb") as file:
+        file.write(model.SerializeToString())
+    public, own = sentencepiece.SentencePieceProcessor(model_file=path), pieces.load_transducer(path)
+    texts = ["", "  ", " ①  ﬁne\t été ", "ｆｕｌｌ　ｗｉｄｔｈ", "a​b\x07c \n", "한글 한", "½ ™ …", "x  y"]
+    texts += [r.text or "" for r in spark.read.parquet(f"{data_root}/sf0.001/documents.parquet").select("text").limit(60).collect()]
+    for text in texts:
+        assert own.encode(text).tolist() == public.encode(text), text[:80]
