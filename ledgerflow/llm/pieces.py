@@ -19,6 +19,7 @@ import re
 from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from heapq import heappop, heappush
 from math import inf
 
 import numpy as np
@@ -174,22 +175,30 @@ class PieceTransducer:
         return self.unknown if i is None else -self.scores[i]
 
     def _lightest(self, text: str) -> list[str]:
-        """Arcs of the path of least weight, by relaxing the arcs from every place that a path of finite weight reaches.
+        """Arcs of the path of least weight.
 
-        In a byte-pair model one path of finite weight at most leads to each place, so its last piece decides the next joints.
+        Open arcs are followed in the order of their total weight, and of equal ones the farthest first.  In a byte-pair
+        model one path of finite weight at most leads to each place, so its last piece decides which joints weigh nothing.
         """
-        cost, last = [0.0, *[inf] * len(text)], [""] * (len(text) + 1)
-        for start in range(len(text)):
-            if cost[start] == inf:
-                continue
-            for piece in self._arcs(text, start):
-                end, total = start + len(piece), cost[start] + self._weight(piece)
-                if total < cost[end] and (not self.merges or not start or self._stay_apart(last[start], piece)):
-                    cost[end], last[end] = total, piece
-        path, end = [], len(text)
-        while end:
-            path.append(last[end])
-            end -= len(last[end])
+        last: list[str | None] = [None] * (len(text) + 1)
+        last[0], place, total = "", 0, 0.0
+        open_arcs: list[tuple[float, int, str]] = []
+        while place < len(text):
+            for piece in self._arcs(text, place):
+                end = place + len(piece)
+                if last[end] is None:
+                    heappush(open_arcs, (total + self._weight(piece), -end, piece))
+            while True:
+                total, end, piece = heappop(open_arcs)
+                place = -end
+                before = last[place - len(piece)]
+                if last[place] is None and (not self.merges or not before or self._stay_apart(before, piece)):
+                    last[place] = piece
+                    break
+        path = []
+        while place:
+            path.append(last[place])
+            place -= len(last[place])
         return path[::-1]
 
     def shortest_path(self, text: str) -> list[int]:
