@@ -157,20 +157,7 @@ class PieceTransducer:
             )
         return known
 
-    def _arcs(self, text: str, start: int) -> list[str]:
-        """Pieces that begin at ``start``, and the bare character when it is no piece."""
-        found = [] if self.prefixes.get(text[start]) else [text[start]]
-        for end in range(start + 1, len(text) + 1):
-            is_piece = self.prefixes.get(text[start:end])
-            if is_piece is None:
-                break
-            if is_piece:
-                found.append(text[start:end])
-        return found
-
     def _weight(self, piece: str) -> float:
-        if self.merges:
-            return 0.0
         i = self.ids.get(piece)
         return self.unknown if i is None else -self.scores[i]
 
@@ -180,19 +167,29 @@ class PieceTransducer:
         Open arcs are followed in the order of their total weight, and of equal ones the farthest first.  In a byte-pair
         model one path of finite weight at most leads to each place, so its last piece decides which joints weigh nothing.
         """
-        last: list[str | None] = [None] * (len(text) + 1)
+        size, merges, prefix = len(text), self.merges, self.prefixes.get
+        last: list[str | None] = [None] * (size + 1)
         last[0], place, total = "", 0, 0.0
         open_arcs: list[tuple[float, int, str]] = []
-        while place < len(text):
-            for piece in self._arcs(text, place):
-                end = place + len(piece)
-                if last[end] is None:
-                    heappush(open_arcs, (total + self._weight(piece), -end, piece))
+        while place < size:
+            # Arcs from here: every piece that begins here, and the bare character when it is no piece.
+            end, piece = place + 1, text[place]
+            is_piece = prefix(piece)
+            if not is_piece and last[end] is None:
+                heappush(open_arcs, (total if merges else total + self._weight(piece), -end, piece))
+            while is_piece is not None:
+                if is_piece and last[end] is None:
+                    heappush(open_arcs, (total if merges else total + self._weight(piece), -end, piece))
+                if end == size:
+                    break
+                end += 1
+                piece = text[place:end]
+                is_piece = prefix(piece)
             while True:
                 total, end, piece = heappop(open_arcs)
                 place = -end
                 before = last[place - len(piece)]
-                if last[place] is None and (not self.merges or not before or self._stay_apart(before, piece)):
+                if last[place] is None and (not merges or not before or self._stay_apart(before, piece)):
                     last[place] = piece
                     break
         path = []
