@@ -61,11 +61,3 @@ def logged_file(spark: SparkSession, folder: str, run_id: str) -> str | None:
     """Where a logged run's file lies, to send it again without computing alerts; ``None`` for an unknown run."""
     row = delivery_log(spark, folder).where(F.col("run_id") == run_id).first()
     return None if row is None else row["path"]
-
-
-# Reference SQL (DuckDB): the log of June 2024 but for the paths; ``{alerts}`` stands for the alerts' statement.
-DELIVERY_COUNTS_SQL = """
-select 'exp-' || strftime(day + interval 1 day, '%Y%m%d') as run_id, day as period_start, day as period_end,
-       (select count(*) from ({alerts}) a where a.date_day = day) as row_count
-from (select cast(unnest(generate_series(date '2024-06-01', date '2024-06-30', interval 1 day)) as date) as day) days
-"""
