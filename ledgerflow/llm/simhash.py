@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from ledgerflow.llm.components import connected_components
 from ledgerflow.llm.golay import codeword_keys
 from ledgerflow.llm.text import texts_of
-from ledgerflow.session import checkpointed
+from ledgerflow.session import checkpointed, new_run_dir
 
 HASH_SEED = 42
 # First bit and width of the blocks; blocks 2k and 2k + 1 make up segment k.
@@ -32,6 +32,8 @@ BLOCKS = ((0, 11), (11, 11), (22, 11), (33, 10), (43, 11), (54, 10))
 MAX_BITS = 4
 # Fingerprints under one key that a task compares at a time; larger groups are dealt out in pairs of blocks.
 GROUP_BLOCK = 512
+# Parts into which the members of every component are dealt when they learn its name.
+COMPONENT_SHARES = 32
 
 
 def _fingerprints(texts: list[str], shingle_words: int) -> np.ndarray:
@@ -176,10 +178,18 @@ def _grouped(prints: DataFrame, max_bits: int) -> DataFrame:
     """Add to ``prints(doc_id, fp)`` the smallest ``doc_id`` of each row's group as ``component_id``."""
     prints = checkpointed(prints)
     distinct = checkpointed(prints.groupBy("fp").agg(F.min("doc_id").alias("first_doc")))
-    linked = connected_components(near_links(distinct, max_bits)).withColumnRenamed("node", "fp")
-    rooted = distinct.join(linked, "fp", "left").withColumn("root", F.coalesce("component", "fp"))
-    named = rooted.groupBy("root").agg(F.min("first_doc").alias("component_id"))
-    return prints.join(checkpointed(rooted.join(named, "root").select("fp", "component_id")), "fp")
+    linked = checkpointed(
+        connected_components(near_links(distinct, max_bits)).withColumnRenamed("node", "fp").join(distinct, "fp")
+        .withColumn("share", F.pmod(F.xxhash64("fp"), F.lit(COMPONENT_SHARES)))
+    )
+    # One component may hold most fingerprints: its name is sent to every share of its members.
+    named = (
+        linked.groupBy("component").agg(F.min("first_doc").alias("component_id"))
+        .withColumn("share", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(COMPONENT_SHARES - 1).cast("long"))))
+    )
+    found = linked.join(named, ["component", "share"]).select("fp", "component_id")
+    alone = distinct.join(linked, "fp", "left_anti").select("fp", F.col("first_doc").alias("component_id"))
+    return prints.join(checkpointed(found.unionByName(alone)), "fp")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int, max_bits: int = MAX_BITS) -> DataFrame:
@@ -194,8 +204,12 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int, max_bits: int = MA
                    F.xxhash64("text").alias("text"))
     key_type = "struct<unnamed: boolean, id: bigint, text: bigint>"
     keyed = docs.select(key.alias("doc_id"), "text")
-    kept = _grouped(simhash_fingerprints(keyed, shingle_words, key_type), max_bits) \
-        .where("doc_id = component_id").select(F.col("doc_id").alias("key")).distinct()
+    path = new_run_dir(docs.sparkSession, "kept")
+    _grouped(simhash_fingerprints(keyed, shingle_words, key_type), max_bits).where("doc_id = component_id") \
+        .groupBy(F.col("doc_id").alias("key")).agg(F.count("*").alias("n")).write.parquet(path)
+    # The narrow keys are stored, so their real size decides whether the texts must be shuffled to meet them.
+    kept = docs.sparkSession.read.parquet(path)
     rows = docs.select(key.alias("key"), F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"))
-    once = rows.join(kept, "key", "left_semi").dropDuplicates(["key"])
-    return once.select(*(F.col("row").getField(c).alias(c) for c in docs.columns))
+    single = rows.join(kept.where("n = 1"), "key", "left_semi")
+    repeated = rows.join(kept.where("n > 1"), "key", "left_semi").dropDuplicates(["key"])
+    return single.unionByName(repeated).select(*(F.col("row").getField(c).alias(c) for c in docs.columns))
