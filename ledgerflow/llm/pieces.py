@@ -36,6 +36,10 @@ UNKNOWN_PENALTY = 10.0
 # Words remembered by each task, and the longest of them.
 REMEMBERED_WORDS = 1_000_000
 REMEMBERED_CHARS = 64
+# Joints between pieces remembered by each task.
+REMEMBERED_JOINTS = 300_000
+# Documents whose texts and ids a task holds at a time.
+ROWS_AT_A_TIME = 500
 
 
 def _last_merge(piece: str, rank: dict[str, float]) -> tuple[str, str] | None:
@@ -151,6 +155,8 @@ class PieceTransducer:
         """Whether merging leaves the joint between two pieces alone; of equal ranks the left merge is first."""
         known = self.joints.get((left, right))
         if known is None:
+            if len(self.joints) >= REMEMBERED_JOINTS:
+                self.joints.clear()
             known = self.joints[left, right] = not any(
                 (r := self.rank.get(a + b)) is not None and r < a_ended and r <= b_ended
                 for a, a_ended in self._edge(left, 1) for b, b_ended in self._edge(right, 0)
@@ -258,7 +264,7 @@ def encode_documents(docs: DataFrame, transducer: PieceTransducer) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(transducer)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(at, ROWS_AT_A_TIME) for b in batches for at in range(0, b.num_rows, ROWS_AT_A_TIME)):
             texts = texts_of(batch, "text")
             ids = [shared.value.encode(t) for t in texts]
             same = [shared.value.decode(i) == t.replace(SPACE, " ") for i, t in zip(ids, texts, strict=True)]
