@@ -26,14 +26,24 @@ RUN_HOURS = 6
 VERSION_COLUMNS = (*INVOICE_SOURCE_COLUMNS, "version", "valid_from")
 
 
-def deliveries_until_replaced(deliveries: DataFrame) -> DataFrame:
-    """Distinct raw rows with the load time of their invoice's next delivery (NULL while they are the newest).
+def contributions_until_replaced(deliveries: DataFrame) -> DataFrame:
+    """The contribution of each distinct raw row, with the load time of its invoice's next delivery (NULL for the newest).
 
-    Rows without a load time were never known to any run and are left out.
+    Rows without a load time were never known to any run and are left out.  Rows are typed
+    before they are brought together by invoice, so that only a few short columns are sorted;
+    a digest of the raw row tells copies from different rows.
     """
-    later = Window.partitionBy(KEY).orderBy(F.unix_micros(LOADED_AT)).rangeBetween(1, Window.unboundedFollowing)
-    known = deliveries.where(F.col(LOADED_AT).isNotNull()).select(*RAW_INVOICE_COLUMNS)
-    return known.withColumn(REPLACED_AT, F.min(LOADED_AT).over(later)).dropDuplicates()
+    row = F.unhex(F.md5(F.to_json(F.struct(*INVOICE_SOURCE_COLUMNS))))
+    known = deliveries.where(F.col(LOADED_AT).isNotNull()).withColumns({"id": F.col(KEY), "_row": row})
+    contributions = stage_invoices(known, keep=("id", LOADED_AT, "_row")).select(
+        ORG, "id", "status", F.to_date("created_at").alias("own_day"), as_money(balance_contribution("status", "amount_usd")).alias("c"),
+        LOADED_AT, F.unix_micros(LOADED_AT).alias("_at"), "_row")
+    newest_first = Window.partitionBy("id").orderBy(F.col("_at").desc())
+    copies = Window.partitionBy("id").orderBy(F.col("_at").desc(), "_row")
+    is_copy = (F.lag("_at").over(copies) == F.col("_at")) & (F.lag("_row").over(copies) == F.col("_row"))
+    distinct = contributions.withColumn("_copy", F.coalesce(is_copy, F.lit(False))).where(~F.col("_copy"))
+    later = newest_first.rangeBetween(Window.unboundedPreceding, -1)
+    return distinct.withColumn(REPLACED_AT, F.min(LOADED_AT).over(later)).drop("_at", "_row", "_copy")
 
 
 def _first_night(loaded_at: str, run_hours: int) -> Column:
@@ -52,11 +62,8 @@ def replay_nightly_alerts(
     at the earliest.  One running sum over these changes holds the previous balance
     of every night, and the day's own contributions as known that night make the move.
     """
-    staged = stage_invoices(deliveries_until_replaced(deliveries), keep=(LOADED_AT, REPLACED_AT))
-    c = as_money(balance_contribution("status", "amount_usd"))
-    rows = staged.select(
-        ORG, F.to_date("created_at").alias("own_day"), F.coalesce(c, F.lit(0)).cast("decimal(28,2)").alias("c"),
-        c.isNotNull().cast("long").alias("n"),
+    rows = contributions_until_replaced(deliveries).select(
+        ORG, "own_day", F.coalesce("c", F.lit(0)).cast("decimal(28,2)").alias("c"), F.col("c").isNotNull().cast("long").alias("n"),
         _first_night(LOADED_AT, run_hours).alias("since"), _first_night(REPLACED_AT, run_hours).alias("until"),
     ).where(F.col("own_day").isNotNull() & ~F.col("since").eqNullSafe(F.col("until")))
     day, next_day = F.col("own_day"), F.date_add("own_day", 1)
@@ -97,11 +104,9 @@ def monthly_roll_forward(deliveries: DataFrame, first_month: dt.date, months: in
     difference goes to ``new_usd`` for invoices that no earlier month had, else to ``paid_usd`` or
     ``credited_usd`` when all of the invoice's newest rows have such a status, else to ``other_usd``.
     """
-    rows = deliveries_until_replaced(deliveries).withColumn("id", F.col(KEY))
-    staged = stage_invoices(rows, keep=("id", LOADED_AT, REPLACED_AT))
     enters, leaves = (F.trunc(c, "month") for c in (LOADED_AT, REPLACED_AT))
-    c = F.coalesce(as_money(balance_contribution("status", "amount_usd")), F.lit(0)).cast("decimal(28,2)")
-    spans = staged.select(ORG, "id", "status", c.alias("c"), enters.alias("enters"), leaves.alias("leaves"),
+    c = F.coalesce("c", F.lit(0)).cast("decimal(28,2)")
+    spans = contributions_until_replaced(deliveries).select(ORG, "id", "status", c.alias("c"), enters.alias("enters"), leaves.alias("leaves"),
                           F.min(enters).over(Window.partitionBy("id")).alias("first")).where(~F.col("enters").eqNullSafe(F.col("leaves")))
     entry = F.struct(F.col("enters").alias("month"), F.col("c"), F.lit(1).alias("n"))
     exit_ = F.when(F.col("leaves").isNotNull(), F.struct(
@@ -118,17 +123,26 @@ def monthly_roll_forward(deliveries: DataFrame, first_month: dt.date, months: in
         .when(all_have(*CREDIT_STATUSES), "credited_usd").otherwise("other_usd")
     moved = changes.withColumn("kind", kind).select(
         ORG, "month", "c", "n", *[F.when(F.col("kind") == m, F.col("c")).alias(m) for m in MOVEMENTS])
+    sums = moved.groupBy(ORG, "month").agg(*[F.coalesce(F.sum(x), F.lit(0)).alias(x) for x in ("c", "n", *MOVEMENTS)])
+    in_order = Window.partitionBy(ORG).orderBy("month")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    totals = sums.select("*", F.sum("c").over(so_far).alias("closing"), F.sum("n").over(so_far).alias("held"),
+                         F.add_months(F.lead("month").over(in_order), -1).alias("until"))
+    # A month in which nothing moved repeats the closing balance of the one before it.
     last_month = F.add_months(F.lit(first_month), months - 1)
-    calendar = changes.select(ORG).distinct().select(
-        ORG, F.explode(F.sequence(F.lit(first_month), last_month, F.make_ym_interval(F.lit(0), F.lit(1)))).alias("month"))
-    sums = moved.unionByName(calendar, allowMissingColumns=True).groupBy(ORG, "month").agg(
-        *[F.coalesce(F.sum(x), F.lit(0)).alias(x) for x in ("c", "n", *MOVEMENTS)])
-    so_far = Window.partitionBy(ORG).orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    totals = sums.select("*", F.sum("c").over(so_far).alias("closing"), F.sum("n").over(so_far).alias("held"))
-    either = (F.col("held") > 0) | (F.col("held") - F.col("n") > 0)
-    return totals.where(either & F.col("month").between(F.lit(first_month), last_month)).select(
-        "month", ORG, (F.col("closing") - F.col("c")).cast("double").alias("opening_balance_usd"),
-        *[F.col(m).cast("double").alias(m) for m in MOVEMENTS], F.col("closing").cast("double").alias("closing_balance_usd"))
+    start, end = F.greatest(F.add_months("month", 1), F.lit(first_month)), F.least("until", last_month)
+    quiet = F.when(start <= end, F.sequence(start, end, F.make_ym_interval(F.lit(0), F.lit(1))))
+    shown = F.concat(F.array("month"), F.coalesce(quiet, F.array().cast("array<date>")))
+    each_month = totals.select(
+        ORG, "c", "n", *MOVEMENTS, "closing", "held", F.col("month").alias("moved_in"), F.explode(shown).alias("month"))
+
+    def moved_now(name: str) -> Column:
+        return F.when(F.col("month") == F.col("moved_in"), F.col(name)).otherwise(F.lit(0))
+
+    either = (F.col("held") > 0) | (F.col("held") - moved_now("n") > 0)
+    return each_month.where(either & F.col("month").between(F.lit(first_month), last_month)).select(
+        "month", ORG, (F.col("closing") - moved_now("c")).cast("double").alias("opening_balance_usd"),
+        *[moved_now(m).cast("double").alias(m) for m in MOVEMENTS], F.col("closing").cast("double").alias("closing_balance_usd"))
 
 
 def invoice_versions(deliveries: DataFrame) -> DataFrame:

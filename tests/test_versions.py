@@ -1,11 +1,14 @@
 """Invoice history kept in a stored table, and alert runs replayed from it."""
 
+import datetime as dt
 import os
+import re
 
+import pytest
 from sample_rows import multiset, raw_invoices
 
 from ledgerflow.operators import incremental as inc
-from ledgerflow.operators.versions import replay_nightly_alerts
+from ledgerflow.operators.versions import monthly_roll_forward, replay_nightly_alerts
 from ledgerflow.plans.history import add_to_history, invoice_history
 from ledgerflow.sources import scan_source
 from ledgerflow.sources.tables import INVOICE_SOURCE_COLUMNS
@@ -55,3 +58,27 @@ def test_replay_knows_only_what_was_loaded(spark):
     got = replay_nightly_alerts(raw_invoices(spark, rows)).collect()
     assert sorted((r.date_day.day, r.financial_balance_usd, r.previous_financial_balance_usd) for r in got) == [
         (2, 190.0, 100.0), (4, 1600.0, 600.0)]
+
+
+def _months(deliveries):
+    return monthly_roll_forward(deliveries, dt.date(2024, 1, 1), 7)
+
+
+@pytest.mark.parametrize("report", [_months, replay_nightly_alerts])
+def test_raw_text_is_not_brought_together_by_invoice(spark, capsys, report):
+    report(raw_invoices(spark, [_inv("1", "open", "5", "2024-06-01", "2024-06-01 10:00:00")])).explain("formatted")
+    moved = re.findall(r"\(\d+\) (?:Exchange|Sort)\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+    assert moved and not any("payment_amount" in columns or "created_at" in columns for columns in moved)
+
+
+def test_quiet_months_repeat_the_balance(spark):
+    rows = [
+        _inv("1", "open", "100", "2023-11-01", "2023-11-02 10:00:00"),
+        _inv("1", "open", "100", "2023-11-01", "2023-11-02 10:00:00"),
+        _inv("1", "paid", "100", "2023-11-01", "2024-03-02 10:00:00"),
+        _inv("2", "open", "7", "2024-06-01", "2024-06-02 10:00:00"),
+    ]
+    got = sorted((r.month.month, r.opening_balance_usd, r.paid_usd, r.new_usd, r.closing_balance_usd)
+                 for r in _months(raw_invoices(spark, rows)).collect())
+    assert got == [(1, 100, 0, 0, 100), (2, 100, 0, 0, 100), (3, 100, -100, 0, 0), (4, 0, 0, 0, 0), (5, 0, 0, 0, 0),
+                   (6, 0, 0, 7, 7), (7, 7, 0, 0, 7)]
