@@ -30,6 +30,11 @@ def day_order() -> Window:
     return Window.partitionBy(ORG).orderBy(F.col(DAY).asc_nulls_last())
 
 
+def derived_key() -> dict[str, Column]:
+    """The surrogate key of the daily fact, which follows from the organization and the day."""
+    return {"surrogate_key": surrogate_key(ORG, DAY)}
+
+
 def balance_contributions(staged: DataFrame) -> DataFrame:
     """Each staged invoice's signed USD effect on its organization's balance and its UTC day."""
     return staged.select(

@@ -49,7 +49,7 @@ def store_balances(balances: DataFrame, root: str) -> DataFrame:
     """Replace the stored daily fact (partitioned by day); return it read back and queryable by name."""
     path = table_path(root, BALANCES)
     forget_snapshot(balances.sparkSession, root)
-    write_by_day(balances, path, within=bal.ORG)
+    write_by_day(balances, path, within=bal.ORG, derived=bal.derived_key())
     return publish_view(read_stored(balances.sparkSession, path, balances.schema), BALANCES)
 
 

@@ -131,7 +131,7 @@ def refresh_balances(
     taken = snapshot.first()["cutoff_day"] if snapshot is not None else None
     if cutoff is None:
         forget_snapshot(spark, root)
-        write_by_day(bal.daily_balances(staged), path, within=bal.ORG)
+        write_by_day(bal.daily_balances(staged), path, within=bal.ORG, derived=bal.derived_key())
         known = stored_balances(spark, root)
     elif taken is not None and taken <= cutoff:
         known = seeds_and_later_days(snapshot, target, taken)
@@ -172,7 +172,8 @@ def merge_raw_invoices(deliveries: DataFrame, root: str) -> DataFrame:
     those holding an earlier version of a delivered invoice id (found by a semi
     join that reads only the id and month columns).  Every version of a delivered
     id is therefore inside the rewritten months, and rows of other ids in those
-    months are carried over unchanged.
+    months are carried over unchanged.  Months are few and large, so each task writes its share of
+    every month and the merged rows are not shuffled again.
     """
     spark = deliveries.sparkSession
     path = table_path(root, MERGED_INVOICES)
@@ -181,13 +182,14 @@ def merge_raw_invoices(deliveries: DataFrame, root: str) -> DataFrame:
     stored = stored_raw_invoices(spark, root)
     if stored is None:
         nothing = spark.createDataFrame([], arriving.schema)
-        write_by_day(with_created_month(inc.upsert_raw_invoices(arriving, nothing)), path, CREATED_MONTH, "invoice_id")
+        merged = with_created_month(inc.upsert_raw_invoices(arriving, nothing))
+        merged.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(CREATED_MONTH).parquet(path)
     else:
         earlier = earlier_versions(stored, arriving).select(CREATED_MONTH)
         months = inc.distinct_values(with_created_month(arriving).select(CREATED_MONTH).unionByName(earlier), CREATED_MONTH)
         kept = stored.where(inc.is_one_of(CREATED_MONTH, months)).select(*RAW_INVOICE_COLUMNS)
         merged = checkpointed(with_created_month(inc.upsert_raw_invoices(kept, arriving)))
-        replace_partitions(mark_emptied(merged, CREATED_MONTH, months), path, CREATED_MONTH, "invoice_id")
+        replace_partitions(mark_emptied(merged, CREATED_MONTH, months), path, CREATED_MONTH, arrange=False)
     return stored_raw_invoices(spark, root)
 
 
@@ -229,7 +231,7 @@ def incremental_build(
 def seed_balances(staged: DataFrame, root: str) -> DataFrame:
     """Store a first full daily fact under ``root`` (the state before any incremental run)."""
     forget_snapshot(staged.sparkSession, root)
-    write_by_day(bal.daily_balances(staged), table_path(root, BALANCES), within=bal.ORG)
+    write_by_day(bal.daily_balances(staged), table_path(root, BALANCES), within=bal.ORG, derived=bal.derived_key())
     return stored_balances(staged.sparkSession, root)
 
 

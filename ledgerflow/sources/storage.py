@@ -9,7 +9,8 @@ versions.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from types import MappingProxyType
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,8 +28,16 @@ def write_table(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
+def _arranged(df: DataFrame, keys: Sequence[str | None], derived: Mapping[str, Column]) -> DataFrame:
+    """Range-partition rows by ``keys``; of a ``derived`` column only whether it is NULL is shuffled, not its value."""
+    light = df.withColumns({name: F.col(name).isNotNull() for name in derived}) if derived else df
+    rows = light.repartitionByRange(*filter(None, keys))
+    return rows.withColumns({name: F.when(F.col(name), value) for name, value in derived.items()}) if derived else rows
+
+
 def write_by_day(
-    df: DataFrame, path: str, day: str = "date_day", within: str | None = None, touched_only: bool = False
+    df: DataFrame, path: str, day: str = "date_day", within: str | None = None, touched_only: bool = False,
+    derived: Mapping[str, Column] = MappingProxyType({}),
 ) -> None:
     """Write ``df`` partitioned by ``day``.
 
@@ -37,15 +46,15 @@ def write_by_day(
     per task instead of one per task and day, and a day far larger than the
     others is still split over several tasks.  With ``touched_only`` only the
     day partitions present in ``df`` are replaced (dynamic partition
-    overwrite); otherwise the whole table is replaced.
+    overwrite); otherwise the whole table is replaced.  ``derived`` columns follow from the others by the given
+    expression and are computed after the shuffle.
     """
     spark = df.sparkSession
     mode = "dynamic" if touched_only else "static"
     prior = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", mode)
     try:
-        keys = [day] + ([within] if within else [])
-        df.repartitionByRange(*keys).write.mode("overwrite").partitionBy(day).parquet(path)
+        _arranged(df, (day, within), derived).write.mode("overwrite").partitionBy(day).parquet(path)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", prior)
 
@@ -170,9 +179,15 @@ def read_parts(spark: SparkSession, path: str, schema: StructType) -> DataFrame
 CHANGES = "_changes"
 
 
-def replace_partitions(rows: DataFrame, path: str, column: str, within: str | None = None) -> None:
+def replace_partitions(
+    rows: DataFrame, path: str, column: str, within: str | None = None, arrange: bool = True,
+    derived: Mapping[str, Column] = MappingProxyType({}),
+) -> None:
     """Replace the partitions of a stored table that ``rows`` hold, safe to stop at any moment.
 
+    Rows are range-partitioned by ``(column, within)`` first, as in ``write_by_day``.  Without ``arrange`` they are written as they lie,
+    which saves a shuffle where the partitions are few and large.
+
     A partition overwrite removes the old files before the new ones are in place.  The
     rows are therefore stored in a change folder first.  If the job stops after that,
     ``finish_changes`` puts them in place again; if it stops before, the table is untouched.
@@ -181,7 +196,7 @@ def replace_partitions(rows: DataFrame, path: str, column: str, within: str | No
     finish_changes(spark, path, column)
     numbers = [int(name.split(".")[0]) for name in _children(spark, f"{path}/{CHANGES}")]
     folder = f"{path}/{CHANGES}/{max(numbers, default=-1) + 1}"
-    rows.repartitionByRange(column, *([within] if within else [])).write.parquet(folder)
+    (_arranged(rows, (column, within), derived) if arrange else rows).write.parquet(folder)
     _apply_change(spark, path, column, folder)
     hpath, fs = _hadoop_path(spark, folder)
     fs.delete(hpath, True)
