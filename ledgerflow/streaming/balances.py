@@ -166,7 +166,8 @@ def initialize(base_raw: DataFrame, root: str) -> None:
         )
         write_by_day(sums, table_path(root, CONTRIBUTIONS), within=ORG)
     if stored_balances(spark, root) is None:
-        write_by_day(balances_from_contributions(stored_contributions(spark, root)), table_path(root, BALANCES), within=ORG)
+        balances = balances_from_contributions(stored_contributions(spark, root))
+        write_by_day(balances, table_path(root, BALANCES), within=ORG, derived=bal.derived_key())
     if not table_exists(spark, table_path(root, ALERTS)):
         write_by_day(al.balance_alerts(bal.balance_changes(current_balances(spark, root))), table_path(root, ALERTS), within=ORG)
 
@@ -227,11 +228,14 @@ def _null_safe_anti(df: DataFrame, keys: DataFrame, col: str) -> DataFrame:
 def restate_days(stored: DataFrame, fresh: DataFrame, orgs: DataFrame, path: str) -> None:
     """Put the organizations' ``fresh`` rows in place of their ``stored`` ones, on the days where one differs."""
     old = _null_safe_semi(stored, orgs, ORG)
-    changed = inc.distinct_values(old.exceptAll(fresh).unionByName(fresh.exceptAll(old)), DAY)
+    derived = {name: value for name, value in bal.derived_key().items() if name in stored.columns}
+    facts = [c for c in stored.columns if c not in derived]
+    both = old.select(*facts, F.lit(1).alias("_n")).unionByName(fresh.select(*facts, F.lit(-1).alias("_n")))
+    changed = inc.distinct_values(both.groupBy(*facts).agg(F.sum("_n").alias("_n")).where("_n != 0"), DAY)
     if changed:
         in_days = inc.is_one_of(DAY, changed)
         rows = _null_safe_anti(stored.where(in_days), orgs, ORG).unionByName(fresh.where(in_days))
-        replace_partitions(mark_emptied(checkpointed(rows), DAY, changed), path, DAY, ORG)
+        replace_partitions(mark_emptied(checkpointed(rows), DAY, changed), path, DAY, ORG, derived=derived)
 
 
 def restate_organizations(orgs: DataFrame, touched: list, root: str) -> None:

@@ -166,3 +166,16 @@ def test_day_left_without_invoices_is_cleared(spark, scratch):
     sb.apply_batch(moved, 0, root)
     sb.apply_batch(moved, 0, root)
     assert [(str(r.date_day), r.financial_balance_usd) for r in sb.current_balances(spark, root).collect()] == [("2024-06-03", 9.0)]
+
+
+def test_merged_invoices_are_shuffled_once(spark, scratch, monkeypatch):
+    shuffled = []
+    frame = type(spark.range(0))
+    arrange = frame.repartitionByRange
+    monkeypatch.setattr(frame, "repartitionByRange", lambda df, *keys: shuffled.append(df.dtypes) or arrange(df, *keys))
+    rows = [dict(invoice_id=str(i), organization_id="1", status="open", amount="5", fx_rate="1", created_at="2024-06-01",
+                 loaded_at="2024-06-01 10:00:00") for i in range(3)]
+    sb.initialize(raw_invoices(spark, rows[:2]), scratch)
+    sb.apply_batch(raw_invoices(spark, rows[1:]), 0, scratch)
+    assert [r.financial_balance_usd for r in sb.current_balances(spark, scratch).collect()] == [15.0]
+    assert shuffled and not any(("invoice_id", "string") in columns or ("surrogate_key", "string") in columns for columns in shuffled)
