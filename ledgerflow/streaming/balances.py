@@ -196,11 +196,9 @@ def apply_deltas(deltas: DataFrame, batch_id: int, root: str) -> None:
     days = inc.distinct_values(deltas, DAY)
     if not days:
         return
-    current = stored_contributions(spark, root).where(inc.is_one_of(DAY, days)).withColumn("_k", surrogate_key(ORG, DAY))
-    d = deltas.withColumn("_k", surrogate_key(ORG, DAY)).select(
-        "_k", F.col(ORG).alias("_org"), F.col(DAY).alias("_day"), "d_sum", "d_nonnull", "d_rows"
-    )
-    j = current.join(d, "_k", "full_outer")
+    current = stored_contributions(spark, root).where(inc.is_one_of(DAY, days))
+    d = deltas.select(F.col(ORG).alias("_org"), F.col(DAY).alias("_day"), "d_sum", "d_nonnull", "d_rows")
+    j = current.join(d, F.col(ORG).eqNullSafe(F.col("_org")) & F.col(DAY).eqNullSafe(F.col("_day")), "full_outer")
     fresh = F.col("last_batch").isNull() | (F.col("last_batch") < batch_id)
     apply = F.col("d_rows").isNotNull() & fresh
     zero = F.lit(0).cast(SUM_DECIMAL)
