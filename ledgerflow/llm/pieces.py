@@ -21,6 +21,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass, field
 from heapq import heappop, heappush
 from math import inf
+from sys import intern
 
 import numpy as np
 import pyarrow as pa
@@ -33,8 +34,8 @@ from ledgerflow.llm.text import texts_of
 SPACE = "▁"
 # A character without a piece costs this much more than the worst piece.
 UNKNOWN_PENALTY = 10.0
-# Words remembered by each task, and the longest of them.
-REMEMBERED_WORDS = 1_000_000
+# Words remembered by each task in each of two generations, and the longest of them.
+REMEMBERED_WORDS = 250_000
 REMEMBERED_CHARS = 64
 # Joints between pieces remembered by each task.
 REMEMBERED_JOINTS = 300_000
@@ -121,6 +122,7 @@ class PieceTransducer:
     dummy_prefix: bool = True
     normalizer: Normalizer = field(default_factory=Normalizer)
     words: dict[str, bytes] = field(default_factory=dict, repr=False)
+    older_words: dict[str, bytes] = field(default_factory=dict, repr=False)
 
     def __post_init__(self):
         special = self.control_ids.union(self.byte_ids)
@@ -140,7 +142,7 @@ class PieceTransducer:
             self.output[i] = bytes([value])
 
     def __getstate__(self):
-        return self.__dict__ | {"words": {}, "joints": {}, "edges": ({}, {})}
+        return self.__dict__ | {"words": {}, "older_words": {}, "joints": {}, "edges": ({}, {})}
 
     def _edge(self, piece: str, side: int) -> list[tuple[str, float]]:
         """The parts that lay at one edge of ``piece`` while it was merged, and the rank that ended each."""
@@ -157,7 +159,7 @@ class PieceTransducer:
         if known is None:
             if len(self.joints) >= REMEMBERED_JOINTS:
                 self.joints.clear()
-            known = self.joints[left, right] = not any(
+            known = self.joints[intern(left), intern(right)] = not any(
                 (r := self.rank.get(a + b)) is not None and r < a_ended and r <= b_ended
                 for a, a_ended in self._edge(left, 1) for b, b_ended in self._edge(right, 0)
             )
@@ -213,10 +215,11 @@ class PieceTransducer:
         return ids
 
     def _solve(self, word: str) -> bytes:
-        ids = array("i", self.shortest_path(word.replace(" ", SPACE))).tobytes()
+        """Ids of a word that is new or was last seen a generation ago; words not seen for a whole generation are forgotten."""
+        ids = self.older_words.get(word) or array("i", self.shortest_path(word.replace(" ", SPACE))).tobytes()
         if len(word) <= REMEMBERED_CHARS:
             if len(self.words) >= REMEMBERED_WORDS:
-                self.words.clear()
+                self.older_words, self.words = self.words, {}
             self.words[word] = ids
         return ids
 

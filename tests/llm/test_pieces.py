@@ -67,3 +67,11 @@ def test_model_with_a_normalizer(spark, data_root, scratch):
     texts += [r.text or "" for r in spark.read.parquet(f"{data_root}/sf0.001/documents.parquet").select("text").limit(60).collect()]
     for text in texts:
         assert own.encode(text).tolist() == public.encode(text), text[:80]
+
+
+def test_words_are_forgotten_after_a_generation(monkeypatch):
+    monkeypatch.setattr(pieces, "REMEMBERED_WORDS", 2)
+    transducer = pieces.PieceTransducer(list("▁abcd"), [0.0] * 5, [], merges=False)
+    seen = [transducer.encode(text).tolist() for text in ("a b c", "a d", "a b c")]
+    assert seen == [[0, 1, 0, 2, 0, 3], [0, 1, 0, 4], [0, 1, 0, 2, 0, 3]]
+    assert len(transducer.words) + len(transducer.older_words) <= 4 and transducer.older_words
