@@ -107,18 +107,14 @@ def balance_changes(balances: DataFrame) -> DataFrame:
 
 
 def current_balance(balances: DataFrame) -> DataFrame:
-    """Each organization's balance on its latest active day (an undated row counts as latest)."""
-    whole = day_order().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return (
-        balances.select(
-            ORG,
-            DAY,
-            BALANCE,
-            F.row_number().over(day_order()).alias("_rn"),
-            F.count(F.lit(1)).over(whole).alias("_n"),
-        )
-        .where(F.col("_rn") == F.col("_n"))
-        .select(ORG, F.col(DAY).alias("last_active_day"), F.col(BALANCE).alias("current_financial_balance_usd"))
+    """Each organization's balance on its latest active day (an undated row counts as latest).
+
+    Only each task's latest row of an organization is shuffled; no series is sorted.
+    """
+    place = F.coalesce(F.unix_date(DAY), F.lit(2**31 - 1))
+    return balances.groupBy(ORG).agg(
+        F.max_by(DAY, place).alias("last_active_day"),
+        F.max_by(BALANCE, place).alias("current_financial_balance_usd"),
     )
 
 

@@ -77,6 +77,14 @@ def test_current_balance_takes_undated_row(spark):
     assert cur[2] == (dt.date(2024, 1, 7), -200.0)
 
 
+def test_current_balances_do_not_sort_whole_series(spark, capsys):
+    stored = spark.createDataFrame([(1, dt.date(2024, 1, 1), 5.0)], f"{bal.ORG} long, {bal.DAY} date, {bal.BALANCE} double")
+    bal.current_balance(stored).explain()
+    plan = capsys.readouterr().out
+    assert "partial_max_by" in plan
+    assert "Sort" not in plan and "Window" not in plan
+
+
 def test_total_balance_carries_quiet_days(spark):
     rows = {r.date_day: r for r in bal.total_balance_by_day(_balances(spark)).collect()}
     assert len(rows) == 7
